@@ -41,7 +41,8 @@ def partition_rescale(df: DataFrame, m: int, n: int) -> DataFrame:
 
     Up (``n = k * m``): input partition ``i`` deals its rows over outputs
     ``i*k .. i*k + k - 1`` only.  Down (``m = k * n``): inputs ``i*k .. i*k + k - 1``
-    merge into output ``i`` without a shuffle (``coalesce`` keeps that grouping).
+    merge into output ``i``.  ``coalesce`` would avoid the exchange but groups
+    partitions by locality, not by index, so the target is given explicitly.
     Adds ``src_part`` (input partition) and ``part``.
     """
     src = _with_part(df.repartition(m), "src_part")
@@ -54,7 +55,8 @@ def partition_rescale(df: DataFrame, m: int, n: int) -> DataFrame:
         return _with_part(src.repartitionById(n, target))
     if m % n:
         raise ValueError("m must be a multiple of n when scaling down")
-    return _with_part(src.coalesce(n))
+    k = m // n
+    return _with_part(src.repartitionById(n, (F.col("src_part") / F.lit(k)).cast("int")))
 
 
 def partition_custom(df: DataFrame, n: int, target: Column) -> DataFrame:
