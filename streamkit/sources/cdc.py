@@ -35,13 +35,14 @@ def decode_all(log: DataFrame, payload: str = "payload", pos: str = "log_pos") -
     return log.select(F.col(pos).alias("log_pos"), ok.alias("_ok"), env.alias("_e"), F.col(payload).alias("payload"))
 
 
-def decode(log: DataFrame, tables=DEFAULT_TABLES, payload: str = "payload", pos: str = "log_pos") -> DataFrame:
+def decode(log: DataFrame, tables=DEFAULT_TABLES, payload: str = "payload", pos: str = "log_pos",
+           dedup: bool = True) -> DataFrame:
     """One row per kept change record: log_pos, op, before, after, db, tbl, ts_ms.
 
     Each log position counts once; payloads that are not JSON objects are set aside
     (see ``rejected``); only the exact ``(db, table)`` pairs in ``tables`` are kept.
     """
-    d = decode_all(log.dropDuplicates([pos]), payload, pos).where(F.col("_ok"))
+    d = decode_all(log.dropDuplicates([pos]) if dedup else log, payload, pos).where(F.col("_ok"))
     keep = None
     for db, tbl in tables:
         c = (F.col("_e.source.db") == db) & (F.col("_e.source.table") == tbl)

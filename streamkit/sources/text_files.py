@@ -131,7 +131,7 @@ def read_line_files_stream(spark: SparkSession, folder: str, strip_prefix: str =
     The file stream source lists the folder each trigger and records read files in
     the checkpoint; each file becomes one record (``wholetext``), split into lines.
     """
-    raw = (spark.readStream.format("text").option("wholetext", "true")
+    raw = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
            .option("maxFilesPerTrigger", max_files_per_trigger).load(folder)
            .select(F.col("_metadata.file_path").alias("_p"), F.col("value")))
     path = F.regexp_replace(F.col("_p"), "^file:(//)?", "")

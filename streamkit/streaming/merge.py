@@ -1,0 +1,55 @@
+"""Idempotent merges of micro-batches into a keyed table stored as Parquet.
+
+The table is hash-bucketed on its key (``_bucket`` partition column).  A merge
+reads only the buckets the batch touches (partition pruning), computes their new
+contents, materialises them in the checkpoint folder (so the write never reads
+the folder it replaces) and overwrites just those buckets (dynamic partition
+overwrite).  Rewriting cost follows the batch's key spread, not the table size.
+A replayed batch recomputes the same buckets, so it changes nothing.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import checkpoint_root, local_path
+
+BUCKET = "_bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _exists(path: str) -> bool:
+    return os.path.exists(os.path.join(local_path(path), "_SUCCESS")) or (
+        os.path.isdir(local_path(path)) and any(n.startswith(f"{BUCKET}=") for n in os.listdir(local_path(path))))
+
+
+def merge_into(spark: SparkSession, target: str, update: Callable[[DataFrame | None], DataFrame], key: str,
+               buckets: int, changed: DataFrame | None = None) -> None:
+    """Replace the touched buckets of ``target`` with ``update(stored rows of those buckets)``.
+
+    ``changed`` holds the batch's keys (column ``key``); without it the keys are
+    taken from ``update(None)``.  The list of touched buckets has at most
+    ``buckets`` entries, so collecting it to the driver is bounded.
+    """
+    keys = changed if changed is not None else update(None).select(key)
+    touched = [r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect()]
+    if not touched:
+        return
+    stored = None
+    if _exists(target):
+        stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    checkpoint_root(spark)
+    merged = update(stored).withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(target))
+
+
+def read_merged(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).drop(BUCKET)
