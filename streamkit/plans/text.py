@@ -94,29 +94,46 @@ SELECT file_path, line_no, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS token FROM
 
 
 class WordPairs:
-    """User row generator: one ``(word, 1)`` pair per token of a line."""
-
-    def eval(self, file_path: str, line_no: int, line: str):
-        if line is None:
-            return
-        toks = line.split(" ")
-        if line != "":
-            while toks and toks[-1] == "":
-                toks.pop()
-        for pos, word in enumerate(toks):
-            yield file_path, line_no, pos, word, 1
+    """User row generator: one ``(word, 1)`` pair per token of each line.
+
+    Vectorised over an Arrow batch of lines: split at U+0020, drop trailing empty
+    tokens (a line of spaces only gives none, an empty line one empty word).
+    """
+
+    def eval(self, batch):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        line = batch.column("line")
+        trimmed = pc.utf8_rtrim(line, characters=" ")
+        toks = pc.split_pattern(trimmed, pattern=" ")
+        blank = pc.and_(pc.equal(trimmed, ""), pc.not_equal(line, ""))
+        parent = pc.list_parent_indices(toks)
+        flat = pc.list_flatten(toks)
+        offsets = toks.offsets.to_numpy(zero_copy_only=False)[:-1]
+        parent_np = parent.to_numpy(zero_copy_only=False)
+        pos = (np.arange(len(flat)) - offsets[parent_np]).astype(np.int32)
+        keep = pc.invert(pc.take(blank, parent))
+        out = pa.table({
+            "file_path": pc.take(batch.column("file_path"), parent),
+            "line_no": pc.take(batch.column("line_no"), parent),
+            "pos": pa.array(pos, pa.int32()),
+            "word": flat,
+            "one": pa.array(np.ones(len(flat), dtype=np.int32), pa.int32()),
+        })
+        yield out.filter(keep)
 
 
 WORD_PAIRS_TYPE = "file_path string, line_no bigint, pos int, word string, one int"
 
 
 def udtf_word_pairs(spark: SparkSession, base: str) -> DataFrame:
-    """Each line through a user function that emits (word, 1) pairs (an Arrow-batched UDTF)."""
+    """Each line through a user function that emits (word, 1) pairs: an Arrow-native UDTF
+    that receives whole batches of lines, so no Python call is made per row."""
     ship_package(spark)
-    pairs = F.udtf(WordPairs, returnType=WORD_PAIRS_TYPE, useArrow=True)
-    spark.udtf.register("word_pairs", pairs)
-    return spark.sql("SELECT t.* FROM {lines} l, LATERAL word_pairs(l.file_path, l.line_no, l.line) t",
-                     lines=_lines(spark, base))
+    pairs = F.arrow_udtf(WordPairs, returnType=WORD_PAIRS_TYPE)
+    return pairs(_lines(spark, base).asTable())
 
 
 UDTF_WORD_PAIRS_SQL = """
