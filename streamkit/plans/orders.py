@@ -397,3 +397,40 @@ SELECT o.user_id, p.city, epoch_ms((o.event_ms // 600000) * 600000) AT TIME ZONE
 FROM order_events o JOIN account_profiles p ON o.user_id = p.user_id
 WHERE p.tier = 'VIP' GROUP BY 1, 2, 3
 """
+
+
+# ---------------------------------------------------------------- lateness profile
+
+# Lateness bands (arrival minus event time) used to pick watermark delays: label and upper bound in ms.
+LATENESS_BANDS = [("early", 0), ("under_1m", 60_000), ("1m_10m", 600_000), ("10m_1h", 3_600_000),
+                  ("1h_6h", 21_600_000)]
+LATENESS_OVER = "6h_plus"
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per feed by how long after their event time they arrived.
+
+    The lateness of a row is ``ingest_ts - event_ms``.  The profile shows which
+    watermark delay keeps which share of rows, per feed: one row per feed and band
+    with the row count and the largest lateness seen in it.
+    """
+    o = orders(spark, base, ["source", "event_ms", "ingest_ts"])
+    lateness = F.unix_millis(F.col("ingest_ts")) - F.col("event_ms")
+    band = None
+    for label, upper in LATENESS_BANDS:
+        cond = lateness < F.lit(upper)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    band = band.otherwise(F.lit(LATENESS_OVER))
+    return (o.withColumn("lateness_ms", lateness).withColumn("band", band)
+            .groupBy("source", "band").agg(F.count(F.lit(1)).alias("rows"),
+                                           F.max("lateness_ms").alias("max_lateness_ms")))
+
+
+LATE_ARRIVALS_SQL = """
+WITH l AS (SELECT source, epoch_us(ingest_ts) // 1000 - event_ms AS lateness_ms FROM order_events)
+SELECT source, CASE WHEN lateness_ms < 0 THEN 'early' WHEN lateness_ms < 60000 THEN 'under_1m'
+                    WHEN lateness_ms < 600000 THEN '1m_10m' WHEN lateness_ms < 3600000 THEN '10m_1h'
+                    WHEN lateness_ms < 21600000 THEN '1h_6h' ELSE '6h_plus' END AS band,
+       count(*) AS rows, max(lateness_ms) AS max_lateness_ms
+FROM l GROUP BY 1, 2
+"""

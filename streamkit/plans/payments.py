@@ -79,3 +79,21 @@ SELECT order_id, side, ref_id, ts_ms,
        (last(so IGNORE NULLS) OVER w).a AS last_amount, (last(sp IGNORE NULLS) OVER w).s AS last_status
 FROM s WINDOW w AS (PARTITION BY order_id ORDER BY ts_ms, rk, ref_id ROWS UNBOUNDED PRECEDING)
 """
+
+
+def unmatched_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Payments (one per payment_id) that name an order with no order event at all.
+
+    A left anti join against the distinct order ids: the reconciliation side output
+    of the payment join, which would otherwise drop these rows silently.
+    """
+    p = distinct_payments(payments(spark, base, ["payment_id", "order_id", "paid_ms", "pay_amount", "status"]))
+    known = orders(spark, base, ["order_id"]).distinct()
+    return p.join(known, "order_id", "left_anti").select("payment_id", "order_id", "paid_ms", "pay_amount", "status")
+
+
+UNMATCHED_PAYMENTS_SQL = """
+SELECT payment_id, order_id, paid_ms, pay_amount, status
+FROM (SELECT DISTINCT ON (payment_id) * FROM payment_events) p
+WHERE NOT EXISTS (SELECT 1 FROM order_events o WHERE o.order_id = p.order_id)
+"""
