@@ -98,18 +98,21 @@ def _combine(op: str, carry: Column, local: Column, has_carry: Column) -> Column
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[Column], buckets: list[Column],
-                      aggs: dict[str, Running]) -> DataFrame:
+                      aggs: dict[str, Running], peers: bool = False) -> DataFrame:
     """Add one column per entry of ``aggs`` holding the aggregate up to and including each row.
 
     ``keys`` partition the scan; ``order`` is the total order within a key (ascending,
     ties broken by the caller); ``buckets`` are coarse expressions that never decrease
-    along ``order`` and split a key's rows into independently scanned groups.
+    along ``order`` and split a key's rows into independently scanned groups.  With
+    ``peers`` rows equal in ``order`` all see each other (a range frame), so the result
+    does not depend on how ties are ordered.
     """
     bcols = [f"_bk{i}" for i in range(len(buckets))]
     ocols = [f"_ok{i}" for i in range(len(order))]
     d = df.withColumns({**{b: e for b, e in zip(bcols, buckets)}, **{o: e for o, e in zip(ocols, order)}})
     part = keys + bcols
-    w_in = Window.partitionBy(*part).orderBy(*ocols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_in = Window.partitionBy(*part).orderBy(*ocols)
+    w_in = (w_in.rangeBetween if peers else w_in.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
     order_struct = F.struct(*[F.col(o) for o in ocols])
 
     names = list(aggs)
@@ -148,3 +151,27 @@ def horizon_buckets(df: DataFrame, ts_us: Column, bucket_us: int, horizon_us: in
     return (df.withColumn("_hbc", F.explode(arr))
             .withColumn(bucket_name, F.col("_hbc.b")).withColumn(context_name, F.col("_hbc.c"))
             .drop("_hbc"))
+
+
+def previous_value(df: DataFrame, keys: list[str], order: list[Column], buckets: list[Column], value: Column,
+                   out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the key's previous row in ``order`` (null for the first row).
+
+    Within a (key, bucket) group it is a plain lag; the first row of a group takes the
+    last value of the key's nearest earlier group, found on the per-group table (one
+    row per group).  Exact for any bucket width, so groups can stay small however
+    many rows one key holds.
+    """
+    bcols = [f"_pb{i}" for i in range(len(buckets))]
+    ocols = [f"_po{i}" for i in range(len(order))]
+    d = df.withColumns({**{b: e for b, e in zip(bcols, buckets)}, **{o: e for o, e in zip(ocols, order)},
+                        "_pv": F.struct(value.alias("v"))})
+    part = keys + bcols
+    local = d.withColumn("_plag", F.lag("_pv").over(Window.partitionBy(*part).orderBy(*ocols)))
+    last = d.groupBy(*part).agg(F.max_by("_pv", F.struct(*[F.col(o) for o in ocols])).alias("_plast"))
+    w = Window.partitionBy(*keys).orderBy(*bcols)
+    carry = last.select(*[F.col(c).alias(f"_pr{c}") for c in part], F.lag("_plast").over(w).alias("_pprev"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_pr{c}")) for c in part]
+    j = local.join(carry, cond, "inner")
+    return j.withColumn(out, F.coalesce(F.col("_plag"), F.col("_pprev"))["v"]) \
+        .drop(*bcols, *ocols, "_pv", "_plag", "_pprev", *[f"_pr{c}" for c in part])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scan import Running, horizon_buckets, running_aggregate
+from .scan import Running, previous_value, running_aggregate
 
 MS = 1000
 US_PER_MS = 1000
@@ -38,25 +38,21 @@ def sliding(df: DataFrame, ts: Column, size: str, slide: str, keys: list[str], a
 
 
 def session_starts(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, order: list[Column],
-                   bucket_ms: int | None = None, out: str = "session_start_ms") -> DataFrame:
+                   bucket_ms: int = 60_000, out: str = "session_start_ms") -> DataFrame:
     """Tag each row with the start (epoch ms) of its gap-separated session.
 
     A row opens a session when the key's previous row (in ``order``) is more than
     ``gap_ms`` earlier, or when it has none; rows exactly ``gap_ms`` apart stay in one
-    session.  The previous row matters only when it is within the gap, so the lag
-    runs per (key, time bucket) with the bucket's preceding ``gap_ms`` copied in, and
-    the session start is a running maximum over the key, split the same way.
+    session.  Both steps (previous row, running latest start) are two-level scans over
+    (key, time bucket) groups, so a key with a large share of rows is spread over
+    tasks whatever the gap.
     """
-    bucket_ms = bucket_ms or max(gap_ms, 3_600_000)
-    ts_us = F.col(ts_ms) * F.lit(US_PER_MS)
-    b = horizon_buckets(df, ts_us, bucket_ms * US_PER_MS, gap_ms * US_PER_MS)
-    w = Window.partitionBy(*keys, "_hb").orderBy(*order)
-    prev = F.lag(F.col(ts_ms)).over(w)
-    flagged = (b.withColumn("_start", prev.isNull() | ((F.col(ts_ms) - prev) > F.lit(gap_ms)))
-               .where(~F.col("_ctx")).drop("_ctx", "_hb"))
-    return running_aggregate(
-        flagged, keys, order, [F.floor(F.col(ts_ms) / F.lit(bucket_ms))],
-        {out: Running("max", F.when(F.col("_start"), F.col(ts_ms)))}).drop("_start")
+    bucket = [F.floor(F.col(ts_ms) / F.lit(bucket_ms))]
+    p = previous_value(df, keys, order, bucket, F.col(ts_ms), "_prev_ms")
+    flagged = p.withColumn("_start", F.col("_prev_ms").isNull() | ((F.col(ts_ms) - F.col("_prev_ms")) > F.lit(gap_ms)))
+    # Tied rows see each other, so a session opened by one of them covers all of them.
+    return running_aggregate(flagged, keys, order, bucket, {out: Running("max", F.when(F.col("_start"), F.col(ts_ms)))},
+                             peers=True).drop("_start", "_prev_ms")
 
 
 def count_window_numbers(df: DataFrame, keys: list[str], order: list[Column], n: int,

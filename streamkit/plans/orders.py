@@ -22,6 +22,10 @@ from .common import FEEDS, ORDER_COLUMNS, distinct_order_events, event_ts, order
 
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
+# Time bucket of the split running scans: one minute of one key's rows per group keeps
+# a key holding a third of a 100 TB table near 1.5 GB per group, with one carry row
+# per minute of activity.
+SCAN_BUCKET_MS = MINUTE_MS
 
 
 # ---------------------------------------------------------------- keyed totals
@@ -54,10 +58,10 @@ FROM order_events
 """
 
 
-def running_spend(spark: SparkSession, base: str, bucket_ms: int = HOUR_MS) -> DataFrame:
+def running_spend(spark: SparkSession, base: str, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """Running total of amounts per user, one row per landed event, in event-time order.
 
-    The scan is split by hour so one very active user is still spread over tasks.
+    The scan is split by minute so one very active user is still spread over tasks.
     """
     o = orders(spark, base, ["user_id", "order_id", "event_ms", "amount"]).where(F.col("user_id").isNotNull())
     r = running_aggregate(o, ["user_id"], [F.col("event_ms"), F.col("order_id")],
@@ -283,7 +287,7 @@ FROM d WHERE user_id IS NOT NULL GROUP BY 1, 2
 """
 
 
-def count_windows(spark: SparkSession, base: str, n: int = 5, bucket_ms: int = HOUR_MS) -> DataFrame:
+def count_windows(spark: SparkSession, base: str, n: int = 5, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """Every ``n`` consecutive events of a user (by event_ms, order_id) form one window; full ones only."""
     o = distinct_order_events(orders(spark, base, ["order_id", "user_id", "amount", "event_ms", "ingest_ts"]))
     o = o.where(F.col("user_id").isNotNull())
@@ -335,7 +339,7 @@ FROM s GROUP BY user_id, sid
 
 
 def spend_state_with_expiry(spark: SparkSession, base: str, ttl_ms: int = 30 * MINUTE_MS,
-                            bucket_ms: int = HOUR_MS) -> DataFrame:
+                            bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
     """Per-user running spend that starts over after ``ttl_ms`` without events."""
     o = orders(spark, base, ["user_id", "order_id", "event_ms", "amount"]).where(F.col("user_id").isNotNull())
     order = [F.col("event_ms"), F.col("order_id")]

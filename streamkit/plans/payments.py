@@ -44,7 +44,7 @@ FROM o JOIN p ON o.order_id = p.order_id AND p.paid_ms BETWEEN o.event_ms - 3000
 """
 
 
-def connect_orders_payments(spark: SparkSession, base: str, bucket_ms: int = 3_600_000) -> DataFrame:
+def connect_orders_payments(spark: SparkSession, base: str, bucket_ms: int = 60_000) -> DataFrame:
     """Orders and payments as one sequence per order, remembering the latest of each side.
 
     Both sides are tagged and unioned into one typed sequence; ``last_amount`` and

@@ -18,7 +18,9 @@ from ..session import ship_package
 from ..sources.tables import load
 from ..sources.text_files import read_line_files, read_lines
 
-LINE_BUCKET = 512
+# Lines per scan group of the running word count: bounds a common word's rows per group
+# while keeping its carry table (one row per file block) small.
+LINE_BUCKET = 1 << 14
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
