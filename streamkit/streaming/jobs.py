@@ -275,6 +275,32 @@ def start_order_analysis(records: DataFrame, out: str, checkpoint: str, delay: s
     return q1, q2
 
 
+# ---------------------------------------------------------------- rules that change while running
+
+def start_dynamic_rule_matches(orders: DataFrame, rules_path: str, out: str, checkpoint: str,
+                               max_broadcast_rows: int | None = None) -> StreamingQuery:
+    """Match order amounts against a rule table that may change while the job runs.
+
+    The rule table is read again for every micro-batch, so a change is used from the
+    next micro-batch on; each event is tested against the rule versions valid at its
+    event time.  Each micro-batch's matches replace that batch's output folder, so a
+    replayed batch writes the same rows again instead of adding copies.
+    """
+    from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS, match_rules
+    from ..plans.rules import MATCH_COLUMNS, valid_at
+
+    limit = DEFAULT_MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rules = batch.sparkSession.read.parquet(rules_path)
+        events = batch.select("order_id", "event_ms", "amount").dropDuplicates(["order_id", "event_ms"])
+        m = match_rules(events, rules, "amount", extra=valid_at(F.timestamp_millis(F.col("event_ms"))),
+                        max_broadcast_rows=limit)
+        m.select(*MATCH_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return orders.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).start()
+
+
 # ---------------------------------------------------------------- merged tables
 
 def start_cdc_apply(log: DataFrame, target: str, checkpoint: str, tables=cdc.DEFAULT_TABLES,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -162,3 +163,32 @@ def test_change_merge_replay_keeps_deleted_rows_deleted(spark, run_dir):
         ids = cdc.row_id(changes).select("id")
         merge_into(spark, target, lambda stored, c=changes: cdc.merge_changes(c, stored), "id", 4, changed=ids)
     assert [tuple(r) for r in cdc.synced(read_merged(spark, target)).collect()] == [(2, "B", "b@x", 3)]
+
+
+def test_rule_changes_apply_from_the_next_micro_batch(spark, run_dir):
+    feed = Feeder(run_dir, ORDER_SCHEMA)
+    schema = _spark_schema(spark)
+    rules_path = os.path.join(run_dir, "rules")
+    out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
+    rule_schema = "rule_id string, op string, operand double, valid_from timestamp, valid_to timestamp"
+    t0 = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    spark.createDataFrame([("big", "gt", 100.0, t0, None)], rule_schema).write.parquet(rules_path)
+    q = jobs.start_dynamic_rule_matches(spark.readStream.schema(schema).parquet(feed.watched), rules_path, out, ck)
+    feed.push([order("a", "u", 150.0, 1000), order("b", "u", 50.0, 2000)])
+    q.processAllAvailable()
+    spark.createDataFrame([("big", "gt", 10.0, t0, None)], rule_schema).write.mode("overwrite").parquet(rules_path)
+    feed.push([order("c", "u", 50.0, 3000)])
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((r.order_id, r.operand) for r in spark.read.parquet(out).collect())
+    assert got == [("a", 100.0), ("c", 10.0)]
+
+
+def test_generated_records(spark):
+    from pyspark.sql import functions as F
+
+    from streamkit.sources.generator import generate
+
+    g = generate(spark, 100, lambda i: F.concat(F.lit("data -> "), i.cast("string")), partitions=4)
+    rows = sorted((r["index"], r["value"]) for r in g.collect())
+    assert len(rows) == 100 and rows[0] == (0, "data -> 0") and rows[-1] == (99, "data -> 99")
