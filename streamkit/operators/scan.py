@@ -97,23 +97,41 @@ def _combine(op: str, carry: Column, local: Column, has_carry: Column) -> Column
     raise ValueError(op)
 
 
-def running_aggregate(df: DataFrame, keys: list[str], order: list[Column], buckets: list[Column],
-                      aggs: dict[str, Running], peers: bool = False) -> DataFrame:
+def _with_buckets(df: DataFrame, buckets: list[Column | str], prefix: str) -> tuple[DataFrame, list[str], list[str]]:
+    """Bucket columns by name; expressions are added as new columns (returned for dropping)."""
+    names, added = [], {}
+    for i, b in enumerate(buckets):
+        if isinstance(b, str):
+            names.append(b)
+        else:
+            names.append(f"{prefix}{i}")
+            added[f"{prefix}{i}"] = b
+    return (df.withColumns(added) if added else df), names, list(added)
+
+
+def _key_match(cols: list[str], right_prefix: str, null_safe: bool) -> list[Column]:
+    if null_safe:
+        return [F.col(c).eqNullSafe(F.col(f"{right_prefix}{c}")) for c in cols]
+    return [F.col(c) == F.col(f"{right_prefix}{c}") for c in cols]
+
+
+def running_aggregate(df: DataFrame, keys: list[str], order: list[Column], buckets: list[Column | str],
+                      aggs: dict[str, Running], peers: bool = False, null_safe: bool = True) -> DataFrame:
     """Add one column per entry of ``aggs`` holding the aggregate up to and including each row.
 
     ``keys`` partition the scan; ``order`` is the total order within a key (ascending,
-    ties broken by the caller); ``buckets`` are coarse expressions that never decrease
-    along ``order`` and split a key's rows into independently scanned groups.  With
-    ``peers`` rows equal in ``order`` all see each other (a range frame), so the result
-    does not depend on how ties are ordered.
+    ties broken by the caller); ``buckets`` (expressions, or names of existing columns)
+    never decrease along ``order`` and split a key's rows into independently scanned
+    groups.  With ``peers`` rows equal in ``order`` all see each other (a range frame),
+    so the result does not depend on how ties are ordered.  When the keys are known to
+    be non-null, ``null_safe=False`` joins on plain equality, which lets Spark keep the
+    existing (key, bucket) partitioning instead of shuffling again.
     """
-    bcols = [f"_bk{i}" for i in range(len(buckets))]
-    ocols = [f"_ok{i}" for i in range(len(order))]
-    d = df.withColumns({**{b: e for b, e in zip(bcols, buckets)}, **{o: e for o, e in zip(ocols, order)}})
+    d, bcols, added = _with_buckets(df, buckets, "_bk")
     part = keys + bcols
-    w_in = Window.partitionBy(*part).orderBy(*ocols)
+    w_in = Window.partitionBy(*part).orderBy(*order)
     w_in = (w_in.rangeBetween if peers else w_in.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
-    order_struct = F.struct(*[F.col(o) for o in ocols])
+    order_struct = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
 
     names = list(aggs)
     local = d.withColumns({f"_loc_{n}": _local(a.op, a.expr, w_in) for n, a in aggs.items()})
@@ -123,12 +141,11 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[Column], bucke
     carry = totals.select(*[F.col(c).alias(f"_r{c}") for c in part],
                           F.count(F.lit(1)).over(w_c).alias("_n_before"),
                           *[_carry(aggs[n].op, F.col(f"_tot_{n}"), w_c).alias(f"_car_{n}") for n in names])
-    cond = [F.col(c).eqNullSafe(F.col(f"_r{c}")) for c in part]
-    joined = local.join(carry, cond, "inner").drop(*[f"_r{c}" for c in part])
+    joined = local.join(carry, _key_match(part, "_r", null_safe), "inner").drop(*[f"_r{c}" for c in part])
     has_carry = F.col("_n_before") > 0
     out = joined.withColumns({n: _combine(aggs[n].op, F.col(f"_car_{n}"), F.col(f"_loc_{n}"), has_carry)
                               for n in names})
-    drop = bcols + ocols + ["_n_before"] + [f"_loc_{n}" for n in names] + [f"_car_{n}" for n in names]
+    drop = added + ["_n_before"] + [f"_loc_{n}" for n in names] + [f"_car_{n}" for n in names]
     return out.drop(*drop)
 
 
@@ -153,8 +170,8 @@ def horizon_buckets(df: DataFrame, ts_us: Column, bucket_us: int, horizon_us: in
             .drop("_hbc"))
 
 
-def previous_value(df: DataFrame, keys: list[str], order: list[Column], buckets: list[Column], value: Column,
-                   out: str) -> DataFrame:
+def previous_value(df: DataFrame, keys: list[str], order: list[Column], buckets: list[Column | str], value: Column,
+                   out: str, null_safe: bool = True) -> DataFrame:
     """Add ``out``: ``value`` of the key's previous row in ``order`` (null for the first row).
 
     Within a (key, bucket) group it is a plain lag; the first row of a group takes the
@@ -162,16 +179,14 @@ def previous_value(df: DataFrame, keys: list[str], order: list[Column], buckets:
     row per group).  Exact for any bucket width, so groups can stay small however
     many rows one key holds.
     """
-    bcols = [f"_pb{i}" for i in range(len(buckets))]
-    ocols = [f"_po{i}" for i in range(len(order))]
-    d = df.withColumns({**{b: e for b, e in zip(bcols, buckets)}, **{o: e for o, e in zip(ocols, order)},
-                        "_pv": F.struct(value.alias("v"))})
+    d, bcols, added = _with_buckets(df, buckets, "_pb")
+    d = d.withColumn("_pv", F.struct(value.alias("v")))
     part = keys + bcols
-    local = d.withColumn("_plag", F.lag("_pv").over(Window.partitionBy(*part).orderBy(*ocols)))
-    last = d.groupBy(*part).agg(F.max_by("_pv", F.struct(*[F.col(o) for o in ocols])).alias("_plast"))
+    local = d.withColumn("_plag", F.lag("_pv").over(Window.partitionBy(*part).orderBy(*order)))
+    last = d.groupBy(*part).agg(F.max_by("_pv", F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]))
+                                .alias("_plast"))
     w = Window.partitionBy(*keys).orderBy(*bcols)
     carry = last.select(*[F.col(c).alias(f"_pr{c}") for c in part], F.lag("_plast").over(w).alias("_pprev"))
-    cond = [F.col(c).eqNullSafe(F.col(f"_pr{c}")) for c in part]
-    j = local.join(carry, cond, "inner")
+    j = local.join(carry, _key_match(part, "_pr", null_safe), "inner")
     return j.withColumn(out, F.coalesce(F.col("_plag"), F.col("_pprev"))["v"]) \
-        .drop(*bcols, *ocols, "_pv", "_plag", "_pprev", *[f"_pr{c}" for c in part])
+        .drop(*added, "_pv", "_plag", "_pprev", *[f"_pr{c}" for c in part])

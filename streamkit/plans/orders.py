@@ -66,7 +66,7 @@ def running_spend(spark: SparkSession, base: str, bucket_ms: int = SCAN_BUCKET_M
     o = orders(spark, base, ["user_id", "order_id", "event_ms", "amount"]).where(F.col("user_id").isNotNull())
     r = running_aggregate(o, ["user_id"], [F.col("event_ms"), F.col("order_id")],
                           [F.floor(F.col("event_ms") / F.lit(bucket_ms))],
-                          {"running_total": Running("sum", F.col("amount"))})
+                          {"running_total": Running("sum", F.col("amount"))}, null_safe=False)
     return r.select("user_id", "order_id", "event_ms", "amount",
                     F.coalesce(F.col("running_total"), F.lit(0.0)).alias("running_total"))
 
@@ -292,7 +292,7 @@ def count_windows(spark: SparkSession, base: str, n: int = 5, bucket_ms: int = S
     o = distinct_order_events(orders(spark, base, ["order_id", "user_id", "amount", "event_ms", "ingest_ts"]))
     o = o.where(F.col("user_id").isNotNull())
     numbered = count_window_numbers(o, ["user_id"], [F.col("event_ms"), F.col("order_id")], n,
-                                    F.floor(F.col("event_ms") / F.lit(bucket_ms)))
+                                    F.floor(F.col("event_ms") / F.lit(bucket_ms)), null_safe=False)
     g = numbered.groupBy("user_id", "window_no").agg(
         F.count(F.lit(1)).alias("_n"), F.min("event_ms").alias("first_event_ms"),
         F.max("event_ms").alias("last_event_ms"), F.sum("amount").alias("total_amount"))
@@ -311,7 +311,8 @@ FROM n GROUP BY user_id, window_no HAVING count(*) = 5
 
 def sessions(df: DataFrame, gap_ms: int) -> DataFrame:
     """Gap-separated sessions per user of de-duplicated order events."""
-    s = session_starts(df, ["user_id"], "event_ms", gap_ms, [F.col("event_ms"), F.col("order_id")])
+    s = session_starts(df, ["user_id"], "event_ms", gap_ms, [F.col("event_ms"), F.col("order_id")],
+                       null_safe=False)
     g = s.groupBy("user_id", "session_start_ms").agg(
         F.max("event_ms").alias("_last"), F.count(F.lit(1)).alias("event_count"),
         F.count_distinct("order_id").alias("order_count"), F.sum("amount").alias("total_amount"))
@@ -343,9 +344,9 @@ def spend_state_with_expiry(spark: SparkSession, base: str, ttl_ms: int = 30 * M
     """Per-user running spend that starts over after ``ttl_ms`` without events."""
     o = orders(spark, base, ["user_id", "order_id", "event_ms", "amount"]).where(F.col("user_id").isNotNull())
     order = [F.col("event_ms"), F.col("order_id")]
-    s = session_starts(o, ["user_id"], "event_ms", ttl_ms, order, bucket_ms, out="state_start_ms")
+    s = session_starts(o, ["user_id"], "event_ms", ttl_ms, order, bucket_ms, out="state_start_ms", null_safe=False)
     r = running_aggregate(s, ["user_id", "state_start_ms"], order, [F.floor(F.col("event_ms") / F.lit(bucket_ms))],
-                          {"state_total": Running("sum", F.col("amount"))})
+                          {"state_total": Running("sum", F.col("amount"))}, null_safe=False)
     return r.select("user_id", "order_id", "event_ms", "amount",
                     F.coalesce(F.col("state_total"), F.lit(0.0)).alias("state_total"), "state_start_ms")
 

@@ -62,7 +62,8 @@ def connect_orders_payments(spark: SparkSession, base: str, bucket_ms: int = 60_
                               F.struct(F.col("status")).alias("_p")))
     r = running_aggregate(seq, ["order_id"], [F.col("ts_ms"), F.col("_rank"), F.col("ref_id")],
                           [F.floor(F.col("ts_ms") / F.lit(bucket_ms))],
-                          {"_lo": Running("last_non_null", F.col("_o")), "_lp": Running("last_non_null", F.col("_p"))})
+                          {"_lo": Running("last_non_null", F.col("_o")), "_lp": Running("last_non_null", F.col("_p"))},
+                          null_safe=False)
     return r.select("order_id", "side", "ref_id", "ts_ms", F.col("_lo.amount").alias("last_amount"),
                     F.col("_lp.status").alias("last_status"))
 

@@ -62,7 +62,7 @@ def word_count_running(spark: SparkSession, base: str, line_bucket: int = LINE_B
     order = [F.col("file_path"), F.col("line_no"), F.col("pos")]
     r = running_aggregate(toks, ["word"], order,
                           [F.col("file_path"), F.floor(F.col("line_no") / F.lit(line_bucket))],
-                          {"running_count": Running("count", F.lit(1))})
+                          {"running_count": Running("count", F.lit(1))}, null_safe=False)
     return r.select("file_path", "line_no", "pos", "word", "running_count")
 
 
