@@ -308,7 +308,8 @@ def start_cdc_apply(log: DataFrame, target: str, checkpoint: str, tables=cdc.DEF
     """Keep the synced table current: each micro-batch's changes are merged into ``target``.
 
     Within a batch the newest change per id decides; it is applied only if newer
-    than the stored row, so a replayed batch changes nothing.  Deletes leave
+    than the stored row.  Each batch commits new versions of the buckets it touches
+    (``streaming.merge``), so a replayed batch writes nothing.  Deletes leave
     tombstones (see ``sources.cdc.merge_changes``); ``read_synced`` hides them.
     """
     # Redelivered copies need no streaming de-duplication: re-applying a change is a no-op.
@@ -317,7 +318,7 @@ def start_cdc_apply(log: DataFrame, target: str, checkpoint: str, tables=cdc.DEF
     def merge(batch: DataFrame, batch_id: int) -> None:
         changes = cdc.row_id(batch).select("id").where(F.col("id").isNotNull())
         merge_into(batch.sparkSession, target, lambda stored: cdc.merge_changes(batch, stored), "id", buckets,
-                   changed=changes)
+                   batch_id, changed=changes)
 
     return (decoded.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start())
 
@@ -332,7 +333,8 @@ def start_word_count_folder(lines: DataFrame, target: str, checkpoint: str, buck
     """Running word totals over arriving text files, kept as a table of (word, cnt).
 
     The count is streaming state (update mode); each micro-batch's changed totals
-    replace those words' rows in ``target``, which is idempotent on replay.
+    replace those words' rows in a new committed version of ``target``; a replayed
+    batch finds its commit and writes nothing.
     """
     from ..functions.tokenize import split_words
 
@@ -345,7 +347,7 @@ def start_word_count_folder(lines: DataFrame, target: str, checkpoint: str, buck
                 return batch
             s = stored.join(batch.select("word"), "word", "left_anti")
             return s.unionByName(batch)
-        merge_into(batch.sparkSession, target, upd, "word", buckets, changed=batch.select("word"))
+        merge_into(batch.sparkSession, target, upd, "word", buckets, batch_id, changed=batch.select("word"))
 
     return (counts.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).start())

@@ -1,22 +1,25 @@
-"""Idempotent merges of micro-batches into a keyed table stored as Parquet.
-
-The table is hash-bucketed on its key (``_bucket`` partition column).  A merge
-reads only the buckets the batch touches (partition pruning), computes their new
-contents, materialises them in the checkpoint folder (so the write never reads
-the folder it replaces) and overwrites just those buckets (dynamic partition
-overwrite).  Rewriting cost follows the batch's key spread, not the table size.
-A replayed batch recomputes the same buckets, so it changes nothing.
+"""Idempotent, append-only merges of micro-batches into a keyed table stored as Parquet.
+
+The table is hash-bucketed on its key.  A merge reads only the buckets the batch
+touches, computes their new contents and writes them as a new version into a new
+folder (``data/<batch>-<unique>/_bucket=<n>``), then records a commit
+(``_commits/<batch>-<unique>``: batch id, folder and buckets).  Readers take, for each
+bucket, the version of the highest committed batch.
+
+Nothing is overwritten or deleted: a crash before the commit leaves an unreferenced
+folder, and a replayed batch finds its commit and writes nothing.  Rewrite cost
+follows the batch's key spread, not the table size.
 """
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, local_path
+from ..session import local_path
 
 BUCKET = "_bucket"
 
@@ -25,31 +28,75 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(os.path.join(local_path(path), "_SUCCESS")) or (
-        os.path.isdir(local_path(path)) and any(n.startswith(f"{BUCKET}=") for n in os.listdir(local_path(path))))
+def _commits(spark: SparkSession, target: str) -> list:
+    import os
+
+    from pyspark.errors import AnalysisException
+
+    path = f"{target}/_commits"
+    if ("://" not in path or path.startswith("file:")) and not os.path.isdir(local_path(path)):
+        return []
+    try:
+        df = (spark.read.schema("batch long, dir string, buckets array<int>, written array<int>")
+              .option("recursiveFileLookup", "true").json(path))
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return []
+        raise
+    # One row per committed batch; bounded by the number of micro-batches merged.
+    return df.collect()
+
+
+def _latest_versions(commits: list) -> dict[int, str]:
+    """For each bucket, the folder of the highest committed batch that touched it
+    (buckets whose latest version is empty are left out)."""
+    best: dict[int, tuple[int, str | None]] = {}
+    for c in commits:
+        written = set(c["written"] or [])
+        for b in c["buckets"]:
+            if b not in best or c["batch"] > best[b][0]:
+                best[b] = (c["batch"], c["dir"] if b in written else None)
+    return {b: d for b, (_, d) in best.items() if d is not None}
+
+
+def _read_buckets(spark: SparkSession, versions: dict[int, str], wanted: list[int] | None) -> DataFrame | None:
+    paths = [f"{d}/{BUCKET}={b}" for b, d in sorted(versions.items()) if wanted is None or b in wanted]
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
 
 
 def merge_into(spark: SparkSession, target: str, update: Callable[[DataFrame | None], DataFrame], key: str,
-               buckets: int, changed: DataFrame | None = None) -> None:
-    """Replace the touched buckets of ``target`` with ``update(stored rows of those buckets)``.
+               buckets: int, batch_id: int, changed: DataFrame | None = None) -> bool:
+    """Write new versions of the buckets ``update`` changes, as batch ``batch_id``.
 
-    ``changed`` holds the batch's keys (column ``key``); without it the keys are
-    taken from ``update(None)``.  The list of touched buckets has at most
-    ``buckets`` entries, so collecting it to the driver is bounded.
+    ``update(stored)`` gets the current rows of the touched buckets (None when the
+    table has none) and returns their new rows.  ``changed`` holds the batch's keys
+    (column ``key``).  The touched-bucket list has at most ``buckets`` entries.
+    Returns False when ``batch_id`` was already committed (a replay).
     """
+    commits = _commits(spark, target)
+    if any(c["batch"] == batch_id for c in commits):
+        return False
     keys = changed if changed is not None else update(None).select(key)
-    touched = [r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect()]
+    touched = sorted(r[0] for r in keys.select(bucket_of(key, buckets).alias("b")).distinct().collect())
     if not touched:
-        return
-    stored = None
-    if _exists(target):
-        stored = spark.read.parquet(target).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    checkpoint_root(spark)
-    merged = update(stored).withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+        return True
+    stored = _read_buckets(spark, _latest_versions(commits), touched)
+    merged = update(stored).withColumn(BUCKET, bucket_of(key, buckets))
+    name = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{target}/data/{name}"
+    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+    written = sorted(r[0] for r in spark.read.parquet(folder).select(BUCKET).distinct().collect())
+    record = spark.createDataFrame([(batch_id, folder, touched, written)],
+                                   "batch long, dir string, buckets array<int>, written array<int>")
+    record.coalesce(1).write.mode("errorifexists").json(f"{target}/_commits/{name}")
+    return True
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET)
+    """The table's current rows: each bucket's latest committed version."""
+    df = _read_buckets(spark, _latest_versions(_commits(spark, target)), None)
+    if df is None:
+        raise FileNotFoundError(f"no committed version under {target}")
+    return df.drop(BUCKET)

@@ -134,15 +134,15 @@ def test_keyed_merge_is_idempotent(spark, run_dir):
             return batch
         return stored.join(batch.select("word"), "word", "left_anti").unionByName(batch)
 
-    merge_into(spark, target, upd, "word", 4, changed=batch.select("word"))
-    merge_into(spark, target, upd, "word", 4, changed=batch.select("word"))
+    assert merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
+    assert not merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
     batch2 = spark.createDataFrame([("b", 5), ("c", 1)], "word string, cnt bigint")
 
     def upd2(stored):
         return stored.join(batch2.select("word"), "word", "left_anti").unionByName(batch2) if stored is not None \
             else batch2
 
-    merge_into(spark, target, upd2, "word", 4, changed=batch2.select("word"))
+    merge_into(spark, target, upd2, "word", 4, 1, changed=batch2.select("word"))
     assert sorted(tuple(r) for r in read_merged(spark, target).select("word", "cnt").collect()) == \
         [("a", 1), ("b", 5), ("c", 1)]
 
@@ -158,10 +158,11 @@ def test_change_merge_replay_keeps_deleted_rows_deleted(spark, run_dir):
             rec(2, "d", {"id": 1, "name": "A", "email": None}, None),
             rec(3, "r", None, {"id": 2, "name": "B", "email": "b@x"})]
     target = os.path.join(run_dir, "synced")
-    for batch in (recs[:2], recs[2:], recs[:1]):
+    for batch_id, batch in enumerate((recs[:2], recs[2:], recs[:1])):
         changes = cdc.decode(spark.createDataFrame(batch, "log_pos long, payload string"), dedup=False)
         ids = cdc.row_id(changes).select("id")
-        merge_into(spark, target, lambda stored, c=changes: cdc.merge_changes(c, stored), "id", 4, changed=ids)
+        merge_into(spark, target, lambda stored, c=changes: cdc.merge_changes(c, stored), "id", 4, batch_id,
+                   changed=ids)
     assert [tuple(r) for r in cdc.synced(read_merged(spark, target)).collect()] == [(2, "B", "b@x", 3)]
 
 
