@@ -110,3 +110,15 @@ def ship_package(spark: SparkSession) -> None:
         archive = shutil.make_archive(os.path.join(target, "streamkit"), "zip", parent, "streamkit")
         sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def any_committed(spark: SparkSession, pattern: str) -> bool:
+    """True when a file matching ``pattern`` (a glob such as ``.../attempt=*/_SUCCESS``) exists.
+
+    Uses the Hadoop file system of the path, so it works on any storage Spark writes to.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0

@@ -283,20 +283,28 @@ def start_dynamic_rule_matches(orders: DataFrame, rules_path: str, out: str, che
 
     The rule table is read again for every micro-batch, so a change is used from the
     next micro-batch on; each event is tested against the rule versions valid at its
-    event time.  Each micro-batch's matches replace that batch's output folder, so a
-    replayed batch writes the same rows again instead of adding copies.
+    event time.  Each attempt of a micro-batch writes a new folder
+    (``batch=<id>/attempt=<unique>``); a replayed batch whose earlier attempt committed
+    writes nothing, and an attempt that failed before committing holds no visible files.
     """
+    import uuid
+
+    from ..session import any_committed
     from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS, match_rules
     from ..plans.rules import MATCH_COLUMNS, valid_at
 
     limit = DEFAULT_MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rules = batch.sparkSession.read.parquet(rules_path)
+        spark = batch.sparkSession
+        if any_committed(spark, f"{out}/batch={batch_id}/attempt=*/_SUCCESS"):
+            return
+        rules = spark.read.parquet(rules_path)
         events = batch.select("order_id", "event_ms", "amount").dropDuplicates(["order_id", "event_ms"])
         m = match_rules(events, rules, "amount", extra=valid_at(F.timestamp_millis(F.col("event_ms"))),
                         max_broadcast_rows=limit)
-        m.select(*MATCH_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        attempt = f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        m.select(*MATCH_COLUMNS).write.mode("errorifexists").parquet(attempt)
 
     return orders.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).start()
 
