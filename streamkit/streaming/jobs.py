@@ -232,21 +232,29 @@ def start_failed_login_streaks(attempts: DataFrame, out: str, checkpoint: str, d
 
 # ---------------------------------------------------------------- relays and side outputs
 
+def arrival_time(df: DataFrame, name: str = "_arrived") -> DataFrame:
+    """Stamp each row with the time its micro-batch ran (processing time)."""
+    return df.withColumn(name, F.current_timestamp())
+
+
 def start_relay(records: DataFrame, out: str, checkpoint: str, prefix: str = "processed_",
-                delay: str = "1 hour") -> StreamingQuery:
+                keep: str = "1 day") -> StreamingQuery:
     """Relay every record once with ``prefix`` in front of its value.
 
-    Landed copies of a position are dropped within the watermark on append time;
-    the file sink commits each micro-batch through the checkpoint, so a restart
-    after a failure neither loses nor repeats a record.
+    Landed copies of a position are dropped with state keyed by position, kept for
+    ``keep`` of arrival time.  Arrival time never runs backwards, so no record is ever
+    dropped as late, whatever order records come in; a copy arriving more than
+    ``keep`` after the first would pass again.  The file sink commits each micro-batch
+    through the checkpoint, so a restart after a failure neither loses nor repeats a
+    record.
     """
-    r = (records.withWatermark("broker_ts", delay).dropDuplicatesWithinWatermark(POSITION)
+    r = (arrival_time(records).withWatermark("_arrived", keep).dropDuplicatesWithinWatermark(POSITION)
          .select(*POSITION, F.concat(F.lit(prefix), F.col("value")).alias("value")))
     return _file_sink(r, out, checkpoint)
 
 
 def start_order_analysis(records: DataFrame, out: str, checkpoint: str, delay: str = "1 minute",
-                         dedup_delay: str = "1 hour") -> tuple[StreamingQuery, StreamingQuery]:
+                         keep: str = "1 day") -> tuple[StreamingQuery, StreamingQuery]:
     """The order analysis on a stream: window totals, and a side output of low and rejected records.
 
     Two queries over the same topic: ``out/windows`` gets each 60-second window of
@@ -266,7 +274,7 @@ def start_order_analysis(records: DataFrame, out: str, checkpoint: str, delay: s
          .select("order_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                  "total_amount", "msg_count"))
     q1 = _file_sink(w, f"{out}/windows", f"{checkpoint}/windows")
-    side = (base.withWatermark("broker_ts", dedup_delay).dropDuplicatesWithinWatermark(POSITION)
+    side = (arrival_time(base).withWatermark("_arrived", keep).dropDuplicatesWithinWatermark(POSITION)
             .where(F.col("reason").isNotNull() | ((F.col("amount") > 500) & (F.col("amount") <= 1000)))
             .where(F.coalesce(F.col("event_ms"), F.lit(0)) < F.lit(END_OF_INPUT_MS))
             .select(*POSITION, "value", "order_id", "amount", "event_ms", "reason",
