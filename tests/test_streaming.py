@@ -193,3 +193,19 @@ def test_generated_records(spark):
     g = generate(spark, 100, lambda i: F.concat(F.lit("data -> "), i.cast("string")), partitions=4)
     rows = sorted((r["index"], r["value"]) for r in g.collect())
     assert len(rows) == 100 and rows[0] == (0, "data -> 0") and rows[-1] == (99, "data -> 99")
+
+
+def test_custom_stream_source_replays_exactly_once(spark, run_dir):
+    from streamkit.sources.custom import read_indexed_records
+
+    out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
+
+    def run():
+        src = read_indexed_records(spark, 100, prefix="data -> ", parallelism=3)
+        q = src.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out)
+        q.awaitTermination()
+
+    run()
+    run()
+    rows = sorted((r["index"], r["value"]) for r in spark.read.parquet(out).collect())
+    assert rows == [(i, f"data -> {i}") for i in range(100)]
