@@ -23,6 +23,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest number of one key's rows that a single task scans in order.  Above it the
+# key is split into (key, bucket) groups.
+SPLIT_ABOVE_ROWS = 4_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Row count of the largest key group (a partial aggregate over the key columns only)."""
+    top = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)
+
+
+def split_needed(df: DataFrame, keys: list[str], split_above: int | None = SPLIT_ABOVE_ROWS) -> bool:
+    """Whether some key holds more rows than one task should scan in order.
+
+    ``None`` always splits.  The check reads only the key columns, so it costs a small
+    fraction of the job it guards.
+    """
+    return split_above is None or largest_group(df, keys) > split_above
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``op`` over the expression ``expr``.
@@ -127,6 +147,11 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[Column], bucke
     be non-null, ``null_safe=False`` joins on plain equality, which lets Spark keep the
     existing (key, bucket) partitioning instead of shuffling again.
     """
+    if not buckets:
+        # No key is large enough to split: one ordered scan per key.
+        w = Window.partitionBy(*keys).orderBy(*order)
+        w = (w.rangeBetween if peers else w.rowsBetween)(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({n: _local(a.op, a.expr, w) for n, a in aggs.items()})
     d, bcols, added = _with_buckets(df, buckets, "_bk")
     part = keys + bcols
     w_in = Window.partitionBy(*part).orderBy(*order)
@@ -179,6 +204,8 @@ def previous_value(df: DataFrame, keys: list[str], order: list[Column], buckets:
     row per group).  Exact for any bucket width, so groups can stay small however
     many rows one key holds.
     """
+    if not buckets:
+        return df.withColumn(out, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
     d, bcols, added = _with_buckets(df, buckets, "_pb")
     d = d.withColumn("_pv", F.struct(value.alias("v")))
     part = keys + bcols

@@ -38,7 +38,8 @@ def sliding(df: DataFrame, ts: Column, size: str, slide: str, keys: list[str], a
 
 
 def session_starts(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, order: list[Column],
-                   bucket_ms: int = 60_000, out: str = "session_start_ms", null_safe: bool = True) -> DataFrame:
+                   bucket_ms: int = 60_000, out: str = "session_start_ms", null_safe: bool = True,
+                   split: bool = True) -> DataFrame:
     """Tag each row with the start (epoch ms) of its gap-separated session.
 
     A row opens a session when the key's previous row (in ``order``) is more than
@@ -46,20 +47,24 @@ def session_starts(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, orde
     session.  Both steps (previous row, running latest start) are two-level scans over
     the same (key, time bucket) groups, so a key with a large share of rows is spread
     over tasks whatever the gap, and the second step reuses the first one's placement.
+    With ``split=False`` (no key is large) both steps scan each key in one task.
     """
     d = df.withColumn("_sb", F.floor(F.col(ts_ms) / F.lit(bucket_ms)))
-    p = previous_value(d, keys, order, ["_sb"], F.col(ts_ms), "_prev_ms", null_safe)
+    buckets = ["_sb"] if split else []
+    p = previous_value(d, keys, order, buckets, F.col(ts_ms), "_prev_ms", null_safe)
     flagged = p.withColumn("_start", F.col("_prev_ms").isNull() | ((F.col(ts_ms) - F.col("_prev_ms")) > F.lit(gap_ms)))
     # Tied rows see each other, so a session opened by one of them covers all of them.
-    r = running_aggregate(flagged, keys, order, ["_sb"], {out: Running("max", F.when(F.col("_start"), F.col(ts_ms)))},
+    r = running_aggregate(flagged, keys, order, buckets, {out: Running("max", F.when(F.col("_start"), F.col(ts_ms)))},
                           peers=True, null_safe=null_safe)
     return r.drop("_start", "_prev_ms", "_sb")
 
 
 def count_window_numbers(df: DataFrame, keys: list[str], order: list[Column], n: int,
-                         bucket: Column, out: str = "window_no", null_safe: bool = True) -> DataFrame:
-    """Number each key's rows from 0 in ``order`` and put row k in count window ``k div n``."""
-    numbered = running_aggregate(df, keys, order, [bucket], {"_rn": Running("count", F.lit(1))}, null_safe=null_safe)
+                         bucket: Column | None, out: str = "window_no", null_safe: bool = True) -> DataFrame:
+    """Number each key's rows from 0 in ``order`` and put row k in count window ``k div n``
+    (``bucket=None``: no key is large enough to split)."""
+    numbered = running_aggregate(df, keys, order, [bucket] if bucket is not None else [],
+                                 {"_rn": Running("count", F.lit(1))}, null_safe=null_safe)
     return numbered.withColumn(out, F.floor((F.col("_rn") - 1) / F.lit(n)).cast("bigint")).drop("_rn")
 
 

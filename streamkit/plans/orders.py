@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.rows import tag_rows, union_all
-from ..operators.scan import Running, running_aggregate
+from ..operators.scan import SPLIT_ABOVE_ROWS, Running, running_aggregate, split_needed
 from ..operators.sort import global_sort_with_position
 from ..operators.udfs import Accumulator, aggregate_with
 from ..operators.windows import count_window_numbers, session_starts, sorted_values, tumbling
@@ -58,14 +58,17 @@ FROM order_events
 """
 
 
-def running_spend(spark: SparkSession, base: str, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def running_spend(spark: SparkSession, base: str, bucket_ms: int = SCAN_BUCKET_MS,
+                  split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Running total of amounts per user, one row per landed event, in event-time order.
 
-    The scan is split by minute so one very active user is still spread over tasks.
+    When a user has more rows than one task should scan, the scan is split by minute
+    so that user is spread over tasks.
     """
     o = orders(spark, base, ["user_id", "order_id", "event_ms", "amount"]).where(F.col("user_id").isNotNull())
+    split = split_needed(o, ["user_id"], split_above)
     r = running_aggregate(o, ["user_id"], [F.col("event_ms"), F.col("order_id")],
-                          [F.floor(F.col("event_ms") / F.lit(bucket_ms))],
+                          [F.floor(F.col("event_ms") / F.lit(bucket_ms))] if split else [],
                           {"running_total": Running("sum", F.col("amount"))}, null_safe=False)
     return r.select("user_id", "order_id", "event_ms", "amount",
                     F.coalesce(F.col("running_total"), F.lit(0.0)).alias("running_total"))
@@ -287,12 +290,16 @@ FROM d WHERE user_id IS NOT NULL GROUP BY 1, 2
 """
 
 
-def count_windows(spark: SparkSession, base: str, n: int = 5, bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+def count_windows(spark: SparkSession, base: str, n: int = 5, bucket_ms: int = SCAN_BUCKET_MS,
+                  split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Every ``n`` consecutive events of a user (by event_ms, order_id) form one window; full ones only."""
     o = distinct_order_events(orders(spark, base, ["order_id", "user_id", "amount", "event_ms", "ingest_ts"]))
     o = o.where(F.col("user_id").isNotNull())
+    split = split_needed(orders(spark, base, ["user_id"]).where(F.col("user_id").isNotNull()), ["user_id"],
+                         split_above)
     numbered = count_window_numbers(o, ["user_id"], [F.col("event_ms"), F.col("order_id")], n,
-                                    F.floor(F.col("event_ms") / F.lit(bucket_ms)), null_safe=False)
+                                    F.floor(F.col("event_ms") / F.lit(bucket_ms)) if split else None,
+                                    null_safe=False)
     g = numbered.groupBy("user_id", "window_no").agg(
         F.count(F.lit(1)).alias("_n"), F.min("event_ms").alias("first_event_ms"),
         F.max("event_ms").alias("last_event_ms"), F.sum("amount").alias("total_amount"))
@@ -309,10 +316,10 @@ FROM n GROUP BY user_id, window_no HAVING count(*) = 5
 """
 
 
-def sessions(df: DataFrame, gap_ms: int) -> DataFrame:
+def sessions(df: DataFrame, gap_ms: int, split: bool = True) -> DataFrame:
     """Gap-separated sessions per user of de-duplicated order events."""
     s = session_starts(df, ["user_id"], "event_ms", gap_ms, [F.col("event_ms"), F.col("order_id")],
-                       null_safe=False)
+                       null_safe=False, split=split)
     g = s.groupBy("user_id", "session_start_ms").agg(
         F.max("event_ms").alias("_last"), F.count(F.lit(1)).alias("event_count"),
         F.count_distinct("order_id").alias("order_count"), F.sum("amount").alias("total_amount"))
@@ -321,10 +328,14 @@ def sessions(df: DataFrame, gap_ms: int) -> DataFrame:
                     "event_count", "order_count", "total_amount")
 
 
-def user_sessions(spark: SparkSession, base: str, gap_ms: int = 10 * MINUTE_MS) -> DataFrame:
+def user_sessions(spark: SparkSession, base: str, gap_ms: int = 10 * MINUTE_MS,
+                  split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Session windows of order activity per user (gap 10 minutes)."""
     o = distinct_order_events(orders(spark, base, ["order_id", "user_id", "amount", "event_ms", "ingest_ts"]))
-    return sessions(o.where(F.col("user_id").isNotNull()), gap_ms)
+    # Landed rows bound the de-duplicated ones, so the check reads only the user column.
+    split = split_needed(orders(spark, base, ["user_id"]).where(F.col("user_id").isNotNull()), ["user_id"],
+                         split_above)
+    return sessions(o.where(F.col("user_id").isNotNull()), gap_ms, split)
 
 
 USER_SESSIONS_SQL = """
@@ -340,12 +351,15 @@ FROM s GROUP BY user_id, sid
 
 
 def spend_state_with_expiry(spark: SparkSession, base: str, ttl_ms: int = 30 * MINUTE_MS,
-                            bucket_ms: int = SCAN_BUCKET_MS) -> DataFrame:
+                            bucket_ms: int = SCAN_BUCKET_MS, split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Per-user running spend that starts over after ``ttl_ms`` without events."""
     o = orders(spark, base, ["user_id", "order_id", "event_ms", "amount"]).where(F.col("user_id").isNotNull())
     order = [F.col("event_ms"), F.col("order_id")]
-    s = session_starts(o, ["user_id"], "event_ms", ttl_ms, order, bucket_ms, out="state_start_ms", null_safe=False)
-    r = running_aggregate(s, ["user_id", "state_start_ms"], order, [F.floor(F.col("event_ms") / F.lit(bucket_ms))],
+    split = split_needed(o, ["user_id"], split_above)
+    s = session_starts(o, ["user_id"], "event_ms", ttl_ms, order, bucket_ms, out="state_start_ms", null_safe=False,
+                       split=split)
+    r = running_aggregate(s, ["user_id", "state_start_ms"], order,
+                          [F.floor(F.col("event_ms") / F.lit(bucket_ms))] if split else [],
                           {"state_total": Running("sum", F.col("amount"))}, null_safe=False)
     return r.select("user_id", "order_id", "event_ms", "amount",
                     F.coalesce(F.col("state_total"), F.lit(0.0)).alias("state_total"), "state_start_ms")

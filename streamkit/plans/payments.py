@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import interval_join
-from ..operators.scan import Running, running_aggregate
+from ..operators.scan import SPLIT_ABOVE_ROWS, Running, running_aggregate, split_needed
 from ..sources.tables import load
 from .common import distinct_order_events, distinct_payments, orders
 
@@ -44,7 +44,8 @@ FROM o JOIN p ON o.order_id = p.order_id AND p.paid_ms BETWEEN o.event_ms - 3000
 """
 
 
-def connect_orders_payments(spark: SparkSession, base: str, bucket_ms: int = 60_000) -> DataFrame:
+def connect_orders_payments(spark: SparkSession, base: str, bucket_ms: int = 60_000,
+                            split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Orders and payments as one sequence per order, remembering the latest of each side.
 
     Both sides are tagged and unioned into one typed sequence; ``last_amount`` and
@@ -60,8 +61,10 @@ def connect_orders_payments(spark: SparkSession, base: str, bucket_ms: int = 60_
                               F.col("paid_ms").alias("ts_ms"), F.lit(1).alias("_rank"),
                               F.lit(None).cast("struct<amount:double>").alias("_o"),
                               F.struct(F.col("status")).alias("_p")))
+    keys = orders(spark, base, ["order_id"]).unionByName(payments(spark, base, ["order_id"]))
+    split = split_needed(keys, ["order_id"], split_above)
     r = running_aggregate(seq, ["order_id"], [F.col("ts_ms"), F.col("_rank"), F.col("ref_id")],
-                          [F.floor(F.col("ts_ms") / F.lit(bucket_ms))],
+                          [F.floor(F.col("ts_ms") / F.lit(bucket_ms))] if split else [],
                           {"_lo": Running("last_non_null", F.col("_o")), "_lp": Running("last_non_null", F.col("_p"))},
                           null_safe=False)
     return r.select("order_id", "side", "ref_id", "ts_ms", F.col("_lo.amount").alias("last_amount"),

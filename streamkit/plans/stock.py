@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.text import normalize_name
 from ..operators.chain import apply_chain
-from ..operators.scan import Running, running_aggregate
+from ..operators.scan import SPLIT_ABOVE_ROWS, Running, running_aggregate, split_needed
 from ..operators.udfs import RichFunction, data_records, rich_map
 from ..session import ship_package
 from ..sources.tables import load
@@ -30,8 +30,12 @@ def _stock(spark: SparkSession, base: str, columns: list[str] | None = None) ->
     return load(spark, base, "stock_updates", columns)
 
 
-def _seq_bucket(seq_bucket: int):
-    return [F.floor(F.col("update_seq") / F.lit(seq_bucket))]
+def _seq_bucket(seq_bucket: int, split: bool = True):
+    return [F.floor(F.col("update_seq") / F.lit(seq_bucket))] if split else []
+
+
+def _split(s: DataFrame, split_above: int | None) -> bool:
+    return split_needed(s, ["sku"], split_above)
 
 
 def double_stock(spark: SparkSession, base: str) -> DataFrame:
@@ -43,24 +47,27 @@ def double_stock(spark: SparkSession, base: str) -> DataFrame:
 DOUBLE_STOCK_SQL = "SELECT update_seq, sku, CAST(stock AS BIGINT) * 2 AS doubled FROM stock_updates"
 
 
-def _running_extreme(spark, base, op: str, seq_bucket: int) -> DataFrame:
+def _running_extreme(spark, base, op: str, seq_bucket: int, split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     s = _stock(spark, base, STOCK_COLUMNS)
+    split = _split(s, split_above)
     first = F.struct("product_name", "stock", "updated_at")
-    r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket), {
+    r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket, split), {
         "_p": Running(op, F.col("price")), "_first": Running("first", first)}, null_safe=False)
     return r.select("update_seq", "sku", F.col("_first.product_name").alias("product_name"),
                     F.col("_p").alias("price"), F.col("_first.stock").alias("stock"),
                     F.col("_first.updated_at").alias("updated_at"))
 
 
-def running_min_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+def running_min_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET,
+                      split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Rolling minimum price per product; other fields from the product's first update."""
-    return _running_extreme(spark, base, "min", seq_bucket)
+    return _running_extreme(spark, base, "min", seq_bucket, split_above)
 
 
-def running_max_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+def running_max_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET,
+                      split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Rolling maximum price per product; other fields from the product's first update."""
-    return _running_extreme(spark, base, "max", seq_bucket)
+    return _running_extreme(spark, base, "max", seq_bucket, split_above)
 
 
 _RUNNING_EXTREME_SQL = """
@@ -74,8 +81,9 @@ RUNNING_MIN_PRICE_SQL = _RUNNING_EXTREME_SQL.format(op="min")
 RUNNING_MAX_PRICE_SQL = _RUNNING_EXTREME_SQL.format(op="max")
 
 
-def _running_best(spark, base, largest: bool, seq_bucket: int) -> DataFrame:
+def _running_best(spark, base, largest: bool, seq_bucket: int, split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     s = _stock(spark, base, STOCK_COLUMNS)
+    split = _split(s, split_above)
     # Struct order picks the record: price first, then the earliest update on ties.
     if largest:
         key = F.struct(F.col("price").alias("k_price"), (-F.col("update_seq")).alias("k_seq"), *[F.col(c) for c in STOCK_COLUMNS])
@@ -83,21 +91,23 @@ def _running_best(spark, base, largest: bool, seq_bucket: int) -> DataFrame:
     else:
         key = F.struct(F.col("price").alias("k_price"), F.col("update_seq").alias("k_seq"), *[F.col(c) for c in STOCK_COLUMNS])
         op = "min"
-    r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket), {"_b": Running(op, key)},
+    r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket, split), {"_b": Running(op, key)},
                           null_safe=False)
     return r.select("update_seq", F.col("_b.update_seq").alias("best_seq"), "sku",
                     F.col("_b.product_name").alias("product_name"), F.col("_b.price").alias("price"),
                     F.col("_b.stock").alias("stock"), F.col("_b.updated_at").alias("updated_at"))
 
 
-def running_min_by_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+def running_min_by_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET,
+                         split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Rolling whole record with the lowest price so far per product; earliest wins ties."""
-    return _running_best(spark, base, False, seq_bucket)
+    return _running_best(spark, base, False, seq_bucket, split_above)
 
 
-def running_max_by_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+def running_max_by_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET,
+                         split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Rolling whole record with the highest price so far per product; earliest wins ties."""
-    return _running_best(spark, base, True, seq_bucket)
+    return _running_best(spark, base, True, seq_bucket, split_above)
 
 
 _RUNNING_BEST_SQL = """
@@ -115,10 +125,11 @@ RUNNING_MIN_BY_PRICE_SQL = _RUNNING_BEST_SQL.format(op="min", seqexpr="update_se
 RUNNING_MAX_BY_PRICE_SQL = _RUNNING_BEST_SQL.format(op="max", seqexpr="-update_seq")
 
 
-def running_avg_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET) -> DataFrame:
+def running_avg_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCKET,
+                      split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Running average price per product: a fold of (count, sum), one output per update."""
     s = _stock(spark, base, ["update_seq", "sku", "price"])
-    r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket), {
+    r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket, _split(s, split_above)), {
         "updates_so_far": Running("count", F.lit(1)), "_sum": Running("sum", F.col("price").cast("bigint"))},
         null_safe=False)
     return r.select("update_seq", "sku", "updates_so_far",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.tokenize import clean_tokens as clean_tokens_expr
 from ..functions.tokenize import split_words
-from ..operators.scan import Running, running_aggregate
+from ..operators.scan import SPLIT_ABOVE_ROWS, Running, running_aggregate, split_needed
 from ..session import ship_package
 from ..sources.tables import load
 from ..sources.text_files import read_line_files, read_lines
@@ -56,12 +56,18 @@ def word_tokens(lines: DataFrame) -> DataFrame:
     return lines.select("file_path", "line_no", F.posexplode(split_words(F.col("line"))).alias("pos", "word"))
 
 
-def word_count_running(spark: SparkSession, base: str, line_bucket: int = LINE_BUCKET) -> DataFrame:
-    """For every token, the number of equal tokens at or before it in reading order."""
+def word_count_running(spark: SparkSession, base: str, line_bucket: int = LINE_BUCKET,
+                       split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
+    """For every token, the number of equal tokens at or before it in reading order.
+
+    Common words are split over (file, line block) groups when one word has more
+    tokens than one task should scan.
+    """
     toks = word_tokens(_lines(spark, base))
     order = [F.col("file_path"), F.col("line_no"), F.col("pos")]
+    split = split_needed(toks.select("word"), ["word"], split_above)
     r = running_aggregate(toks, ["word"], order,
-                          [F.col("file_path"), F.floor(F.col("line_no") / F.lit(line_bucket))],
+                          [F.col("file_path"), F.floor(F.col("line_no") / F.lit(line_bucket))] if split else [],
                           {"running_count": Running("count", F.lit(1))}, null_safe=False)
     return r.select("file_path", "line_no", "pos", "word", "running_count")
 

@@ -40,3 +40,20 @@ def test_job_matches_sql(spark, tables, dataset, mod, fn, sql):
     want = want[[c for c in got.columns if c in want.columns]] if set(got.columns) == set(want.columns) else want
     ok, why = same_rows(got, want)
     assert ok, why
+
+
+SPLITTABLE = [(orders, "running_spend"), (orders, "count_windows"), (orders, "user_sessions"),
+              (orders, "spend_state_with_expiry"), (payments, "connect_orders_payments"),
+              (stock, "running_min_price"), (stock, "running_max_by_price"), (stock, "running_avg_price"),
+              (text, "word_count_running")]
+
+
+@pytest.mark.parametrize("mod,name", SPLITTABLE, ids=[n for _, n in SPLITTABLE])
+def test_split_path_matches_sql(spark, tables, mod, name):
+    """The same jobs with every key split into (key, bucket) groups, as for a very large key."""
+    base = tables("odd")
+    got = getattr(mod, name)(spark, base, split_above=None).toPandas()
+    want = duck(base).sql(getattr(mod, name.upper() + "_SQL")).df()
+    want = want[list(got.columns)]
+    ok, why = same_rows(got, want)
+    assert ok, why

@@ -50,11 +50,12 @@ def test_traffic_scan_is_pruned_and_filtered(spark, base):
     assert "partial_sum" in p
 
 
-def test_running_window_is_split_below_the_key(spark, base):
-    p = plan_of(orders.running_spend(spark, base))
+def test_running_window_is_split_below_the_key_when_a_key_is_large(spark, base):
+    p = plan_of(orders.running_spend(spark, base, split_above=None))
     parts = re.findall(r"hashpartitioning\(([^)]*)\)", p)
-    big = [x for x in parts if "user_id" in x and "_bk0" in x]
-    assert big, parts
+    assert [x for x in parts if "user_id" in x and "_bk0" in x], parts
+    small = plan_of(orders.running_spend(spark, base, split_above=10**9))
+    assert "_bk0" not in small and "Window" in small
 
 
 def test_interval_join_is_an_equi_join_on_key_and_bucket(spark, base):
