@@ -146,8 +146,3 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, key_fields:
     partials = df.mapInPandas(partial, state_schema)
     return (partials.repartition(*keys).sortWithinPartitions(*keys)
             .mapInPandas(final, out_schema))
-
-
-def python_udtf(cls, return_type: str):
-    """Register a row-generating user class as an Arrow-batched Spark UDTF."""
-    return F.udtf(cls, returnType=return_type, useArrow=True)

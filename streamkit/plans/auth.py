@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from ..operators.joins import lookup
 from ..operators.patterns import consecutive_matches
 from ..operators.rows import tag_rows
+from ..operators.scan import SPLIT_ABOVE_ROWS, split_needed
 from ..sources.tables import load
 
 FIVE_MINUTES_US = 5 * 60 * 1_000_000
 AUTH_COLUMNS = ["user_id", "attempt_ts", "outcome", "client_ip", "device"]
 
 
-def streaks(attempts: DataFrame, count: int = 3, within_us: int = FIVE_MINUTES_US) -> DataFrame:
+def streaks(attempts: DataFrame, count: int = 3, within_us: int = FIVE_MINUTES_US, split: bool = True) -> DataFrame:
     """``count`` failed attempts in a row by one user, the first less than ``within_us`` before the last.
 
     Identical rows count once.  Attempts are ordered by time, then client_ip, device and
@@ -23,13 +24,15 @@ def streaks(attempts: DataFrame, count: int = 3, within_us: int = FIVE_MINUTES_U
     a = attempts.dropDuplicates()
     order = [F.col("attempt_ts"), F.col("client_ip").asc_nulls_first(), F.col("device").asc_nulls_first(),
              F.col("outcome").asc_nulls_first()]
-    m = consecutive_matches(a, ["user_id"], "attempt_ts", order, F.col("outcome") == "failure", count, within_us)
+    m = consecutive_matches(a, ["user_id"], "attempt_ts", order, F.col("outcome") == "failure", count, within_us,
+                            split=split)
     return m.select("user_id", "first_ts", F.col("attempt_ts").alias("last_ts"), "client_ip")
 
 
-def failed_login_streak(spark: SparkSession, base: str) -> DataFrame:
+def failed_login_streak(spark: SparkSession, base: str, split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Three failed logins in a row within five minutes; one alert per closing attempt."""
-    return streaks(load(spark, base, "auth_events", AUTH_COLUMNS))
+    attempts = load(spark, base, "auth_events", AUTH_COLUMNS)
+    return streaks(attempts, split=split_needed(attempts, ["user_id"], split_above))
 
 
 FAILED_LOGIN_STREAK_SQL = """

@@ -26,7 +26,3 @@ def partition_rebalance(spark: SparkSession, base: str, n: int = 8) -> DataFrame
 def partition_rescale(spark: SparkSession, base: str, m: int = 2, n: int = 4) -> DataFrame:
     """Round-robin within groups from ``m`` input to ``n`` output partitions."""
     return P.partition_rescale(orders(spark, base, ORDER_COLUMNS), m, n)
-
-
-# Placement changes no row: each job's rows equal the table as a multiset.
-_SAME_ROWS = "SELECT order_id, user_id, amount, event_ms, source, ingest_ts, remark FROM order_events"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.patterns import trailing_range_stats
+from ..operators.scan import SPLIT_ABOVE_ROWS, split_needed
 from ..operators.windows import sliding, tumbling
 from ..sources.tables import load
 
@@ -35,18 +36,20 @@ FROM s GROUP BY 1, 2, 3
 """
 
 
-def surge_signals(ticks: DataFrame, rise: float = 1.05, span_us: int = TEN_MINUTES_US) -> DataFrame:
+def surge_signals(ticks: DataFrame, rise: float = 1.05, span_us: int = TEN_MINUTES_US,
+                  split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Ticks whose price is at least ``rise`` times the trailing window's lowest price and
     whose volume is above the window's average volume (window ``[t - span, t]``)."""
     t = ticks.dropDuplicates().where(F.col("price").isNotNull())
     s = trailing_range_stats(t, ["symbol"], "tick_ts", span_us,
-                             {"min_price": F.min("price"), "avg_volume": F.avg("volume")})
+                             {"min_price": F.min("price"), "avg_volume": F.avg("volume")},
+                             split=split_needed(ticks, ["symbol"], split_above))
     return s.where((F.col("price") >= F.lit(rise) * F.col("min_price")) & (F.col("volume") > F.col("avg_volume")))
 
 
-def price_surge_signals(spark: SparkSession, base: str) -> DataFrame:
+def price_surge_signals(spark: SparkSession, base: str, split_above: int | None = SPLIT_ABOVE_ROWS) -> DataFrame:
     """Price up 5% within 10 minutes on rising volume."""
-    return surge_signals(_ticks(spark, base)).select(
+    return surge_signals(_ticks(spark, base), split_above=split_above).select(
         "symbol", "tick_ts", "venue", "price", "min_price", "volume", "avg_volume")
 
 

@@ -45,7 +45,7 @@ def test_job_matches_sql(spark, tables, dataset, mod, fn, sql):
 SPLITTABLE = [(orders, "running_spend"), (orders, "count_windows"), (orders, "user_sessions"),
               (orders, "spend_state_with_expiry"), (payments, "connect_orders_payments"),
               (stock, "running_min_price"), (stock, "running_max_by_price"), (stock, "running_avg_price"),
-              (text, "word_count_running")]
+              (text, "word_count_running"), (auth, "failed_login_streak"), (ticks, "price_surge_signals")]
 
 
 @pytest.mark.parametrize("mod,name", SPLITTABLE, ids=[n for _, n in SPLITTABLE])
