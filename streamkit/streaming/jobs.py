@@ -345,10 +345,12 @@ def read_synced(spark, target: str) -> DataFrame:
     return cdc.synced(read_merged(spark, target))
 
 
-def start_word_count_folder(lines: DataFrame, target: str, checkpoint: str, buckets: int = 64) -> StreamingQuery:
+def start_word_count_folder(lines: DataFrame, target: str, checkpoint: str, buckets: int = 64,
+                            poll: str = "1 second") -> StreamingQuery:
     """Running word totals over arriving text files, kept as a table of (word, cnt).
 
-    The count is streaming state (update mode); each micro-batch's changed totals
+    The folder is listed every ``poll``.  The count is streaming state (update mode);
+    each micro-batch's changed totals
     replace those words' rows in a new committed version of ``target``; a replayed
     batch finds its commit and writes nothing.
     """
@@ -365,10 +367,11 @@ def start_word_count_folder(lines: DataFrame, target: str, checkpoint: str, buck
             return s.unionByName(batch)
         merge_into(batch.sparkSession, target, upd, "word", buckets, batch_id, changed=batch.select("word"))
 
-    return (counts.writeStream.outputMode("update").foreachBatch(merge)
+    return (counts.writeStream.outputMode("update").foreachBatch(merge).trigger(processingTime=poll)
             .option("checkpointLocation", checkpoint).start())
 
 
-def start_line_files(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Numbered lines of each newly arrived file, written once (file sink)."""
-    return _file_sink(lines, out, checkpoint)
+def start_line_files(lines: DataFrame, out: str, checkpoint: str, poll: str = "1 second") -> StreamingQuery:
+    """Numbered lines of each newly arrived file, written once (file sink); the folder is
+    listed every ``poll``."""
+    return _file_sink(lines, out, checkpoint, trigger={"processingTime": poll})
