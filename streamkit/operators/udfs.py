@@ -108,6 +108,16 @@ class Accumulator:
         raise NotImplementedError
 
 
+def _keys_as_objects(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """Null keys come back from pandas grouping as NaN (a float column when all are null);
+    restore them as None so Arrow keeps the declared key types."""
+    for k in keys:
+        col = pdf[k]
+        if col.isna().any():
+            pdf[k] = col.astype(object).where(col.notna(), None)
+    return pdf
+
+
 def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, key_fields: list[T.StructField]) -> DataFrame:
     """Run a user ``Accumulator`` per key as a two-phase aggregate.
 
@@ -124,7 +134,7 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, key_fields:
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf):
-                yield acc.add(pdf, keys)[[f.name for f in state_schema.fields]]
+                yield _keys_as_objects(acc.add(pdf, keys)[[f.name for f in state_schema.fields]], keys)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
@@ -135,13 +145,16 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, key_fields:
             if not len(pdf):
                 continue
             # Rows arrive sorted by key: all keys but the last are complete.
-            last = pdf[keys].iloc[-1]
-            is_last = (pdf[keys] == last.values).all(axis=1)
+            k = pdf[keys]
+            last = k.iloc[-1]
+            # Equal to the last key, counting nulls as equal to nulls.
+            same = (k == last.values) | (k.isna() & last.isna().values)
+            is_last = same.all(axis=1)
             done, carry = pdf[~is_last], pdf[is_last]
             if len(done):
-                yield acc.result(acc.merge(done, keys))[names]
+                yield _keys_as_objects(acc.result(acc.merge(done, keys))[names], keys)
         if carry is not None and len(carry):
-            yield acc.result(acc.merge(carry, keys))[names]
+            yield _keys_as_objects(acc.result(acc.merge(carry, keys))[names], keys)
 
     partials = df.mapInPandas(partial, state_schema)
     return (partials.repartition(*keys).sortWithinPartitions(*keys)

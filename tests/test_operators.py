@@ -433,3 +433,10 @@ def test_cdc_apply_and_replay_is_a_no_op(spark):
     replayed = cdc.merge_changes(prefix, stored)
     assert sorted(rows(cdc.synced(replayed))) == sorted(rows(cdc.synced(stored)))
     assert rows(cdc.rejected(spark.createDataFrame(recs, "log_pos long, payload string")), "log_pos") == [(5,)]
+
+
+def test_accumulator_groups_null_keys_together(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 3.0), (None, None)] * 50, "user_id string, amount double")
+    fields = [T.StructField("user_id", T.StringType())]
+    got = sorted(rows(aggregate_with(df.repartition(3), ["user_id"], CountSumMean(), fields)), key=str)
+    assert got == sorted([(None, 100, 150.0, 1.5), ("a", 50, 150.0, 3.0)], key=str)
