@@ -42,24 +42,24 @@ def test_split_words_classic_rule(spark):
 
 
 def test_word_count_golden(spark):
-    df = spark.createDataFrame([("Hello Java",), ("Hello Flink",), ("Hello World",)], "line string")
+    df = spark.createDataFrame([("Hello Java",), ("Hello Stream",), ("Hello World",)], "line string")
     words = df.select(F.explode(split_words(F.col("line"))).alias("w"))
-    assert dict(rows(words.groupBy("w").count())) == {"Hello": 3, "Java": 1, "Flink": 1, "World": 1}
+    assert dict(rows(words.groupBy("w").count())) == {"Hello": 3, "Java": 1, "Stream": 1, "World": 1}
 
 
 def test_rolling_word_count_golden(spark):
-    df = spark.createDataFrame([(0, "Hello Java"), (1, "Hello Flink"), (2, "Hello World")], "seq long, line string")
+    df = spark.createDataFrame([(0, "Hello Java"), (1, "Hello Stream"), (2, "Hello World")], "seq long, line string")
     toks = df.select("seq", F.posexplode(split_words(F.col("line"))).alias("pos", "w"))
     r = running_aggregate(toks, ["w"], [F.col("seq"), F.col("pos")], [F.col("seq")], {"n": Running("count", F.lit(1))})
     got = rows(r.orderBy("seq", "pos"), "w", "n")
-    assert got == [("Hello", 1), ("Java", 1), ("Hello", 2), ("Flink", 1), ("Hello", 3), ("World", 1)]
+    assert got == [("Hello", 1), ("Java", 1), ("Hello", 2), ("Stream", 1), ("Hello", 3), ("World", 1)]
 
 
 def test_clean_tokens_golden_and_whitespace(spark):
-    df = spark.createDataFrame([("Hello Flink",), ("  Hello Big Data  ",), ("",), ("Flink  UDF   Demo",),
+    df = spark.createDataFrame([("Hello Stream",), ("  Hello Big Data  ",), ("",), ("Stream  UDF   Demo",),
                                 ("\t x y 　",)], "line string")
     got = [t for r in df.select(clean_tokens(F.col("line"))).collect() for t in r[0]]
-    assert got == ["Hello", "Flink", "Hello", "Big", "Data", "Flink", "UDF", "Demo", "x y", "　"]
+    assert got == ["Hello", "Stream", "Hello", "Big", "Data", "Stream", "UDF", "Demo", "x y", "　"]
 
 
 # ---------------------------------------------------------------- row operators
@@ -69,9 +69,9 @@ def test_map_filter_flat_map(spark):
     assert [r[0] for r in map_rows(df.where("value <= 5"), value=F.col("value") * 2).orderBy("value").collect()] == \
         [2, 4, 6, 8, 10]
     assert [r[0] for r in filter_rows(df, "value % 2 = 0").orderBy("value").collect()] == [2, 4, 6]
-    lines = spark.createDataFrame([("hello world",), ("hello flink",)], "line string")
+    lines = spark.createDataFrame([("hello world",), ("hello stream",)], "line string")
     words = flat_map(lines, F.split("line", " "), "word")
-    assert sorted(r.word for r in words.collect()) == sorted(["hello", "world", "hello", "flink"])
+    assert sorted(r.word for r in words.collect()) == sorted(["hello", "world", "hello", "stream"])
 
 
 def test_chain_golden(spark):
@@ -95,10 +95,10 @@ def test_tag_and_union_keep_every_row(spark):
 # ---------------------------------------------------------------- running aggregates
 
 def test_running_sum_golden(spark):
-    df = spark.createDataFrame([(i, w, 1) for i, w in enumerate(["Hello", "Flink", "Hello", "Flink", "Java"])],
+    df = spark.createDataFrame([(i, w, 1) for i, w in enumerate(["Hello", "Stream", "Hello", "Stream", "Java"])],
                                "seq long, word string, n int")
     r = running_aggregate(df, ["word"], [F.col("seq")], [F.floor(F.col("seq") / 2)], {"s": Running("sum", F.col("n"))})
-    assert rows(r.orderBy("seq"), "word", "s") == [("Hello", 1), ("Flink", 1), ("Hello", 2), ("Flink", 2), ("Java", 1)]
+    assert rows(r.orderBy("seq"), "word", "s") == [("Hello", 1), ("Stream", 1), ("Hello", 2), ("Stream", 2), ("Java", 1)]
 
 
 def _min_and_min_by(spark, data):
