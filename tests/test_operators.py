@@ -338,6 +338,7 @@ def test_dedup_keeps_earliest_copy(spark):
 # ---------------------------------------------------------------- functions
 
 def test_masking_examples_and_idempotence(spark):
+    # Made-up email addresses and phone numbers, invented for this test.
     df = spark.createDataFrame([("a.b@c@example.com", "+1-555-351-5668"), ("no-at-sign", "12"), (None, None)],
                                "email string, phone string")
     once = df.select(mask_email(F.col("email")).alias("email"), mask_phone(F.col("phone")).alias("phone"))
@@ -355,6 +356,7 @@ def test_normalize_name(spark):
 
 
 def test_json_fields_types(spark):
+    # Made-up event payloads, some deliberately not JSON, invented for this test.
     df = spark.createDataFrame([('{"level": 9, "id": "x"}',), ('{"level": "9", "id": 5}',), ('{"level": 9.0}',),
                                 ('{"level": " 9"}',), ("level=9",), ('{"level": null}',)], "v string")
     v = parse(F.col("v"))
@@ -420,11 +422,12 @@ def _payload(op, before, after, pos):
 
 
 def test_cdc_apply_and_replay_is_a_no_op(spark):
+    # Made-up change records of a user table, invented for this test.
     recs = [(1, _payload("c", None, {"id": 1, "name": "A", "email": "a@x"}, 1)),
             (2, _payload("u", {"id": 1, "name": "A", "email": "a@x"}, {"id": 1, "name": " B ", "email": None}, 2)),
             (3, _payload("c", None, {"id": 2, "name": "C", "email": "c@x"}, 3)),
             (4, _payload("d", {"id": 2, "name": "C", "email": "c@x"}, None, 4)),
-            (5, '{"op":"c","before":null,"aft'),
+            (5, '{"op":"c","before":null,"aft'),  # deliberately truncated payload, made up for this test
             (2, _payload("u", {"id": 1, "name": "A", "email": "a@x"}, {"id": 1, "name": " B ", "email": None}, 2))]
     changes = _changes(spark, recs)
     assert rows(cdc.apply_changes(changes)) == [(1, " B ", None, 2)]

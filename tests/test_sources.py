@@ -18,6 +18,7 @@ def _write(folder: str, rel: str, data: bytes) -> None:
 
 
 def test_text_files_keep_every_line_byte_for_byte(spark):
+    # Made-up file contents with awkward whitespace, invented for this test.
     root = tempfile.mkdtemp(prefix="streamkit-lines-")
     _write(root, "a/one.txt", "x\r y\n\n  \tz  \n数据 δ\n\n".encode("utf-8"))
     _write(root, "b/two.txt", b"no final newline")

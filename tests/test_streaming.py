@@ -150,6 +150,7 @@ def test_keyed_merge_is_idempotent(spark, run_dir):
 def test_change_merge_replay_keeps_deleted_rows_deleted(spark, run_dir):
     import json
 
+    # Made-up change records of a user table, invented for this test.
     def rec(pos, op, before, after):
         return (pos, json.dumps({"op": op, "before": before, "after": after,
                                  "source": {"db": "shop", "table": "user", "pos": pos}, "ts_ms": pos}))
