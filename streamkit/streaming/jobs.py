@@ -283,6 +283,42 @@ def start_order_analysis(records: DataFrame, out: str, checkpoint: str, delay: s
     return q1, q2
 
 
+# ---------------------------------------------------------------- whole-stream aggregates
+
+def start_global_totals(orders: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Row count, amount count and total, and event-time range over everything received.
+
+    The aggregate has no key, so its state is one row; complete mode re-emits it each
+    micro-batch.  Each attempt writes ``batch=<id>/attempt=<unique>``; ``read_latest``
+    returns the newest committed batch, which after the last input is the final row.
+    """
+    import uuid
+
+    from ..session import any_committed
+
+    totals = orders.agg(F.count(F.lit(1)).alias("row_count"), F.count("amount").alias("amount_count"),
+                        F.sum("amount").alias("total_amount"), F.min("event_ms").alias("min_event_ms"),
+                        F.max("event_ms").alias("max_event_ms"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if any_committed(spark, f"{out}/batch={batch_id}/attempt=*/_SUCCESS"):
+            return
+        batch.write.mode("errorifexists").parquet(f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+
+    return (totals.writeStream.outputMode("complete").foreachBatch(per_batch)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def read_latest(spark, out: str) -> DataFrame:
+    """Rows of the newest committed micro-batch under ``out`` (one attempt per batch)."""
+    df = spark.read.parquet(out)
+    last = df.agg(F.max("batch")).first()[0]
+    latest = df.where(F.col("batch") == last)
+    first_attempt = latest.agg(F.min("attempt")).first()[0]
+    return latest.where(F.col("attempt") == first_attempt).drop("batch", "attempt")
+
+
 # ---------------------------------------------------------------- rules that change while running
 
 def start_dynamic_rule_matches(orders: DataFrame, rules_path: str, out: str, checkpoint: str,

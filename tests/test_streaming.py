@@ -210,3 +210,23 @@ def test_custom_stream_source_replays_exactly_once(spark, run_dir):
     run()
     rows = sorted((r["index"], r["value"]) for r in spark.read.parquet(out).collect())
     assert rows == [(i, f"data -> {i}") for i in range(100)]
+
+
+def test_global_totals_stream_ends_with_the_batch_totals(spark, run_dir):
+    feed = Feeder(run_dir, ORDER_SCHEMA)
+    schema = _spark_schema(spark)
+    out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
+
+    def start():
+        return jobs.start_global_totals(spark.readStream.schema(schema).parquet(feed.watched), out, ck)
+
+    q = start()
+    feed.push([order("a", "u", 1.5, 1000), order("a", "u", 1.5, 1000), order("b", None, None, 500)])
+    q.processAllAvailable()
+    q.stop()
+    q = start()
+    feed.push([order("c", "v", 4.0, 9000)])
+    q.processAllAvailable()
+    q.stop()
+    row = jobs.read_latest(spark, out).collect()
+    assert [tuple(r) for r in row] == [(4, 3, 7.0, 500, 9000)]
