@@ -266,8 +266,9 @@ JSON_EVENT_FIELDS_SQL = _EVENT_FIELDS_SQL.format(where="")
 def priority_routing(spark: SparkSession, base: str, upper: bool = False) -> DataFrame:
     """Union the two event topics, optionally upper-case messages, route level > 8 to VIP."""
     b = _broker(spark, base, POSITION + ["value"])
-    sources = [records_of(b, [t]) for t in ("events-web", "events-app")]
-    ev = event_fields(union_all(*sources)).where(F.col("_obj"))
+    sources = [b.where(F.col("topic") == t) for t in ("events-web", "events-app")]
+    # A position includes its topic, so copies are dropped once, after the union.
+    ev = event_fields(union_all(*sources).dropDuplicates(POSITION)).where(F.col("_obj"))
     if upper:
         ev = ev.withColumn("msg", F.upper(F.col("msg")))
     return tag_rows(ev.select(*EVENT_COLS), "route", [(F.col("level") > 8, "VIP")], "NORMAL")
