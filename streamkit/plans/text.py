@@ -16,7 +16,7 @@ from ..functions.tokenize import split_words
 from ..operators.scan import SPLIT_ABOVE_ROWS, Running, running_aggregate, split_needed
 from ..session import ship_package
 from ..sources.tables import load
-from ..sources.text_files import read_line_files, read_lines
+from ..sources.text_files import read_lines, read_numbered_lines
 
 # Lines per scan group of the running word count: bounds a common word's rows per group
 # while keeping its carry table (one row per file block) small.
@@ -39,8 +39,9 @@ def word_count_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_file_lines(spark: SparkSession, folder: str, strip_prefix: str = "") -> DataFrame:
-    """Every file under ``folder`` as rows ``(file_path, line_no, line)``."""
-    return read_line_files(spark, folder, strip_prefix)
+    """Every file under ``folder`` as rows ``(file_path, line_no, line)``; large files are
+    split into byte ranges read in parallel, with exact line numbers."""
+    return read_numbered_lines(spark, folder, strip_prefix)
 
 
 WORD_COUNT_BATCH_SQL = """

@@ -138,3 +138,102 @@ def read_line_files_stream(spark: SparkSession, folder: str, strip_prefix: str =
     if strip_prefix:
         path = F.when(path.startswith(strip_prefix), F.substring(path, len(strip_prefix) + 1, 1 << 30)).otherwise(path)
     return split_file_lines(raw.withColumn("_p", path), "_p", "value")
+
+
+DEFAULT_CHUNK_BYTES = 64 << 20
+
+
+def _open_local(uri: str):
+    from urllib.parse import unquote, urlparse
+
+    p = urlparse(uri)
+    return open(unquote(p.path) if p.scheme in ("file", "") else uri, "rb")
+
+
+def _count_newlines(batches):
+    import pandas as pd
+
+    for pdf in batches:
+        counts = []
+        for path, start, end in zip(pdf["path"], pdf["start"], pdf["end"]):
+            n, pos = 0, int(start)
+            with _open_local(path) as fh:
+                fh.seek(pos)
+                while pos < end:
+                    buf = fh.read(min(1 << 20, int(end) - pos))
+                    if not buf:
+                        break
+                    n += buf.count(b"\n")
+                    pos += len(buf)
+            counts.append(n)
+        yield pd.DataFrame({"path": pdf["path"], "chunk": pdf["chunk"], "newlines": counts})
+
+
+def _read_chunk_lines(batches):
+    import pandas as pd
+
+    for pdf in batches:
+        for path, start, end, before in zip(pdf["path"], pdf["start"], pdf["end"], pdf["newlines_before"]):
+            start, end = int(start), int(end)
+            number = int(before) + 1
+            paths, nums, lines = [], [], []
+            with _open_local(path) as fh:
+                if start > 0:
+                    fh.seek(start - 1)
+                    if fh.read(1) != b"\n":
+                        # The chunk starts inside a line owned by the previous chunk.
+                        if not fh.readline().endswith(b"\n"):
+                            continue
+                        number += 1
+                else:
+                    fh.seek(0)
+                while fh.tell() < end:
+                    raw = fh.readline()
+                    if not raw:
+                        break
+                    paths.append(path)
+                    nums.append(number)
+                    lines.append((raw[:-1] if raw.endswith(b"\n") else raw).decode("utf-8"))
+                    number += 1
+                    if len(lines) >= _BATCH:
+                        yield pd.DataFrame({"path": paths, "line_no": nums, "line": lines})
+                        paths, nums, lines = [], [], []
+            if lines:
+                yield pd.DataFrame({"path": paths, "line_no": nums, "line": lines})
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, strip_prefix: str = "",
+                        chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Every file under ``folder`` as numbered lines, with large files read in parallel.
+
+    Files are listed with Spark's ``binaryFile`` source (content not read) and cut into
+    byte ranges of ``chunk_bytes``.  A first pass counts each range's line feeds in
+    parallel; a running sum over the small per-file range table gives each range the
+    number of its first line; a second pass reads the ranges in parallel.  A line
+    belongs to the range where it starts.  Python tasks open the files, so the folder
+    must be on a file system mounted on every worker.
+    """
+    from ..session import ship_package
+    from pyspark.sql import Window
+
+    ship_package(spark)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+             .select("path", "length").where(F.col("length") > 0))
+    chunks = files.select("path", "length", F.explode(F.sequence(
+        F.lit(0), ((F.col("length") + F.lit(chunk_bytes - 1)) / F.lit(chunk_bytes)).cast("long") - 1)).alias("chunk"))
+    chunks = chunks.select("path", "chunk", (F.col("chunk") * chunk_bytes).alias("start"),
+                           F.least(F.col("length"), (F.col("chunk") + 1) * chunk_bytes).alias("end"))
+    # An explicit partition count spreads the ranges over tasks (adaptive execution would
+    # otherwise merge these tiny rows into a few); a task reads several ranges in turn
+    # once ranges outnumber four tasks per core.
+    n = max(1, min(chunks.count(), 4 * spark.sparkContext.defaultParallelism))
+    spread = chunks.repartition(n)
+    counts = spread.mapInPandas(_count_newlines, "path string, chunk long, newlines long")
+    w = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("path", "chunk", F.coalesce(F.sum("newlines").over(w), F.lit(0)).alias("newlines_before"))
+    plan = spread.join(offsets, ["path", "chunk"]).repartition(n)
+    lines = plan.mapInPandas(_read_chunk_lines, "path string, line_no long, line string")
+    shown = F.regexp_replace(F.col("path"), "^file:(//)?", "")
+    if strip_prefix:
+        shown = F.when(shown.startswith(strip_prefix), F.substring(shown, len(strip_prefix) + 1, 1 << 30)).otherwise(shown)
+    return lines.select(shown.alias("file_path"), "line_no", "line")

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from streamkit.sources.broker import from_offsets, kafka_read_options, records_of
-from streamkit.sources.text_files import read_line_files, read_lines
+from streamkit.sources.text_files import read_line_files, read_lines, read_numbered_lines
 
 
 def _write(folder: str, rel: str, data: bytes) -> None:
@@ -27,6 +27,9 @@ def test_text_files_keep_every_line_byte_for_byte(spark):
     assert got == [("/a/one.txt", 1, "x\r y"), ("/a/one.txt", 2, ""), ("/a/one.txt", 3, "  \tz  "),
                    ("/a/one.txt", 4, "数据 δ"), ("/a/one.txt", 5, ""), ("/b/two.txt", 1, "no final newline")]
     assert sorted(r.line for r in read_lines(spark, root).collect()) == sorted(x[2] for x in got)
+    for chunk in (1, 3, 8, 1 << 20):
+        ranged = read_numbered_lines(spark, root, strip_prefix=root, chunk_bytes=chunk).collect()
+        assert sorted((r.file_path, r.line_no, r.line) for r in ranged) == got
 
 
 def test_offsets_select_records(spark):
