@@ -1,14 +1,14 @@
 """Text files as line records: ``(file_path, line_no, line)``.
 
 Spark's built-in text source yields lines but not their position in the file.
-``line_files`` is a Python Data Source that reads each file as one input partition,
-streams it line by line (memory stays bounded by one Arrow batch, not the file) and
-numbers lines from 1.  Lines end at LF only; a CR, tab or other white space is
-part of the line, and an empty last line before the final LF survives.
-
-For streaming, ``read_line_files_stream`` uses Spark's file stream source (which
-records the files it has read in the checkpoint) with whole-file records that are
-split into numbered lines.
+``read_numbered_lines`` cuts files into byte ranges, counts line feeds per range,
+and reads the ranges in parallel with exact line numbers.  ``line_files`` is a
+simpler Python Data Source that reads each file as one input partition, streaming
+it line by line.  Lines end at LF only; a CR, tab or other white space is part of
+the line, and an empty last line before the final LF survives.
+
+For streaming, ``new_files_stream`` lists arriving files once each (recorded in the
+query's checkpoint), and ``streaming.jobs.start_line_files`` numbers their lines.
 """
 
 from __future__ import annotations
@@ -115,31 +115,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
             .withColumnRenamed("value", "line"))
 
 
-def split_file_lines(df: DataFrame, path_col: str, text_col: str) -> DataFrame:
-    """Whole-file records to numbered lines (LF-terminated; the piece after a final LF is not a line)."""
-    parts = F.split(F.col(text_col), "\n", -1)
-    n = F.size(parts)
-    trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, n - 1)).otherwise(parts)
-    return df.select(F.col(path_col).alias("file_path"), F.posexplode(trimmed).alias("_i", "line")) \
-        .select("file_path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def read_line_files_stream(spark: SparkSession, folder: str, strip_prefix: str = "",
-                           max_files_per_trigger: int = 1) -> DataFrame:
-    """New files of ``folder`` as a stream of numbered lines, each file read once.
-
-    The file stream source lists the folder each trigger and records read files in
-    the checkpoint; each file becomes one record (``wholetext``), split into lines.
-    """
-    raw = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-           .option("maxFilesPerTrigger", max_files_per_trigger).load(folder)
-           .select(F.col("_metadata.file_path").alias("_p"), F.col("value")))
-    path = F.regexp_replace(F.col("_p"), "^file:(//)?", "")
-    if strip_prefix:
-        path = F.when(path.startswith(strip_prefix), F.substring(path, len(strip_prefix) + 1, 1 << 30)).otherwise(path)
-    return split_file_lines(raw.withColumn("_p", path), "_p", "value")
-
-
 DEFAULT_CHUNK_BYTES = 64 << 20
 
 
@@ -202,23 +177,22 @@ def _read_chunk_lines(batches):
                 yield pd.DataFrame({"path": paths, "line_no": nums, "line": lines})
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, strip_prefix: str = "",
-                        chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    """Every file under ``folder`` as numbered lines, with large files read in parallel.
-
-    Files are listed with Spark's ``binaryFile`` source (content not read) and cut into
-    byte ranges of ``chunk_bytes``.  A first pass counts each range's line feeds in
-    parallel; a running sum over the small per-file range table gives each range the
-    number of its first line; a second pass reads the ranges in parallel.  A line
-    belongs to the range where it starts.  Python tasks open the files, so the folder
-    must be on a file system mounted on every worker.
+def numbered_lines_of(files: DataFrame, strip_prefix: str = "", chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Numbered lines of the files listed in ``files`` (columns ``path``, ``length``).
+
+    Files are cut into byte ranges of ``chunk_bytes``.  A first pass counts each range's
+    line feeds in parallel; a running sum over the small per-file range table gives
+    each range the number of its first line; a second pass reads the ranges in
+    parallel.  A line belongs to the range where it starts.  Python tasks open the
+    files, so they must be on a file system mounted on every worker.
     """
-    from ..session import ship_package
     from pyspark.sql import Window
 
+    from ..session import ship_package
+
+    spark = files.sparkSession
     ship_package(spark)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .select("path", "length").where(F.col("length") > 0))
+    files = files.select("path", "length").where(F.col("length") > 0)
     chunks = files.select("path", "length", F.explode(F.sequence(
         F.lit(0), ((F.col("length") + F.lit(chunk_bytes - 1)) / F.lit(chunk_bytes)).cast("long") - 1)).alias("chunk"))
     chunks = chunks.select("path", "chunk", (F.col("chunk") * chunk_bytes).alias("start"),
@@ -237,3 +211,28 @@ def read_numbered_lines(spark: SparkSession, folder: str, strip_prefix: str = ""
     if strip_prefix:
         shown = F.when(shown.startswith(strip_prefix), F.substring(shown, len(strip_prefix) + 1, 1 << 30)).otherwise(shown)
     return lines.select(shown.alias("file_path"), "line_no", "line")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths and sizes of every file under ``folder`` (file contents are not read)."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+            .select("path", "length"))
+
+
+def new_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Paths and sizes of files as they arrive in ``folder``, each file once.
+
+    The file stream source records the files it has listed in the query's checkpoint,
+    so a restart neither re-reads nor skips a file.  File contents are not read here.
+    """
+    r = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+         .schema("path string, modificationTime timestamp, length long, content binary"))
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.load(folder).select("path", "length")
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, strip_prefix: str = "",
+                        chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Every file under ``folder`` as numbered lines, with large files read in parallel."""
+    return numbered_lines_of(list_files(spark, folder), strip_prefix, chunk_bytes)

@@ -407,7 +407,35 @@ def start_word_count_folder(lines: DataFrame, target: str, checkpoint: str, buck
             .option("checkpointLocation", checkpoint).start())
 
 
-def start_line_files(lines: DataFrame, out: str, checkpoint: str, poll: str = "1 second") -> StreamingQuery:
-    """Numbered lines of each newly arrived file, written once (file sink); the folder is
-    listed every ``poll``."""
-    return _file_sink(lines, out, checkpoint, trigger={"processingTime": poll})
+def start_line_files(new_files: DataFrame, out: str, checkpoint: str, strip_prefix: str = "",
+                     poll: str = "1 second") -> StreamingQuery:
+    """Numbered lines of each newly arrived file, written once.
+
+    ``new_files`` is the stream of arriving files (``sources.text_files.new_files_stream``:
+    path and size, each file once); the folder is listed every ``poll``.  Each
+    micro-batch numbers its files' lines with byte ranges read in parallel and writes
+    ``batch=<id>/attempt=<unique>``; a replayed batch whose attempt committed writes
+    nothing.  ``read_batches`` returns the lines, one attempt per batch.
+    """
+    import uuid
+
+    from ..session import any_committed
+    from ..sources.text_files import numbered_lines_of
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if any_committed(spark, f"{out}/batch={batch_id}/attempt=*/_SUCCESS"):
+            return
+        lines = numbered_lines_of(batch, strip_prefix)
+        lines.write.mode("errorifexists").parquet(f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+
+    return (new_files.writeStream.foreachBatch(per_batch).trigger(processingTime=poll)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def read_batches(spark, out: str) -> DataFrame:
+    """All rows written per micro-batch under ``out``, one committed attempt per batch."""
+    df = spark.read.parquet(out)
+    first = df.groupBy("batch").agg(F.min("attempt").alias("_first"))
+    return (df.join(first, "batch").where(F.col("attempt") == F.col("_first"))
+            .drop("batch", "attempt", "_first"))
