@@ -230,3 +230,32 @@ def test_global_totals_stream_ends_with_the_batch_totals(spark, run_dir):
     q.stop()
     row = jobs.read_latest(spark, out).collect()
     assert [tuple(r) for r in row] == [(4, 3, 7.0, 500, 9000)]
+
+
+def test_new_files_become_numbered_lines_once(spark, run_dir):
+    from streamkit.sources.text_files import new_files_stream
+
+    watched = os.path.join(run_dir, "in")
+    os.makedirs(watched)
+    out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
+
+    def drop(name: str, data: bytes) -> None:
+        # Made-up file contents, invented for this test.
+        staged = os.path.join(run_dir, name)
+        with open(staged, "wb") as fh:
+            fh.write(data)
+        os.rename(staged, os.path.join(watched, name))
+
+    def start():
+        return jobs.start_line_files(new_files_stream(spark, watched), out, ck, strip_prefix=watched)
+
+    q = start()
+    drop("a.txt", b"one\n\ntwo  \n")
+    q.processAllAvailable()
+    q.stop()
+    q = start()
+    drop("b.txt", b"x\ty")
+    q.processAllAvailable()
+    q.stop()
+    got = sorted(tuple(r) for r in jobs.read_batches(spark, out).select("file_path", "line_no", "line").collect())
+    assert got == [("/a.txt", 1, "one"), ("/a.txt", 2, ""), ("/a.txt", 3, "two  "), ("/b.txt", 1, "x\ty")]
