@@ -94,8 +94,9 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``streamkit`` importable in Python workers (needed by Python-side operators).
 
     Local mode: the package's parent folder is added to the workers' PYTHONPATH.
-    Cluster: the package is zipped into the checkpoint folder once per application
-    and shipped with ``addPyFile``, as ``--py-files`` would.
+    Cluster: the package is zipped once per application on the driver and shipped with
+    ``addPyFile``, as ``--py-files`` would (the zip is code, not data; Spark copies it
+    to every executor).
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
@@ -110,8 +111,7 @@ def ship_package(spark: SparkSession) -> None:
     else:
         import shutil
 
-        target = local_path(scratch_path(spark, "pyfiles"))
-        os.makedirs(target, exist_ok=True)
+        target = tempfile.mkdtemp(prefix="streamkit-pyfiles-")
         archive = shutil.make_archive(os.path.join(target, "streamkit"), "zip", parent, "streamkit")
         sc.addPyFile(archive)
     _SHIPPED.add(key)

@@ -34,7 +34,8 @@ class RecordSink:
 
 class LogFileSink(RecordSink):
     """Writes records as JSON lines into ``props['path']``, one file per task attempt,
-    renamed into place when the task finishes, so a retried task leaves no partial file."""
+    renamed into place when the task finishes, so a retried task leaves no partial file.
+    The path must be a folder mounted on every worker (Python file APIs)."""
 
     def open(self, task_id: int) -> None:
         self.dir = self.props["path"]
