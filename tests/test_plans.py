@@ -75,3 +75,21 @@ def test_user_accumulator_combines_before_the_shuffle(spark, base):
     first_map = p.find("MapInPandas")
     exchange = p.find("hashpartitioning(user_id")
     assert first_map != -1 and exchange != -1
+
+
+def test_dictionary_is_broadcast_only_when_small(spark, base):
+    from streamkit.operators.joins import lookup
+    from streamkit.sources.tables import load
+
+    o = load(spark, base, "order_events", ["order_id", "user_id"])
+    dim = load(spark, base, "account_profiles", ["user_id", "tier"])
+    assert "BroadcastHashJoin" in plan_of(lookup(o, dim, "user_id", ["tier"]))
+    # Without the hint Spark's own size threshold may still broadcast a small table;
+    # switched off, the join is shuffled.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan_of(lookup(o, dim, "user_id", ["tier"], max_broadcast_rows=0))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in p and "BroadcastHashJoin" not in p

@@ -259,3 +259,28 @@ def test_new_files_become_numbered_lines_once(spark, run_dir):
     q.stop()
     got = sorted(tuple(r) for r in jobs.read_batches(spark, out).select("file_path", "line_no", "line").collect())
     assert got == [("/a.txt", 1, "one"), ("/a.txt", 2, ""), ("/a.txt", 3, "two  "), ("/b.txt", 1, "x\ty")]
+
+
+def test_merge_crash_before_commit_then_replay(spark, run_dir, monkeypatch):
+    target = os.path.join(run_dir, "table")
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt bigint")
+
+    def upd(stored):
+        return batch if stored is None else stored.join(batch.select("word"), "word", "left_anti").unionByName(batch)
+
+    original = spark.createDataFrame
+    calls = {"n": 0}
+
+    def crash_once(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 1:
+            raise RuntimeError("simulated crash after the data write, before the commit")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(spark, "createDataFrame", crash_once)
+    with pytest.raises(RuntimeError):
+        merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
+    monkeypatch.undo()
+    assert merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
+    assert not merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
+    assert sorted(tuple(r) for r in read_merged(spark, target).select("word", "cnt").collect()) == [("a", 1), ("b", 2)]
