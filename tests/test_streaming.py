@@ -284,3 +284,31 @@ def test_merge_crash_before_commit_then_replay(spark, run_dir, monkeypatch):
     assert merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
     assert not merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
     assert sorted(tuple(r) for r in read_merged(spark, target).select("word", "cnt").collect()) == [("a", 1), ("b", 2)]
+
+
+PAYMENT_SCHEMA = pa.schema([("payment_id", pa.string()), ("order_id", pa.string()), ("paid_ms", pa.int64()),
+                            ("pay_amount", pa.float64()), ("method", pa.string()), ("status", pa.string())])
+
+
+def test_stream_join_drops_state_behind_the_watermarks(spark, run_dir):
+    orders_in = Feeder(os.path.join(run_dir, "o"), ORDER_SCHEMA)
+    pays_in = Feeder(os.path.join(run_dir, "p"), PAYMENT_SCHEMA)
+    o_schema = _spark_schema(spark)
+    p_schema = "payment_id string, order_id string, paid_ms bigint, pay_amount double, method string, status string"
+    out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
+    q = jobs.start_payment_join(spark.readStream.schema(o_schema).parquet(orders_in.watched),
+                                spark.readStream.schema(p_schema).parquet(pays_in.watched), out, ck, delay="1 hour")
+    hour = 3_600_000
+    base_ms = 1_772_323_200_000  # 2026-03-01; a row at or before the first watermark (epoch 0) counts as late
+    state = []
+    for step in range(4):
+        t = base_ms + step * 10 * hour
+        orders_in.push([order(f"o{step}-{i}", "u", 1.0, t + i) for i in range(20)])
+        pays_in.push([{"payment_id": f"p{step}-{i}", "order_id": f"o{step}-{i}", "paid_ms": t + i + 1000,
+                       "pay_amount": 1.0, "method": "card", "status": "SUCCESS"} for i in range(20)])
+        q.processAllAvailable()
+        state.append(sum(op["numRowsTotal"] for op in q.lastProgress["stateOperators"]))
+    q.stop()
+    assert spark.read.parquet(out).count() == 80
+    # Four rounds of rows went in; old rounds left the state once the watermarks passed them.
+    assert state[-1] < 4 * 40 and state[-1] <= state[1]
