@@ -22,7 +22,8 @@ class RichFunction:
 
     ``open(task_index, num_tasks)`` runs once before the task's first batch,
     ``map(pdf)`` once per Arrow batch, ``close()`` once after the last batch (also
-    when the task fails).  Subclasses override the three methods.
+    when the task fails).  Subclasses override the three methods.  On a stream each
+    micro-batch's tasks open and close again, and ``num_tasks`` is -1.
     """
 
     def open(self, task_index: int, num_tasks: int) -> None:
@@ -47,7 +48,8 @@ def rich_map(df: DataFrame, fn_factory: Callable[[], RichFunction], out_schema:
     into the side output and the main output.
     """
     ship_package(df.sparkSession)
-    num_tasks = df.rdd.getNumPartitions()
+    # A stream's task count is decided per micro-batch; it is reported as -1 there.
+    num_tasks = -1 if df.isStreaming else df.rdd.getNumPartitions()
     schema = T.StructType(list(out_schema.fields) + LIFECYCLE_FIELDS)
     data_cols = [f.name for f in out_schema.fields]
 

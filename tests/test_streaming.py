@@ -312,3 +312,28 @@ def test_stream_join_drops_state_behind_the_watermarks(spark, run_dir):
     assert spark.read.parquet(out).count() == 80
     # Four rounds of rows went in; old rounds left the state once the watermarks passed them.
     assert state[-1] < 4 * 40 and state[-1] <= state[1]
+
+
+def test_rich_map_on_a_stream_opens_and_closes_per_task(spark, run_dir):
+    from pyspark.sql import types as T
+
+    from streamkit.operators.udfs import RichFunction, rich_map
+
+    class Double(RichFunction):
+        def map(self, pdf: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"order_id": pdf["order_id"], "twice": pdf["amount"] * 2})
+
+    feed = Feeder(run_dir, ORDER_SCHEMA)
+    out, ck = os.path.join(run_dir, "out"), os.path.join(run_dir, "ck")
+    stream = spark.readStream.schema(_spark_schema(spark)).parquet(feed.watched)
+    schema = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("twice", T.DoubleType())])
+    mapped = rich_map(stream.select("order_id", "amount"), Double, schema)
+    q = mapped.writeStream.format("parquet").option("checkpointLocation", ck).start(out)
+    for i in range(2):
+        feed.push([order(f"o{i}", "u", 1.5 + i, 1_772_323_200_000 + i)])
+        q.processAllAvailable()
+    q.stop()
+    rows = spark.read.parquet(out).collect()
+    assert sorted((r.order_id, r.twice) for r in rows if r._kind == "data") == [("o0", 3.0), ("o1", 5.0)]
+    opens = sum(r._kind == "open" for r in rows)
+    assert opens >= 2 and opens == sum(r._kind == "close" for r in rows)
