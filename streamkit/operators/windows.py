@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from .scan import Running, previous_value, running_aggregate
 
-MS = 1000
-US_PER_MS = 1000
 
 
 def event_time_ms(col: str | Column) -> Column:

@@ -21,7 +21,6 @@ from ..operators.windows import count_window_numbers, session_starts, sorted_val
 from .common import FEEDS, ORDER_COLUMNS, distinct_order_events, event_ts, orders
 
 MINUTE_MS = 60_000
-HOUR_MS = 3_600_000
 # Time bucket of the split running scans: one minute of one key's rows per group keeps
 # a key holding a third of a 100 TB table near 1.5 GB per group, with one carry row
 # per minute of activity.
