@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def mask_email(email: Column) -> Column:
     """Replace the part before the last ``@`` with ``***``; without ``@`` the whole value is ``***``."""
-    return F.when(email.isNull(), None).when(email.contains("@"), F.regexp_replace(email, r"^.*@", "***@")) \
+    return F.when(email.isNull(), None).when(email.contains("@"), F.regexp_replace(email, r"(?s)^.*@", "***@")) \
         .otherwise(F.lit("***"))
 
 

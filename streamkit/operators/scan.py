@@ -129,23 +129,21 @@ def _with_buckets(df: DataFrame, buckets: list[Column | str], prefix: str) -> tu
     return (df.withColumns(added) if added else df), names, list(added)
 
 
-def _key_match(cols: list[str], right_prefix: str, null_safe: bool) -> list[Column]:
-    if null_safe:
-        return [F.col(c).eqNullSafe(F.col(f"{right_prefix}{c}")) for c in cols]
-    return [F.col(c) == F.col(f"{right_prefix}{c}") for c in cols]
+def _key_match(cols: list[str], right_prefix: str) -> list[Column]:
+    """Equality in which nulls match, so rows with a null key or order value find their carry."""
+    return [F.col(c).eqNullSafe(F.col(f"{right_prefix}{c}")) for c in cols]
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[Column], buckets: list[Column | str],
-                      aggs: dict[str, Running], peers: bool = False, null_safe: bool = True) -> DataFrame:
+                      aggs: dict[str, Running], peers: bool = False) -> DataFrame:
     """Add one column per entry of ``aggs`` holding the aggregate up to and including each row.
 
     ``keys`` partition the scan; ``order`` is the total order within a key (ascending,
     ties broken by the caller); ``buckets`` (expressions, or names of existing columns)
     never decrease along ``order`` and split a key's rows into independently scanned
     groups.  With ``peers`` rows equal in ``order`` all see each other (a range frame),
-    so the result does not depend on how ties are ordered.  When the keys are known to
-    be non-null, ``null_safe=False`` joins on plain equality, which lets Spark keep the
-    existing (key, bucket) partitioning instead of shuffling again.
+    so the result does not depend on how ties are ordered.  Null keys form a key of their
+    own and null order values come first, whether or not keys are split.
     """
     if not buckets:
         # No key is large enough to split: one ordered scan per key.
@@ -166,7 +164,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[Column], bucke
     carry = totals.select(*[F.col(c).alias(f"_r{c}") for c in part],
                           F.count(F.lit(1)).over(w_c).alias("_n_before"),
                           *[_carry(aggs[n].op, F.col(f"_tot_{n}"), w_c).alias(f"_car_{n}") for n in names])
-    joined = local.join(carry, _key_match(part, "_r", null_safe), "inner").drop(*[f"_r{c}" for c in part])
+    joined = local.join(carry, _key_match(part, "_r"), "inner").drop(*[f"_r{c}" for c in part])
     has_carry = F.col("_n_before") > 0
     out = joined.withColumns({n: _combine(aggs[n].op, F.col(f"_car_{n}"), F.col(f"_loc_{n}"), has_carry)
                               for n in names})
@@ -196,7 +194,7 @@ def horizon_buckets(df: DataFrame, ts_us: Column, bucket_us: int, horizon_us: in
 
 
 def previous_value(df: DataFrame, keys: list[str], order: list[Column], buckets: list[Column | str], value: Column,
-                   out: str, null_safe: bool = True) -> DataFrame:
+                   out: str) -> DataFrame:
     """Add ``out``: ``value`` of the key's previous row in ``order`` (null for the first row).
 
     Within a (key, bucket) group it is a plain lag; the first row of a group takes the
@@ -214,6 +212,6 @@ def previous_value(df: DataFrame, keys: list[str], order: list[Column], buckets:
                                 .alias("_plast"))
     w = Window.partitionBy(*keys).orderBy(*bcols)
     carry = last.select(*[F.col(c).alias(f"_pr{c}") for c in part], F.lag("_plast").over(w).alias("_pprev"))
-    j = local.join(carry, _key_match(part, "_pr", null_safe), "inner")
+    j = local.join(carry, _key_match(part, "_pr"), "inner")
     return j.withColumn(out, F.coalesce(F.col("_plag"), F.col("_pprev"))["v"]) \
         .drop(*added, "_pv", "_plag", "_pprev", *[f"_pr{c}" for c in part])

@@ -36,7 +36,7 @@ def sliding(df: DataFrame, ts: Column, size: str, slide: str, keys: list[str], a
 
 
 def session_starts(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, order: list[Column],
-                   bucket_ms: int = 60_000, out: str = "session_start_ms", null_safe: bool = True,
+                   bucket_ms: int = 60_000, out: str = "session_start_ms",
                    split: bool = True) -> DataFrame:
     """Tag each row with the start (epoch ms) of its gap-separated session.
 
@@ -49,20 +49,20 @@ def session_starts(df: DataFrame, keys: list[str], ts_ms: str, gap_ms: int, orde
     """
     d = df.withColumn("_sb", F.floor(F.col(ts_ms) / F.lit(bucket_ms)))
     buckets = ["_sb"] if split else []
-    p = previous_value(d, keys, order, buckets, F.col(ts_ms), "_prev_ms", null_safe)
+    p = previous_value(d, keys, order, buckets, F.col(ts_ms), "_prev_ms")
     flagged = p.withColumn("_start", F.col("_prev_ms").isNull() | ((F.col(ts_ms) - F.col("_prev_ms")) > F.lit(gap_ms)))
     # Tied rows see each other, so a session opened by one of them covers all of them.
     r = running_aggregate(flagged, keys, order, buckets, {out: Running("max", F.when(F.col("_start"), F.col(ts_ms)))},
-                          peers=True, null_safe=null_safe)
+                          peers=True)
     return r.drop("_start", "_prev_ms", "_sb")
 
 
 def count_window_numbers(df: DataFrame, keys: list[str], order: list[Column], n: int,
-                         bucket: Column | None, out: str = "window_no", null_safe: bool = True) -> DataFrame:
+                         bucket: Column | None, out: str = "window_no") -> DataFrame:
     """Number each key's rows from 0 in ``order`` and put row k in count window ``k div n``
     (``bucket=None``: no key is large enough to split)."""
     numbered = running_aggregate(df, keys, order, [bucket] if bucket is not None else [],
-                                 {"_rn": Running("count", F.lit(1))}, null_safe=null_safe)
+                                 {"_rn": Running("count", F.lit(1))})
     return numbered.withColumn(out, F.floor((F.col("_rn") - 1) / F.lit(n)).cast("bigint")).drop("_rn")
 
 

@@ -68,7 +68,7 @@ def running_spend(spark: SparkSession, base: str, bucket_ms: int = SCAN_BUCKET_M
     split = split_needed(o, ["user_id"], split_above)
     r = running_aggregate(o, ["user_id"], [F.col("event_ms"), F.col("order_id")],
                           [F.floor(F.col("event_ms") / F.lit(bucket_ms))] if split else [],
-                          {"running_total": Running("sum", F.col("amount"))}, null_safe=False)
+                          {"running_total": Running("sum", F.col("amount"))})
     return r.select("user_id", "order_id", "event_ms", "amount",
                     F.coalesce(F.col("running_total"), F.lit(0.0)).alias("running_total"))
 
@@ -297,8 +297,7 @@ def count_windows(spark: SparkSession, base: str, n: int = 5, bucket_ms: int = S
     split = split_needed(orders(spark, base, ["user_id"]).where(F.col("user_id").isNotNull()), ["user_id"],
                          split_above)
     numbered = count_window_numbers(o, ["user_id"], [F.col("event_ms"), F.col("order_id")], n,
-                                    F.floor(F.col("event_ms") / F.lit(bucket_ms)) if split else None,
-                                    null_safe=False)
+                                    F.floor(F.col("event_ms") / F.lit(bucket_ms)) if split else None)
     g = numbered.groupBy("user_id", "window_no").agg(
         F.count(F.lit(1)).alias("_n"), F.min("event_ms").alias("first_event_ms"),
         F.max("event_ms").alias("last_event_ms"), F.sum("amount").alias("total_amount"))
@@ -317,8 +316,7 @@ FROM n GROUP BY user_id, window_no HAVING count(*) = 5
 
 def sessions(df: DataFrame, gap_ms: int, split: bool = True) -> DataFrame:
     """Gap-separated sessions per user of de-duplicated order events."""
-    s = session_starts(df, ["user_id"], "event_ms", gap_ms, [F.col("event_ms"), F.col("order_id")],
-                       null_safe=False, split=split)
+    s = session_starts(df, ["user_id"], "event_ms", gap_ms, [F.col("event_ms"), F.col("order_id")], split=split)
     g = s.groupBy("user_id", "session_start_ms").agg(
         F.max("event_ms").alias("_last"), F.count(F.lit(1)).alias("event_count"),
         F.count_distinct("order_id").alias("order_count"), F.sum("amount").alias("total_amount"))
@@ -355,11 +353,11 @@ def spend_state_with_expiry(spark: SparkSession, base: str, ttl_ms: int = 30 * M
     o = orders(spark, base, ["user_id", "order_id", "event_ms", "amount"]).where(F.col("user_id").isNotNull())
     order = [F.col("event_ms"), F.col("order_id")]
     split = split_needed(o, ["user_id"], split_above)
-    s = session_starts(o, ["user_id"], "event_ms", ttl_ms, order, bucket_ms, out="state_start_ms", null_safe=False,
+    s = session_starts(o, ["user_id"], "event_ms", ttl_ms, order, bucket_ms, out="state_start_ms",
                        split=split)
     r = running_aggregate(s, ["user_id", "state_start_ms"], order,
                           [F.floor(F.col("event_ms") / F.lit(bucket_ms))] if split else [],
-                          {"state_total": Running("sum", F.col("amount"))}, null_safe=False)
+                          {"state_total": Running("sum", F.col("amount"))})
     return r.select("user_id", "order_id", "event_ms", "amount",
                     F.coalesce(F.col("state_total"), F.lit(0.0)).alias("state_total"), "state_start_ms")
 

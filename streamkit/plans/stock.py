@@ -52,7 +52,7 @@ def _running_extreme(spark, base, op: str, seq_bucket: int, split_above: int | N
     split = _split(s, split_above)
     first = F.struct("product_name", "stock", "updated_at")
     r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket, split), {
-        "_p": Running(op, F.col("price")), "_first": Running("first", first)}, null_safe=False)
+        "_p": Running(op, F.col("price")), "_first": Running("first", first)})
     return r.select("update_seq", "sku", F.col("_first.product_name").alias("product_name"),
                     F.col("_p").alias("price"), F.col("_first.stock").alias("stock"),
                     F.col("_first.updated_at").alias("updated_at"))
@@ -91,8 +91,7 @@ def _running_best(spark, base, largest: bool, seq_bucket: int, split_above: int
     else:
         key = F.struct(F.col("price").alias("k_price"), F.col("update_seq").alias("k_seq"), *[F.col(c) for c in STOCK_COLUMNS])
         op = "min"
-    r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket, split), {"_b": Running(op, key)},
-                          null_safe=False)
+    r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket, split), {"_b": Running(op, key)})
     return r.select("update_seq", F.col("_b.update_seq").alias("best_seq"), "sku",
                     F.col("_b.product_name").alias("product_name"), F.col("_b.price").alias("price"),
                     F.col("_b.stock").alias("stock"), F.col("_b.updated_at").alias("updated_at"))
@@ -130,8 +129,7 @@ def running_avg_price(spark: SparkSession, base: str, seq_bucket: int = SEQ_BUCK
     """Running average price per product: a fold of (count, sum), one output per update."""
     s = _stock(spark, base, ["update_seq", "sku", "price"])
     r = running_aggregate(s, ["sku"], [F.col("update_seq")], _seq_bucket(seq_bucket, _split(s, split_above)), {
-        "updates_so_far": Running("count", F.lit(1)), "_sum": Running("sum", F.col("price").cast("bigint"))},
-        null_safe=False)
+        "updates_so_far": Running("count", F.lit(1)), "_sum": Running("sum", F.col("price").cast("bigint"))})
     return r.select("update_seq", "sku", "updates_so_far",
                     (F.col("_sum") / F.col("updates_so_far")).cast("double").alias("avg_price"))
 

@@ -117,13 +117,12 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def any_committed(spark: SparkSession, pattern: str) -> bool:
-    """True when a file matching ``pattern`` (a glob such as ``.../attempt=*/_SUCCESS``) exists.
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` (a glob such as ``.../attempt=*``) and hold a ``_SUCCESS`` file.
 
     Uses the Hadoop file system of the path, so it works on any storage Spark writes to.
     """
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return found is not None and len(found) > 0
+    path = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])

@@ -237,24 +237,31 @@ def arrival_time(df: DataFrame, name: str = "_arrived") -> DataFrame:
     return df.withColumn(name, F.current_timestamp())
 
 
+def _once(records: DataFrame, keep: str | None) -> DataFrame:
+    """Drop copies of a position; remember positions for ``keep`` of arrival time, or for good."""
+    if keep is None:
+        return records.dropDuplicates(POSITION)
+    return arrival_time(records).withWatermark("_arrived", keep).dropDuplicatesWithinWatermark(POSITION)
+
+
 def start_relay(records: DataFrame, out: str, checkpoint: str, prefix: str = "processed_",
-                keep: str = "1 day") -> StreamingQuery:
+                keep: str | None = None) -> StreamingQuery:
     """Relay every record once with ``prefix`` in front of its value.
 
-    Landed copies of a position are dropped with state keyed by position, kept for
-    ``keep`` of arrival time.  Arrival time never runs backwards, so no record is ever
-    dropped as late, whatever order records come in; a copy arriving more than
-    ``keep`` after the first would pass again.  The file sink commits each micro-batch
+    Landed copies of a position are dropped with state keyed by position, however late
+    they come.  Where copies are known to come within some time, ``keep`` bounds the state
+    to it: a copy arriving later than that would pass again.  No record is ever dropped as
+    late, whatever order records come in.  The file sink commits each micro-batch
     through the checkpoint, so a restart after a failure neither loses nor repeats a
     record.
     """
-    r = (arrival_time(records).withWatermark("_arrived", keep).dropDuplicatesWithinWatermark(POSITION)
+    r = (_once(records, keep)
          .select(*POSITION, F.concat(F.lit(prefix), F.col("value")).alias("value")))
     return _file_sink(r, out, checkpoint)
 
 
 def start_order_analysis(records: DataFrame, out: str, checkpoint: str, delay: str = "1 minute",
-                         keep: str = "1 day") -> tuple[StreamingQuery, StreamingQuery]:
+                         keep: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """The order analysis on a stream: window totals, and a side output of low and rejected records.
 
     Two queries over the same topic: ``out/windows`` gets each 60-second window of
@@ -274,7 +281,7 @@ def start_order_analysis(records: DataFrame, out: str, checkpoint: str, delay: s
          .select("order_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                  "total_amount", "msg_count"))
     q1 = _file_sink(w, f"{out}/windows", f"{checkpoint}/windows")
-    side = (arrival_time(base).withWatermark("_arrived", keep).dropDuplicatesWithinWatermark(POSITION)
+    side = (_once(base, keep)
             .where(F.col("reason").isNotNull() | ((F.col("amount") > 500) & (F.col("amount") <= 1000)))
             .where(F.coalesce(F.col("event_ms"), F.lit(0)) < F.lit(END_OF_INPUT_MS))
             .select(*POSITION, "value", "order_id", "amount", "event_ms", "reason",
@@ -294,7 +301,7 @@ def start_global_totals(orders: DataFrame, out: str, checkpoint: str) -> Streami
     """
     import uuid
 
-    from ..session import any_committed
+    from ..session import committed
 
     totals = orders.agg(F.count(F.lit(1)).alias("row_count"), F.count("amount").alias("amount_count"),
                         F.sum("amount").alias("total_amount"), F.min("event_ms").alias("min_event_ms"),
@@ -302,7 +309,7 @@ def start_global_totals(orders: DataFrame, out: str, checkpoint: str) -> Streami
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if any_committed(spark, f"{out}/batch={batch_id}/attempt=*/_SUCCESS"):
+        if committed(spark, f"{out}/batch={batch_id}/attempt=*"):
             return
         batch.write.mode("errorifexists").parquet(f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
@@ -310,13 +317,20 @@ def start_global_totals(orders: DataFrame, out: str, checkpoint: str) -> Streami
             .option("checkpointLocation", checkpoint).start())
 
 
+def _attempts(spark, out: str) -> dict[int, str]:
+    """The first committed attempt's folder of each micro-batch under ``out``."""
+    from ..session import committed
+
+    first: dict[int, str] = {}
+    for path in committed(spark, f"{out}/batch=*/attempt=*"):
+        first.setdefault(int(path.rpartition("/batch=")[2].partition("/")[0]), path)
+    return first
+
+
 def read_latest(spark, out: str) -> DataFrame:
     """Rows of the newest committed micro-batch under ``out`` (one attempt per batch)."""
-    df = spark.read.parquet(out)
-    last = df.agg(F.max("batch")).first()[0]
-    latest = df.where(F.col("batch") == last)
-    first_attempt = latest.agg(F.min("attempt")).first()[0]
-    return latest.where(F.col("attempt") == first_attempt).drop("batch", "attempt")
+    attempts = _attempts(spark, out)
+    return spark.read.parquet(attempts[max(attempts)])
 
 
 # ---------------------------------------------------------------- rules that change while running
@@ -333,7 +347,7 @@ def start_dynamic_rule_matches(orders: DataFrame, rules_path: str, out: str, che
     """
     import uuid
 
-    from ..session import any_committed
+    from ..session import committed
     from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS, match_rules
     from ..plans.rules import MATCH_COLUMNS, valid_at
 
@@ -341,16 +355,17 @@ def start_dynamic_rule_matches(orders: DataFrame, rules_path: str, out: str, che
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if any_committed(spark, f"{out}/batch={batch_id}/attempt=*/_SUCCESS"):
+        if committed(spark, f"{out}/batch={batch_id}/attempt=*"):
             return
         rules = spark.read.parquet(rules_path)
-        events = batch.select("order_id", "event_ms", "amount").dropDuplicates(["order_id", "event_ms"])
-        m = match_rules(events, rules, "amount", extra=valid_at(F.timestamp_millis(F.col("event_ms"))),
+        m = match_rules(batch, rules, "amount", extra=valid_at(F.timestamp_millis(F.col("event_ms"))),
                         max_broadcast_rows=limit)
         attempt = f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         m.select(*MATCH_COLUMNS).write.mode("errorifexists").parquet(attempt)
 
-    return orders.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).start()
+    # Streaming state drops copies of an event that come in later micro-batches too.
+    events = orders.select("order_id", "event_ms", "amount").dropDuplicates(["order_id", "event_ms"])
+    return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).start()
 
 
 # ---------------------------------------------------------------- merged tables
@@ -419,12 +434,12 @@ def start_line_files(new_files: DataFrame, out: str, checkpoint: str, strip_pref
     """
     import uuid
 
-    from ..session import any_committed
+    from ..session import committed
     from ..sources.text_files import numbered_lines_of
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if any_committed(spark, f"{out}/batch={batch_id}/attempt=*/_SUCCESS"):
+        if committed(spark, f"{out}/batch={batch_id}/attempt=*"):
             return
         lines = numbered_lines_of(batch, strip_prefix)
         lines.write.mode("errorifexists").parquet(f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
@@ -435,7 +450,4 @@ def start_line_files(new_files: DataFrame, out: str, checkpoint: str, strip_pref
 
 def read_batches(spark, out: str) -> DataFrame:
     """All rows written per micro-batch under ``out``, one committed attempt per batch."""
-    df = spark.read.parquet(out)
-    first = df.groupBy("batch").agg(F.min("attempt").alias("_first"))
-    return (df.join(first, "batch").where(F.col("attempt") == F.col("_first"))
-            .drop("batch", "attempt", "_first"))
+    return spark.read.parquet(*_attempts(spark, out).values())

@@ -54,7 +54,7 @@ def test_split_scan_equals_one_pass(spark, rows, width):
     order = [F.col("t"), F.col("i")]
     got = running_aggregate(df, ["k"], order, [F.floor(F.col("t") / width)],
                             {"s": Running("sum", F.col("v")), "m": Running("max", F.col("v")),
-                             "f": Running("first", F.col("v"))}, null_safe=False)
+                             "f": Running("first", F.col("v"))})
     w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("k", "i", F.sum("v").over(w).alias("s"), F.max("v").over(w).alias("m"),
                      F.first("v").over(w).alias("f"))
