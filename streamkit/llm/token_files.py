@@ -36,7 +36,8 @@ DICTIONARY_BYTES = 112_640
 # Documents, and bytes of each, that the dictionary is trained on at most (about).
 DICTIONARY_SAMPLE = 2000
 DICTIONARY_SAMPLE_BYTES = 16_384
-_CACHED_WORDS = 400_000
+# Words remembered in each of two generations.
+_CACHED_WORDS = 300_000
 
 
 class TokenEncoder:
@@ -51,7 +52,12 @@ class TokenEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def pack(self, *ids: int) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
     def encode(self, text: str | None, end_id: int) -> bytes:
         """Serialized ids of the whole text (null counts as empty), then ``end_id``."""
@@ -59,15 +65,16 @@ class TokenEncoder:
         parts = []
         for begin in range(0, len(words), 1 << 16):
             some = words[begin:begin + (1 << 16)]
-            new = [w for w in set(some) if w not in self.words]
-            if new:
-                if len(self.words) + len(new) > _CACHED_WORDS:
-                    self.words.clear()
-                    new = list(set(some))
-                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.words.update((w, np.array(e.ids, dtype=self.dtype).tobytes()) for w, e in zip(new, encoded))
+            missing = [w for w in set(some) if w not in self.words]
+            if missing and len(self.words) > _CACHED_WORDS:
+                # Words still in use move on to the new generation, rare ones are forgotten.
+                self.older, self.words, missing = self.words, {}, list(set(some))
+            self.words.update((w, self.older[w]) for w in missing if w in self.older)
+            new = [w for w in missing if w not in self.words]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            self.words.update((w, self.pack(*e.ids)) for w, e in zip(new, encoded))
             parts.append(b"".join(map(self.words.__getitem__, some)))
-        return b"".join(parts) + np.array([end_id], dtype=self.dtype).tobytes()
+        return b"".join(parts) + self.pack(end_id)
 
 
 @lru_cache(maxsize=2)
