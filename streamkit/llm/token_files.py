@@ -38,6 +38,9 @@ DICTIONARY_SAMPLE = 2000
 DICTIONARY_SAMPLE_BYTES = 16_384
 # Words remembered in each of two generations.
 _CACHED_WORDS = 300_000
+# New words are encoded this many at a time, with a character between them that texts hardly hold.
+_WORDS_AT_ONCE = 96
+_SEPARATOR = "\x00"
 
 
 class TokenEncoder:
@@ -55,10 +58,28 @@ class TokenEncoder:
         self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.words: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
 
     def pack(self, *ids: int) -> bytes:
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Serialized ids of each word.
+
+        The words go to the tokenizer as one text and its ids are cut at the separator's.
+        When a word holds the separator itself, the cuts do not add up and each word is
+        encoded on its own.
+        """
+        joined = f" {_SEPARATOR} ".encode().join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=self.dtype)
+        cuts = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else ()
+        if len(cuts) != len(words) - 1:
+            return [self.pack(*e.ids) for e in
+                    self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        size, raw = self.dtype.itemsize, ids.tobytes()
+        ends = [*(cuts * size).tolist(), len(raw)]
+        return [raw[begin:end] for begin, end in zip([0, *(e + size for e in ends)], ends)]
+
     def encode(self, text: str | None, end_id: int) -> bytes:
         """Serialized ids of the whole text (null counts as empty), then ``end_id``."""
         words = (text or "").encode("utf-8", "replace").split()
@@ -71,8 +92,8 @@ class TokenEncoder:
                 self.older, self.words, missing = self.words, {}, list(set(some))
             self.words.update((w, self.older[w]) for w in missing if w in self.older)
             new = [w for w in missing if w not in self.words]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.words.update((w, self.pack(*e.ids)) for w, e in zip(new, encoded))
+            for i in range(0, len(new), _WORDS_AT_ONCE):
+                self.words.update(zip(new[i:i + _WORDS_AT_ONCE], self.encode_words(new[i:i + _WORDS_AT_ONCE])))
             parts.append(b"".join(map(self.words.__getitem__, some)))
         return b"".join(parts) + self.pack(end_id)
 
