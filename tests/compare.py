@@ -18,6 +18,8 @@ def _value(v, digits: int):
         return float(f"{v:.{digits}g}")
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime(v.year, v.month, v.day)  # DuckDB's frames hold dates as timestamps
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)

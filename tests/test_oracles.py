@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from streamkit.plans import auth, broker, cdc, orders, outputs, payments, profiles, rules, stock, text, ticks
+from streamkit.plans import auth, broker, cdc, orders, outputs, payments, profiles, reports, rules, stock, text, ticks
 
 from .compare import same_rows
 from .conftest import duck
 
-MODULES = [auth, broker, cdc, orders, outputs, payments, profiles, rules, stock, text, ticks]
+MODULES = [auth, broker, cdc, orders, outputs, payments, profiles, reports, rules, stock, text, ticks]
 
 
 def _cases():
