@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def dedup_by_key(df: DataFrame, keys: list[str], prefer: list[str] | None = None) -> DataFrame:
     """One row per key; with ``prefer`` the copy with the smallest ``prefer`` values wins.
 
-    Runs as a hash aggregate: each task first reduces its own copies of a key, so a
+    Runs as an aggregate: each task first sorts and reduces its own copies of a key, so a
     key delivered many times costs one row per task in the shuffle.  Remaining ties
     are broken by the whole row, so the result never depends on arrival order.
     """

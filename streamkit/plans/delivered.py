@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.udfs import data_records
 from ..session import scratch_path
-from . import auth, broker, orders, ticks
+from ..sinks.custom import write_to_sink
+from ..sources import cdc
+from ..sources.tables import load
+from ..streaming.jobs import read_synced
+from ..streaming.merge import merge_into, read_merged
+from . import auth, broker, orders, reports, stock, ticks
 
 
 def deliver(rows: DataFrame, sink: Column, job: str) -> DataFrame:
@@ -61,3 +67,64 @@ def order_analysis(spark: SparkSession, base: str) -> DataFrame:
     windows = spark.read.parquet(path).where("kind = 'window'")
     end = F.col("window_start") + F.expr("INTERVAL 60 SECONDS")
     return windows.select("order_id", "window_start", end.alias("window_end"), "total_amount", "msg_count")
+
+
+def daily_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Settlement per day and method; payments of unknown orders go to a sink of their own."""
+    sink = F.when(F.col("matched"), "settled").otherwise("unmatched")
+    return reports.settlement_totals(deliver(reports.settled_payments(spark, base), sink, "settlement"))
+
+
+def late_order_side_output(spark: SparkSession, base: str) -> DataFrame:
+    """Window totals per user; rows too late for their window go to a sink of their own."""
+    sink = F.when(F.col("late"), "late").otherwise("in-time")
+    return reports.lateness_totals(deliver(reports.orders_by_lateness(spark, base), sink, "orders-by-lateness"))
+
+
+def rich_map_with_setup(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the per-task user map; its open and close records go to sinks of their own."""
+    return data_records(deliver(stock.rich_map_output(spark, base), F.concat("_kind", F.lit("-records")), "rich-map"))
+
+
+def custom_sink_delivery(spark: SparkSession, base: str, props: dict[str, str] | None = None) -> DataFrame:
+    """ALERT windows handed to the log sink with its properties, as its files hold them."""
+    props = props or {"name": "alert-sink"}
+    path = scratch_path(spark, "alert-files")
+    times = ["window_start", "window_end"]
+    alerts = orders.traffic_alerts(spark, base).where("tag = 'ALERT'").drop("tag") \
+        .withColumns({t: F.unix_micros(t) for t in times})
+    write_to_sink(alerts, "log_file", {**props, "path": path, "tag": props["name"]})
+    held = spark.read.schema(f"_sink string, {', '.join(f'{n} {t}' for n, t in alerts.dtypes)}").json(path)
+    return held.withColumn("file", F.col("_metadata.file_name")).select(
+        F.col("_sink").alias("sink_name"), "user_id", *[F.timestamp_micros(t).alias(t) for t in times], "total_amount",
+        "event_count", F.regexp_extract("file", r"part-(\d+)-", 1).cast("int").alias("task"), "file")
+
+
+def sync_user_table(log: DataFrame, target: str, buckets: int = 64) -> int | None:
+    """Merge the changes of ``log`` that ``target`` lacks into it; returns the last applied position.
+
+    The highest position in the table tells where the last run stopped, so a run after a stop
+    applies only what follows, and a run with nothing new writes nothing.  The result is null
+    while no change was ever applied; the table then does not exist yet.
+    """
+    spark = log.sparkSession
+    try:
+        applied = read_merged(spark, target).agg(F.max("last_pos")).first()[0]
+    except FileNotFoundError:
+        applied = None
+    fresh = log if applied is None else log.where(F.col("log_pos") > applied)
+    changes = cdc.decode(fresh)
+    ids = cdc.row_id(changes).where("id IS NOT NULL")
+    newest = ids.agg(F.max("log_pos")).first()[0]
+    if newest is None:
+        return applied
+    merge_into(spark, target, lambda stored: cdc.merge_changes(changes, stored), "id", buckets, newest, changed=ids.select("id"))
+    return newest
+
+
+def cdc_apply(spark: SparkSession, base: str) -> DataFrame:
+    """The user table, brought up to date from its change log."""
+    log, target = load(spark, base, "change_log", ["log_pos", "payload"]), scratch_path(spark, "user-table")
+    if sync_user_table(log, target) is None:
+        return cdc.apply_changes(cdc.decode(log))
+    return read_synced(spark, target)

@@ -11,13 +11,19 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 
 class RecordSink:
-    """One task's sink instance; ``props`` are the configured properties."""
+    """One task's sink instance; ``props`` are the configured properties.
+
+    A task calls ``open``, ``write`` for each row and then ``close``, which returns the name of
+    what it wrote; a task that fails calls ``discard`` instead.  When all tasks have succeeded
+    ``publish`` runs once, with one name per task, whatever attempts were made before.
+    """
 
     def __init__(self, props: dict):
         self.props = props
@@ -28,62 +34,82 @@ class RecordSink:
     def write(self, row) -> None:
         raise NotImplementedError
 
-    def close(self) -> int:
-        return 0
+    def close(self) -> str:
+        return ""
+
+    def discard(self) -> None:
+        pass
+
+    def publish(self, names: list[str]) -> None:
+        pass
 
 
 class LogFileSink(RecordSink):
-    """Writes records as JSON lines into ``props['path']``, one file per task attempt,
-    renamed into place when the task finishes, so a retried task leaves no partial file.
-    The path must be a folder mounted on every worker (Python file APIs)."""
+    """Writes records as JSON lines into ``props['path']``, one file per task.
+
+    Files stay hidden (their names begin with a dot) until the whole write has succeeded, so
+    a failed or repeated task adds nothing.  The path must be a folder mounted on every
+    worker (Python file APIs)."""
 
     def open(self, task_id: int) -> None:
-        self.dir = self.props["path"]
-        os.makedirs(self.dir, exist_ok=True)
+        os.makedirs(self.props["path"], exist_ok=True)
         self.name = f"part-{task_id:05d}-{uuid.uuid4().hex[:8]}.jsonl"
-        self.tmp = os.path.join(self.dir, "." + self.name)
-        self.fh = open(self.tmp, "w", encoding="utf-8")
-        self.n = 0
+        self.fh = open(self._hidden(self.name), "x", encoding="utf-8")
         self.tag = self.props.get("tag", "")
 
+    def _hidden(self, name: str) -> str:
+        return os.path.join(self.props["path"], "." + name)
+
     def write(self, row) -> None:
         rec = row.asDict()
         if self.tag:
             rec["_sink"] = self.tag
         self.fh.write(json.dumps(rec, default=str, ensure_ascii=False) + "\n")
-        self.n += 1
 
-    def close(self) -> int:
+    def close(self) -> str:
+        self.fh.close()
+        return self.name
+
+    def discard(self) -> None:
         self.fh.close()
-        os.replace(self.tmp, os.path.join(self.dir, self.name))
-        return self.n
+        os.remove(self._hidden(self.name))
+
+    def publish(self, names: list[str]) -> None:
+        for name in names:
+            os.replace(self._hidden(name), os.path.join(self.props["path"], name))
 
 
 SINK_CLASSES = {"log_file": LogFileSink}
 
 
-class _Commit(WriterCommitMessage):
-    def __init__(self, count: int):
-        self.count = count
+@dataclass
+class _Written(WriterCommitMessage):
+    name: str
 
 
 class _Writer(DataSourceWriter):
     def __init__(self, options: dict):
         self.options = dict(options)
 
+    def _sink(self) -> RecordSink:
+        return SINK_CLASSES[self.options.get("sink", "log_file")](self.options)
+
     def write(self, iterator):
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        cls = SINK_CLASSES[self.options.get("sink", "log_file")]
-        sink = cls(self.options)
+        sink = self._sink()
         sink.open(ctx.partitionId() if ctx else 0)
         try:
             for row in iterator:
                 sink.write(row)
-        finally:
-            n = sink.close()
-        return _Commit(n)
+        except BaseException:
+            sink.discard()
+            raise
+        return _Written(sink.close())
+
+    def commit(self, messages) -> None:
+        self._sink().publish([m.name for m in messages if m is not None])
 
 
 class RecordSinkSource(DataSource):

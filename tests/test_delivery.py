@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from streamkit.functions.masking import mask_email
 from streamkit.operators.joins import fits_broadcast
 from streamkit.operators.scan import Running, running_aggregate
-from streamkit.plans import auth, broker, delivered, orders
-from streamkit.streaming.jobs import read_batches, read_latest
+from streamkit.plans import auth, broker, cdc, delivered, orders, reports, stock
+from streamkit.session import scratch_path
+from streamkit.sinks.custom import write_to_sink
+from streamkit.sources.tables import load
+from streamkit.streaming.jobs import read_batches, read_latest, read_synced
+from streamkit.streaming.merge import read_merged
+
+from .compare import same_rows
 
 
 def test_split_scan_keeps_rows_with_null_keys_and_order_values(spark):
@@ -38,14 +44,48 @@ def test_readers_skip_attempts_that_did_not_commit(spark, tmp_path):
 @pytest.mark.parametrize("job, rows", [
     (delivered.traffic_alerts, orders.traffic_alerts), (delivered.vip_spend_alerts, orders.vip_spend_alerts),
     (delivered.priority_routing, broker.priority_routing), (delivered.login_risk_alerts, auth.login_risk_alerts),
-    (delivered.quarantine_bad_messages, broker.quarantine_bad_messages), (delivered.order_analysis, broker.order_analysis)])
+    (delivered.quarantine_bad_messages, broker.quarantine_bad_messages), (delivered.order_analysis, broker.order_analysis),
+    (delivered.daily_settlement, reports.daily_settlement), (delivered.late_order_side_output, reports.late_order_side_output),
+    (delivered.rich_map_with_setup, stock.rich_map_with_setup), (delivered.cdc_apply, cdc.cdc_apply)])
 def test_sinks_hold_every_row(spark, tables, job, rows):
     base = tables("sf0.001")
     got, want = job(spark, base), rows(spark, base)
     assert got.columns == want.columns
-    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert same_rows(got.toPandas(), want.toPandas())[0]
 
 
 def test_wide_text_is_not_broadcast(spark):
     df = spark.range(300).select("id", F.repeat(F.lit("x"), 1 << 20).alias("t"))
     assert fits_broadcast(df.select("id"), 1000) and not fits_broadcast(df, 1000) and not fits_broadcast(df.select("id"), 10)
+
+
+def test_user_table_resumes_after_a_stop(spark, tables):
+    log = load(spark, tables("odd"), "change_log", ["log_pos", "payload"])
+    middle = log.approxQuantile("log_pos", [0.5], 0.0)[0]
+    target = scratch_path(spark, "resumed-table")
+    first = delivered.sync_user_table(log.where(F.col("log_pos") <= middle), target)
+    last = delivered.sync_user_table(log, target)
+    assert first <= middle < last == delivered.sync_user_table(log, target)
+    assert read_merged(spark, target).agg(F.max("last_pos")).first()[0] == last
+    assert same_rows(read_synced(spark, target).toPandas(), cdc.cdc_apply(spark, tables("odd")).toPandas())[0]
+
+
+def test_alert_files_hold_every_alert_once(spark, tables):
+    base = tables("sf0.01")
+    got = delivered.custom_sink_delivery(spark, base, {"name": "night-shift"}).toPandas()
+    want = orders.traffic_alerts(spark, base).where("tag = 'ALERT'").drop("tag").toPandas()
+    assert len(want) and same_rows(got[list(want.columns)], want)[0] and set(got.sink_name) == {"night-shift"}
+    assert got.groupby("task").file.nunique().max() == got.groupby("file").task.nunique().max() == 1
+
+
+def test_a_failed_sink_write_leaves_no_file(spark, tmp_path):
+    rows = spark.range(100, numPartitions=4).select(F.when(F.col("id") == 60, F.raise_error(F.lit("stop"))).otherwise("row").alias("v"))
+    with pytest.raises(Exception, match="stop"):
+        write_to_sink(rows, "log_file", {"path": str(tmp_path)})
+    assert not [p for p in tmp_path.iterdir() if not p.name.startswith(".")]
+
+
+def test_feed_trail_takes_a_fold_of_the_user(spark, tables):
+    events = reports.order_feed_trail(spark, tables("odd"), lambda e: "1", lambda n, e: str(int(n) + 1)).toPandas()
+    counted = events.sort_values("event_ms").groupby("order_id").cumcount() + 1
+    assert (events.trail.astype(int) == counted.reindex(events.index)).all() and counted.max() > 1
