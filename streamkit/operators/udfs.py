@@ -152,7 +152,9 @@ def aggregate_with(df: DataFrame, keys: list[str], acc: Accumulator, key_fields:
             # Equal to the last key, counting nulls as equal to nulls.
             same = (k == last.values) | (k.isna() & last.isna().values)
             is_last = same.all(axis=1)
-            done, carry = pdf[~is_last], pdf[is_last]
+            done = pdf[~is_last]
+            # Merged at every batch, so the open key's carry stays at one row.
+            carry = _keys_as_objects(acc.merge(pdf[is_last], keys)[[f.name for f in state_schema.fields]], keys)
             if len(done):
                 yield _keys_as_objects(acc.result(acc.merge(done, keys))[names], keys)
         if carry is not None and len(carry):

@@ -410,15 +410,38 @@ def start_word_count_folder(lines: DataFrame, target: str, checkpoint: str, buck
     counts = (lines.select(F.explode(split_words(F.col("line"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
+    return _keep_latest(counts, "word", target, checkpoint, buckets, poll)
+
+
+def start_order_status(orders: DataFrame, payments: DataFrame, target: str, checkpoint: str, buckets: int = 64,
+                       poll: str = "1 second") -> StreamingQuery:
+    """Payment status of every order, kept current while orders and payments arrive.
+
+    Both streams pass through one keyed aggregate, which holds one state per order; rows may
+    arrive in any order and however late.  Redelivered events and payments count once.
+    ``streaming.merge.read_merged`` reads ``target``.
+    """
+    events = orders.select("order_id", "event_ms", "amount").dropDuplicates(["order_id", "event_ms"])
+    paid = payments.select("payment_id", "order_id", "paid_ms", "pay_amount", "status").dropDuplicates(["payment_id"])
+    latest = F.when(F.col("payment_id").isNotNull(), F.struct("paid_ms", "payment_id"))
+    status = events.unionByName(paid, allowMissingColumns=True).groupBy("order_id").agg(
+        F.count("event_ms").alias("event_count"), F.max_by("amount", "event_ms").alias("last_amount"),
+        F.count("payment_id").alias("payment_count"), F.max_by("status", latest).alias("last_status"),
+        F.sum(F.when(F.col("status") == "SUCCESS", F.col("pay_amount"))).alias("paid_amount"))
+    return _keep_latest(status, "order_id", target, checkpoint, buckets, poll)
+
+
+def _keep_latest(rows: DataFrame, key: str, target: str, checkpoint: str, buckets: int, poll: str) -> StreamingQuery:
+    """Keep each key's latest row of an updating aggregate in ``target``.
+
+    Each micro-batch's rows replace the stored ones of their keys in a new committed version.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         def upd(stored: DataFrame | None) -> DataFrame:
-            if stored is None:
-                return batch
-            s = stored.join(batch.select("word"), "word", "left_anti")
-            return s.unionByName(batch)
-        merge_into(batch.sparkSession, target, upd, "word", buckets, batch_id, changed=batch.select("word"))
+            return batch if stored is None else stored.join(batch.select(key), key, "left_anti").unionByName(batch)
+        merge_into(batch.sparkSession, target, upd, key, buckets, batch_id, changed=batch.select(key))
 
-    return (counts.writeStream.outputMode("update").foreachBatch(merge).trigger(processingTime=poll)
+    return (rows.writeStream.outputMode("update").foreachBatch(merge).trigger(processingTime=poll)
             .option("checkpointLocation", checkpoint).start())
 
 
