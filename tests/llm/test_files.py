@@ -84,7 +84,8 @@ def test_words_encode_as_whole_texts_do():
 
     encoder, tokenizer = token_files.TokenEncoder(queries.tokenizer_path()), Tokenizer.from_file(queries.tokenizer_path())
     for text in ("It's  DON'T\x0b\x0c\x1c\x1f\x85 x y", "é ́a ΑΣ ΑΣ. ß İ", "<|endoftext|> a<|startoftext|>b < |endoftext|>",
-                 "​ ﻿ 12 345 ½ \U0001f600\U0001f600 日本 語", "", " \n"):
+                 "​ ﻿ 12 345 ½ \U0001f600\U0001f600 日本 語", "", " \n",
+                 "a\x00b c", "\x00", "\x00 \x00 word"):
         ids = np.frombuffer(encoder.encode(text, 2), dtype=encoder.dtype).tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [2]
 
