@@ -337,3 +337,24 @@ def test_rich_map_on_a_stream_opens_and_closes_per_task(spark, run_dir):
     assert sorted((r.order_id, r.twice) for r in rows if r._kind == "data") == [("o0", 3.0), ("o1", 5.0)]
     opens = sum(r._kind == "open" for r in rows)
     assert opens >= 2 and opens == sum(r._kind == "close" for r in rows)
+
+
+def test_order_status_counts_copies_once_in_any_arrival_order(spark, run_dir):
+    orders, payments = "order_id string, event_ms long, amount double", \
+        "payment_id string, order_id string, paid_ms long, pay_amount double, status string"
+    # Made-up orders and payments: a late event, copies in a later batch, and one side only.
+    steps = [([("a", 20, 5.0), ("b", 10, 1.0)], [("p1", "a", 30, 5.0, "SUCCESS")]),
+             ([("a", 10, 9.0), ("a", 20, 5.0)], [("p1", "a", 30, 5.0, "SUCCESS"), ("p2", "a", 25, 2.0, "SUCCESS"),
+                                                 ("p3", "c", 5, None, "FAILED")])]
+    target = f"{run_dir}/status"
+    for events, paid in steps:  # each step is a restart
+        spark.createDataFrame(events, orders).write.mode("append").parquet(f"{run_dir}/orders")
+        spark.createDataFrame(paid, payments).write.mode("append").parquet(f"{run_dir}/payments")
+        query = jobs.start_order_status(spark.readStream.schema(orders).parquet(f"{run_dir}/orders"),
+                                        spark.readStream.schema(payments).parquet(f"{run_dir}/payments"),
+                                        target, f"{run_dir}/checkpoint", buckets=4)
+        query.processAllAvailable()
+        query.stop()
+    got = read_merged(spark, target).select("order_id", "event_count", "last_amount", "payment_count", "last_status", "paid_amount")
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", 2, 5.0, 2, "SUCCESS", 7.0), ("b", 1, 1.0, 0, None, None), ("c", 0, None, 1, "FAILED", None)]
