@@ -78,18 +78,39 @@ def _assignments(text: str):
             yield name.group(1)[::-1], parts
 
 
+def _beginning(value: str) -> str:
+    """As much of a value as its strength depends on: 200 characters, and one more that tells whether all are equal."""
+    return value if len(value) <= 201 else value[:200] + (value[200:].lstrip(value[0])[:1] or value[0])
+
+
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or over constants."""
-    constants: dict[str, list[tuple[str, int, int]]] = {}
-    found = set()
+    # Each assignment keeps its own literals and the numbers of the assignments it builds on,
+    # so a value appended to many times is not copied each time.
+    made: list[tuple[str, list[tuple[int, int]], list[int]]] = []
+    constants: dict[str, int] = {}
+    found, seen = set(), set()
     for name, parts in _assignments(text):
-        literals = []
+        values, literals, sources = [], [], []
         for value, start, end, quoted in parts:
-            literals += [(value, start, end)] if quoted or value not in constants else constants[value]
-        constants[name] = literals[:16]
+            if quoted or value not in constants:
+                values.append(value)
+                literals.append((start, end))
+            else:
+                values.append(made[constants[value]][0])
+                sources.append(constants[value])
+        value = _beginning("".join(values))
+        constants[name] = len(made)
+        made.append((value, literals, sources))
         weight = sum(_SENSITIVE.get(p.lower(), 0) for p in _NAME_PARTS.findall(name))
-        if weight and min(1.0, weight) + _strength("".join(v for v, _, _ in literals)) >= _MIN_SCORE:
-            found.update((start, end) for _, start, end in literals if end > start)
+        if weight and min(1.0, weight) + _strength(value) >= _MIN_SCORE:
+            todo = [constants[name]]
+            while todo:
+                at = todo.pop()
+                if at not in seen:
+                    seen.add(at)
+                    found.update((start, end) for start, end in made[at][1] if end > start)
+                    todo += made[at][2]
     return sorted(found)
 
 

@@ -63,6 +63,13 @@ def test_literals_are_followed_to_sensitive_names():
     assert literals("The key: words in plain prose. A token: too") == []
 
 
+def test_secrets_put_together_from_many_parts_are_found_whole():
+    lines = [f"x{i:02d}Zk9!vQ{i:02d}" for i in range(40)]
+    text = 'buf = ""\n' + "".join(f'buf = buf + "{line}"\n' for line in lines) + "private_key = buf\n"
+    assert literals(text) == lines
+    assert literals('a = "Zk9!vQ2#"\n' + "a = a + a\n" * 200 + "password_hint = a\n") == ["Zk9!vQ2#"]
+
+
 def test_whole_documents(spark, tables):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(tables("odd") + "/documents.parquet").collect()}
     sha = lambda spans: hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in spans).encode()).hexdigest()
