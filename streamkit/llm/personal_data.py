@@ -84,15 +84,14 @@ def _base_spans(text: str):
 
 def _added_spans(text: str):
     yield from ((m.lastgroup, *m.span()) for m in _ADDED.finditer(text))
-    if "at)" in text or "at]" in text:
-        used = 0
-        for m in _SPELLED.finditer(text):
-            start = m.start()
-            while start > used and text[start - 1] in _LOCAL:
-                start -= 1
-            if start < m.start():
-                yield "spelled_email", start, m.end()
-                used = m.end()
+    used = 0
+    for m in _SPELLED.finditer(text):
+        start = m.start()
+        while start > used and text[start - 1] in _LOCAL:
+            start -= 1
+        if start < m.start():
+            yield "spelled_email", start, m.end()
+            used = m.end()
 
 
 def _check(kind: str, value: str, digits: str) -> int:

@@ -70,6 +70,13 @@ def test_secrets_put_together_from_many_parts_are_found_whole():
     assert literals('a = "Zk9!vQ2#"\n' + "a = a + a\n" * 200 + "password_hint = a\n") == ["Zk9!vQ2#"]
 
 
+def test_spelled_out_addresses_in_any_case():
+    for address in ("jane.roe [at] example [dot] com", "jane.roe [AT] example [DOT] com", "JANE.ROE(At)EXAMPLE.COM"):
+        text = f"Write to {address} today"
+        found = [(s["kind"], text[s["start"]:s["end"]]) for s in personal_data.proposals_of(text)]
+        assert found == [("spelled_email", address)]
+
+
 def test_whole_documents(spark, tables):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(tables("odd") + "/documents.parquet").collect()}
     sha = lambda spans: hashlib.sha256(",".join(f"{k}:{s}:{e}" for k, s, e in spans).encode()).hexdigest()
