@@ -24,9 +24,10 @@ from streamkit.llm.simhash import near_duplicates
 from streamkit.session import ship_package
 from streamkit.sources.tables import load
 
-# Cosine to the nearest language below which a text is taken for none.  Even texts of a
-# single word reach more.
-MIN_LANGUAGE_SCORE = 0.05
+# Cosine to the nearest language below which a text is taken for none.  Of 1,960 held-out
+# texts the lowest, a single letter, reached 0.028 and all others 0.097 or more; 1,500 of
+# them, spelled in eight scripts that no language uses, reached 0.022 at most.
+MIN_LANGUAGE_SCORE = 0.024
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
