@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import load
-from . import decontamination, embeddings, language_id, mixing, personal_data, secret_scan, sharding, simhash, token_files, warc
+from . import decontamination, embeddings, language_id, line_dedup, mixing, personal_data, secret_scan, sharding, simhash, token_files, warc
 from .common import word_count
 from .spans import digest, listed, number_of
 
@@ -117,3 +117,9 @@ def similar_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """Links and component of each embedding at a cosine of 0.9 or more."""
     ship_package(spark)
     return embeddings.similar_vectors(load(spark, base, "embeddings"))
+
+
+def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of each document, how many of them an earlier document holds too, and a checksum of the rest."""
+    found = line_dedup.without_repeated_lines(load(spark, base, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
