@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import load
-from . import decontamination, embeddings, language_id, line_dedup, mixing, personal_data, secret_scan, sharding, simhash, token_files, warc
+from . import clustering, decontamination, embeddings, language_id, line_dedup, mixing, personal_data, secret_scan, sharding, simhash, token_files, warc
 from .common import word_count
 from .spans import digest, listed, number_of
 
@@ -123,3 +123,11 @@ def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Lines of each document, how many of them an earlier document holds too, and a checksum of the rest."""
     found = line_dedup.without_repeated_lines(load(spark, base, "documents").select("doc_id", "text"))
     return found.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of each embedding among 16, its distance, and its cluster's inertia and centroid."""
+    ship_package(spark)
+    found, centroids = clustering.cluster_vectors(load(spark, base, "embeddings"))
+    return found.join(F.broadcast(clustering.cluster_sizes(found, centroids)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
