@@ -22,8 +22,8 @@ from .common import keep
 PIVOTS = 12
 # Vectors that the pivots are chosen from, at most (about).
 PIVOT_SAMPLE = 2000
-# Scaled components are held within this, so that squared distances fit 64 bits.
-LARGEST = 1 << 26
+# Scaled components are held within this, so that products and squared distances fit 64 bits.
+LARGEST = 1 << 22
 
 
 def whole_numbers(vector: str, scale: int):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from ..sources.tables import load
-from . import clustering, decontamination, embeddings, language_id, line_dedup, mixing, personal_data, secret_scan, sharding, simhash, token_files, warc
+from . import (clustering, decontamination, embeddings, hard_negatives, language_id, line_dedup, mixing, personal_data,
+               secret_scan, sharding, simhash, token_files, warc)
 from .common import word_count
 from .spans import digest, listed, number_of
 
@@ -131,3 +132,11 @@ def clustered_embeddings(spark: SparkSession, base: str) -> DataFrame:
     found, centroids = clustering.cluster_vectors(load(spark, base, "embeddings"))
     return found.join(F.broadcast(clustering.cluster_sizes(found, centroids)), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; labels of every seventh one are moved on by one."""
+    ship_package(spark)
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = load(spark, base, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
