@@ -5,7 +5,8 @@ File layout (numbers little-endian)::
     8 bytes   magic "TOKDICT1"
     32 bytes  SHA-256 of the zstandard dictionary the file was written with
     frames    one zstandard frame per document, holding its ids as unsigned 16- or 32-bit
-    index     per document: offset, frame bytes and number of ids (3 unsigned 64-bit each)
+    index     per document: key, 1 if it has a key, offset, frame bytes and number of ids
+              (5 signed 64-bit numbers each)
     24 bytes  start of the index, number of documents, bytes per id
 
 A short document compresses well because the dictionary holds common id runs, and reading
@@ -16,9 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +39,37 @@ DICTIONARY_BYTES = 112_640
 # Documents, and bytes of each, that the dictionary is trained on at most (about).
 DICTIONARY_SAMPLE = 2000
 DICTIONARY_SAMPLE_BYTES = 16_384
-# Words remembered in each of two generations.
-_CACHED_WORDS = 300_000
-# New words are encoded this many at a time, with a character between them that texts hardly hold.
-_WORDS_AT_ONCE = 96
-_SEPARATOR = "\x00"
+# A task begins a new file once one has this many bytes.
+FILE_BYTES = 256 << 20
+# Words, and pieces of words, remembered in each of two generations.
+_REMEMBERED = 300_000
+# Words of ASCII and Latin letters, and the pieces that common tokenizers cut them into once
+# they are in lower case: letters, single digits, runs of other characters, English endings.
+_LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]*")
+_PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-zß-öø-ſ]+|[0-9]|[^a-zß-öø-ſ0-9]+")
+_PROBE = "It's THEY'LL we've 'S ''s can't--won't 2024x10 a.b, (c) \"d\"! ÀÉÎÕÜ àéîõü Ÿſß Łódź x'y 'tis"
+
+
+class Remembered(dict):
+    """Values of a function by argument.  When full, it keeps the last generation and starts anew."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function, self.older = function, {}
+
+    def __missing__(self, key):
+        if len(self) >= _REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        self[key] = value
+        return value
 
 
 class TokenEncoder:
-    """Encodes texts with a tokenizer file, remembering the ids of each word.
+    """Encodes texts with a tokenizer file, remembering the ids of each word and of its pieces.
 
     For tokenizers that drop white space, so that the ids of a text are those of its
     words one after another; ``tests`` compare it with encoding whole texts.
@@ -56,46 +81,41 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.dtype.itemsize == 2 else "I"
-        self.words: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        self.separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        reserved = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.find_reserved = re.compile("|".join(reserved) or "(?!)").search
+        self.words, self.pieces = Remembered(self.encode_word), Remembered(self.encode_piece)
+        # Latin words are cut here if that gives the same ids, and by the tokenizer's own rules if not.
+        self.cuts_latin = True
+        whole = self.pack(*self.tokenizer.encode(_PROBE, add_special_tokens=False).ids)
+        if b"".join(map(self.encode_word, _PROBE.encode().split())) != whole:
+            self.cuts_latin = False
+            self.pieces.clear()
 
     def pack(self, *ids: int) -> bytes:
         return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Serialized ids of each word.
-
-        The words go to the tokenizer as one text and its ids are cut at the separator's.
-        When a word holds the separator itself, the cuts do not add up and each word is
-        encoded on its own.
-        """
-        joined = f" {_SEPARATOR} ".encode().join(words).decode()
-        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=self.dtype)
-        cuts = np.flatnonzero(ids == self.separator[0]) if len(self.separator) == 1 else ()
-        if len(cuts) != len(words) - 1:
-            return [self.pack(*e.ids) for e in
-                    self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        size, raw = self.dtype.itemsize, ids.tobytes()
-        ends = [*(cuts * size).tolist(), len(raw)]
-        return [raw[begin:end] for begin, end in zip([0, *(e + size for e in ends)], ends)]
+    def encode_piece(self, piece: str) -> bytes:
+        """Serialized ids of one piece of a normalised word."""
+        split = self.tokenizer.pre_tokenizer
+        if split and not (self.cuts_latin and piece.isascii() and piece.isprintable()):
+            return self.pack(*[t.id for p, _ in split.pre_tokenize_str(piece) for t in self.tokenizer.model.tokenize(p)])
+        return self.pack(*[t.id for t in self.tokenizer.model.tokenize(piece)])
+
+    def encode_word(self, word: bytes) -> bytes:
+        """Serialized ids of a word.  Many words share their pieces, so only new pieces are encoded."""
+        text = word.decode()
+        if self.find_reserved(text):
+            return self.pack(*self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if self.cuts_latin and _LATIN.fullmatch(text):
+            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text.lower())))
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        split = self.tokenizer.pre_tokenizer
+        spans = [s for _, s in split.pre_tokenize_str(normal)] if split else [(0, len(normal))]
+        return b"".join([self.pieces[normal[begin:end]] for begin, end in spans])
 
     def encode(self, text: str | None, end_id: int) -> bytes:
         """Serialized ids of the whole text (null counts as empty), then ``end_id``."""
-        words = (text or "").encode("utf-8", "replace").split()
-        parts = []
-        for begin in range(0, len(words), 1 << 16):
-            some = words[begin:begin + (1 << 16)]
-            missing = [w for w in set(some) if w not in self.words]
-            if missing and len(self.words) > _CACHED_WORDS:
-                # Words still in use move on to the new generation, rare ones are forgotten.
-                self.older, self.words, missing = self.words, {}, list(set(some))
-            self.words.update((w, self.older[w]) for w in missing if w in self.older)
-            new = [w for w in missing if w not in self.words]
-            for i in range(0, len(new), _WORDS_AT_ONCE):
-                self.words.update(zip(new[i:i + _WORDS_AT_ONCE], self.encode_words(new[i:i + _WORDS_AT_ONCE])))
-            parts.append(b"".join(map(self.words.__getitem__, some)))
-        return b"".join(parts) + self.pack(end_id)
+        return b"".join(map(self.words.__getitem__, (text or "").encode("utf-8", "replace").split())) + self.pack(end_id)
 
 
 @lru_cache(maxsize=2)
@@ -112,18 +132,25 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def write_file(folder: str, documents, dictionary: bytes, id_bytes: int) -> tuple[str, int, int]:
-    """Write serialized documents in order; returns path, number of documents and of ids."""
+def write_files(folder: str, documents: Iterator[tuple[int | None, bytes]], dictionary: bytes, id_bytes: int,
+                file_bytes: int = FILE_BYTES) -> Iterator[tuple[str, int, int]]:
+    """Write pairs of key and serialized ids in order; yields each file's path, documents and ids.
+
+    A file ends with the document that takes it over ``file_bytes``.
+    """
     packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
-    index = []
-    with NewFile(folder, ".tok") as out:
-        out.write(MAGIC + hashlib.sha256(dictionary).digest())
-        for ids in documents:
-            frame = packer.compress(ids)
-            index.append((out.write(frame), len(frame), len(ids) // id_bytes))
-        begin = out.write(np.array(index, dtype="<u8").tobytes())
-        out.write(struct.pack("<QQQ", begin, len(index), id_bytes))
-    return out.path, len(index), sum(n for _, _, n in index)
+    for first in documents:
+        index = []
+        with NewFile(folder, ".tok") as out:
+            out.write(MAGIC + hashlib.sha256(dictionary).digest())
+            for key, ids in chain([first], documents):
+                frame = packer.compress(ids)
+                index.append((key or 0, key is not None, out.write(frame), len(frame), len(ids) // id_bytes))
+                if out.size >= file_bytes:
+                    break
+            begin = out.write(np.array(index, dtype="<i8").tobytes())
+            out.write(struct.pack("<QQQ", begin, len(index), id_bytes))
+        yield out.path, len(index), sum(i[-1] for i in index)
 
 
 class TokenFile:
@@ -140,7 +167,9 @@ class TokenFile:
         size = self._file.size()
         begin, count, id_bytes = struct.unpack("<QQQ", self._file.read_at(24, size - 24))
         self.dtype = np.dtype(f"<u{id_bytes}")
-        self.index = np.frombuffer(self._file.read_at(24 * count, begin), dtype="<u8").reshape(count, 3)
+        index = np.frombuffer(self._file.read_at(40 * count, begin), dtype="<i8").reshape(count, 5)
+        self.keys = [int(key) if known else None for key, known in index[:, :2]]
+        self.index = index[:, 2:]
         self._unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
 
     def __len__(self) -> int:
@@ -157,10 +186,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, key: str = "
                       text: str = "text") -> tuple[DataFrame, bytes]:
     """Encode every document and write token files in ascending order of ``key``.
 
-    Returns the list of files (``file_no`` in key order, ``path``, ``keys``, ``tokens``)
-    and the dictionary, which is also stored beside them as ``dictionary.zdict``.  A null
-    text is empty and gives the end id alone; null keys come first; rows with equal keys
-    follow each other.  No rows give no files.
+    Returns the list of files (``task`` and ``part``, which give their order, ``path``,
+    ``documents`` and ``tokens``) and the dictionary, which is also stored beside them as
+    ``dictionary.zdict``.  A null text is empty and gives the end id alone; null keys come
+    first; rows with equal keys follow each other.  No rows give no files.
     """
     spark = docs.sparkSession
     folder = new_folder(scratch_path(spark, "token-files"))
@@ -180,28 +209,17 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, key: str = "
     shared = spark.sparkContext.broadcast(dictionary)
 
     def write(batches):
-        keys: list[int | None] = []
         encoder = _encoder(tokenizer)
-
-        def documents():
-            for batch in batches:
-                keys.extend(batch.column(0).to_pylist())
-                for t in batch.column(1):
-                    yield encoder.encode(t.as_py(), end_id)
-
-        stream = documents()
-        first = list(islice(stream, 1))
-        if first:
-            path, _, tokens = write_file(folder, (d for part in (first, stream) for d in part), shared.value,
-                                         encoder.dtype.itemsize)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([path]), pa.array([keys], pa.list_(pa.int64())), pa.array([tokens], pa.int64())],
-                names=["path", "keys", "tokens"])
+        documents = ((key.as_py(), encoder.encode(t.as_py(), end_id)) for batch in batches for key, t in zip(*batch.columns))
+        for part, (path, count, tokens) in enumerate(write_files(folder, documents, shared.value, encoder.dtype.itemsize)):
+            yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "documents": count, "tokens": tokens}],
+                                             pa.schema([("part", pa.int32()), ("path", pa.string()), ("documents", pa.int64()),
+                                                        ("tokens", pa.int64())]))
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     written = (rows.repartitionByRange(tasks, "key").sortWithinPartitions("key")
-               .mapInArrow(write, "path string, keys array<bigint>, tokens bigint")
-               .withColumn("file_no", F.spark_partition_id()))
+               .mapInArrow(write, "part int, path string, documents bigint, tokens bigint")
+               .withColumn("task", F.spark_partition_id()))
     return keep(written, "token-file-list"), dictionary
 
 
@@ -217,21 +235,21 @@ def read_token_files(files: DataFrame, dictionary: bytes) -> DataFrame:
     shared = spark.sparkContext.broadcast(dictionary)
     # One row per file: small enough to number in one place.
     before, starts = 0, []
-    for r in files.select("file_no", "tokens").orderBy("file_no").collect():
+    for r in files.orderBy("task", "part").select("path", "tokens").collect():
         starts.append((r[0], before))
         before += r[1]
-    placed = files.join(F.broadcast(spark.createDataFrame(starts, "file_no int, begin bigint")), "file_no")
+    placed = spark.createDataFrame(starts, "path string, begin bigint")
 
     def read(batches):
         for batch in batches:
-            for path, keys, begin in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for path, begin in zip(*(column.to_pylist() for column in batch.columns)):
                 file = TokenFile(path, shared.value)
-                counts = file.index[:, 2].astype(np.int64)
+                counts = file.index[:, 2]
                 sums = [crc32(file.ids(i).astype("<u4").tobytes()) for i in range(len(file))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array(begin + np.cumsum(counts) - counts), pa.array(counts),
+                    [pa.array(file.keys, pa.int64()), pa.array(begin + np.cumsum(counts) - counts), pa.array(counts),
                      pa.array(sums, pa.int64())], names=["key", "start", "n_tokens", "ids_crc32"])
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (placed.select("path", "keys", "begin").repartition(tasks, "path")
+    return (placed.repartition(tasks, "path")
             .mapInArrow(read, "key bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))

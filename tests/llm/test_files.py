@@ -96,14 +96,24 @@ def test_single_documents_and_dictionaries(spark):
         spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), queries.tokenizer_path(), 2)
     read = token_files.read_token_files(files, dictionary).collect()
     assert [r.key for r in sorted(read, key=lambda r: r.start)] == [None, 1, 1, 2, 3]
-    path, keys = files.where("array_contains(keys, 2)").select("path", "keys").first()
-    assert len(token_files.TokenFile(path, dictionary).ids(keys.index(2))) == 30_001
+    path, = [p for p, in files.select("path").collect() if 2 in token_files.TokenFile(p, dictionary).keys]
+    file = token_files.TokenFile(path, dictionary)
+    assert len(file.ids(file.keys.index(2))) == 30_001
     with pytest.raises(ValueError, match="another dictionary"):
         token_files.TokenFile(path, dictionary + b"x")
     empty = token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), queries.tokenizer_path(), 2)
     assert token_files.read_token_files(*empty).count() == 0
 
 
+def test_full_files_are_followed_by_new_ones(tmp_path):
+    documents = [(None if i == 0 else i, bytes([i, 0]) * (i % 3)) for i in range(20)]
+    files = list(token_files.write_files(f"file:{tmp_path}", iter(documents), b"x" * 64, 2, file_bytes=100))
+    assert len(files) > 2
+    read = [token_files.TokenFile(path, b"x" * 64) for path, _, _ in files]
+    assert [(k, f.ids(i).tobytes()) for f in read for i, k in enumerate(f.keys)] == documents
+    assert [(n, ids) for _, n, ids in files] == [(len(f), f.index[:, 2].sum()) for f in read]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 24, 1000, 4097])
 def test_permutation_is_one_to_one_and_invertible(size):
     shuffle = sharding.Permutation(size, seed=5)
