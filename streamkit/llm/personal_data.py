@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import keep
+from .spans import farthest_end
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 # Kinds that the classifier decides about: numbers without country code, identity numbers
@@ -46,6 +47,13 @@ _FOR = re.compile(r"\b(?:phone|tel|telephone|call|mobile|fax|e-?mail|mail|contac
 _AGAINST = re.compile(r"\b(?:version|build|release|isbn|invoice|order|part|serial|figure|table|section)\b", re.IGNORECASE)
 _CARD_PREFIXES = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35", "2")
 _TOP_DOMAINS = frozenset("com org net edu gov io info de fr es uk eu it nl ch at".split())
+# Length of bank account numbers by country.
+_ACCOUNT_LENGTHS = {"AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18,
+                    "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20,
+                    "LV": 21, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24, "TR": 26}
+# Identity numbers printed in advertisements, and area codes and exchanges that no subscriber has.
+_SPECIMENS = ("078051120", "219099999", "123456789", "457555462")
+_SERVICE_CODES = ("211", "311", "411", "511", "555", "611", "711", "811", "911")
 _CALLING_CODES = ("1", "7", "20", "27", "30", "31", "32", "33", "34", "39", "41", "43", "44", "45", "46", "47", "48", "49",
                   "52", "54", "55", "61", "62", "63", "64", "65", "81", "82", "86", "90", "91")
 
@@ -110,14 +118,18 @@ def _check(kind: str, value: str, digits: str) -> int:
 
 
 def _known(kind: str, value: str, digits: str) -> int:
-    """Lists of known prefixes and endings."""
+    """Lists of known prefixes, endings, lengths and specimens."""
     if kind in ("email", "spelled_email"):
         return 1 if re.split(r"[.)\] ]", value)[-1].lower() in _TOP_DOMAINS else -1
     if kind == "ip":
         return -1 if value.split(".")[0] in ("0", "127", "255") else 1
-    if kind == "card":
-        return 1 if digits.startswith(_CARD_PREFIXES) else -1
-    return (1 if digits.startswith(_CALLING_CODES) else -1) if kind == "phone" else 0
+    if kind == "bank_account":
+        return 1 if _ACCOUNT_LENGTHS.get(value[:2]) == len(value.replace(" ", "")) else -1
+    if kind == "national_id":
+        return -1 if digits in _SPECIMENS else 1
+    if kind == "local_phone":
+        return -1 if digits[:3] in _SERVICE_CODES or digits[3:6] in _SERVICE_CODES else 1
+    return 1 if digits.startswith(_CARD_PREFIXES if kind == "card" else _CALLING_CODES) else -1
 
 
 def _described(text: str, kind: str, start: int, end: int) -> dict:
@@ -139,8 +151,8 @@ def proposals_of(text: str | None) -> list[dict]:
     """Proposed spans of a whole text (null: none) by kind in the order of ``KINDS``, then start."""
     text = text or ""
     base = list(_base_spans(text))
-    taken = sorted((s, e) for _, s, e in base)
-    added = [a for a in _added_spans(text) if not any(s < a[2] and a[1] < e for s, e in taken)]
+    taken = farthest_end((s, e) for _, s, e in base)
+    added = [a for a in _added_spans(text) if taken(a[2]) <= a[1]]
     return [_described(text, *s) for s in sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))]
 
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .spans import farthest_end
+
 KINDS = ("assign", "access", "hex", "literal")
 SPANS = "array<struct<kind string, start int, end int, base boolean>>"
 
@@ -24,9 +26,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_OPERATOR = re.compile(r"[:=]+>?")
-_NAME_BACKWARDS = re.compile(r"""[ \t]*["'`\]]{0,2}([\w.\-]{1,100})""")
-_VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;(){}\[\]+]+))""")
+# A name and the operator after it; names are read from their beginning only, so long runs are read once.
+_NAMED = re.compile(r"""(?<![\w.\-])([\w.\-]++)["'`\]]{0,2}[ \t]*+(?::=|=>|[:=](?!>))(?![:=])""")
+# A quoted value, or a bare one.  Bare values end before the next assignment in a run such as
+# a=b&c=d; only at the end of a run they may hold equals signs, as base64 does.
+_VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'
+                        |([^\s"'`,;(){}\[\]+&?=]+(?:=+(?=[\s"'`,;(){}\[\]+&?]|\Z))?))""", re.VERBOSE)
 _PLUS = re.compile(r"[ \t]*\+")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(r"[$<%{*]|(?:change|replace|your|example|dummy|none|null|true|false|xxx)", re.IGNORECASE)
@@ -47,63 +52,70 @@ def _base_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def _strength(value: str) -> float:
-    """0 for values that cannot be secrets, up to 1 for long random ones."""
-    if len(value) < 6 or _PLACEHOLDER.match(value) or value.count(value[0]) == len(value):
-        return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value[:200]).values()) if len(value) <= 200 else 4.0
-    kinds = sum(any(test(c) for c in value[:200]) for test in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
-    return min(1.0, bits / 8 + (kinds - 1) / 4)
+class Value:
+    """What the strength of a value depends on: its beginning, and how often it has each character.
+
+    Values that are joined again and again thus stay small.
+    """
+
+    def __init__(self, start: str = "", counts: Counter | None = None):
+        self.start, self.counts = start[:8], counts if counts is not None else Counter()
+
+    def __add__(self, other: Value) -> Value:
+        return Value(self.start + other.start if len(self.start) < 8 else self.start, self.counts + other.counts)
+
+    def strength(self) -> float:
+        """0 for values that cannot be secrets, up to 1 for long random ones."""
+        length = sum(self.counts.values())
+        if length < 6 or len(self.counts) == 1 or _PLACEHOLDER.match(self.start):
+            return 0.0
+        bits = -sum(n / length * math.log2(n / length) for n in self.counts.values())
+        kinds = sum(any(map(test, self.counts)) for test in (str.islower, str.isupper, str.isdigit, lambda c: not c.isalnum()))
+        return min(1.0, bits / 8 + (kinds - 1) / 4)
 
 
 def _assignments(text: str):
     """Yield ``(name, parts)`` of each assignment; a part is a literal's span or a constant's name."""
-    for operator in _OPERATOR.finditer(text):
-        if operator.group() not in ("=", ":", ":=", "=>"):
-            continue
-        name = _NAME_BACKWARDS.match(text[max(0, operator.start() - 110):operator.start()][::-1])
-        if not name:
+    read = 0
+    for named in _NAMED.finditer(text):
+        # Colons within a bare value assign nothing.
+        if named.end() <= read:
             continue
-        parts, at = [], operator.end()
+        parts, at = [], named.end()
         while value := _VALUE.match(text, at):
-            quoted = value.group(3) is None
-            group = 3 if not quoted else 1 if value.group(1) is not None else 2
-            parts.append((value.group(group), *value.span(group), quoted))
+            group = value.lastindex
+            parts.append((value.group(group), *value.span(group), group < 3))
             at = value.end()
+            if group == 3:
+                read = at
             plus = _PLUS.match(text, at)
             if not plus:
                 break
             at = plus.end()
         if parts:
-            yield name.group(1)[::-1], parts
-
-
-def _beginning(value: str) -> str:
-    """As much of a value as its strength depends on: 200 characters, and one more that tells whether all are equal."""
-    return value if len(value) <= 201 else value[:200] + (value[200:].lstrip(value[0])[:1] or value[0])
+            yield named.group(1), parts
 
 
 def assigned_secrets(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or over constants."""
     # Each assignment keeps its own literals and the numbers of the assignments it builds on,
     # so a value appended to many times is not copied each time.
-    made: list[tuple[str, list[tuple[int, int]], list[int]]] = []
+    made: list[tuple[Value, list[tuple[int, int]], list[int]]] = []
     constants: dict[str, int] = {}
     found, seen = set(), set()
     for name, parts in _assignments(text):
-        values, literals, sources = [], [], []
+        whole, literals, sources = Value(), [], []
         for value, start, end, quoted in parts:
             if quoted or value not in constants:
-                values.append(value)
+                whole += Value(value, Counter(value))
                 literals.append((start, end))
             else:
-                values.append(made[constants[value]][0])
+                whole += made[constants[value]][0]
                 sources.append(constants[value])
-        value = _beginning("".join(values))
         constants[name] = len(made)
-        made.append((value, literals, sources))
+        made.append((whole, literals, sources))
         weight = sum(_SENSITIVE.get(p.lower(), 0) for p in _NAME_PARTS.findall(name))
-        if weight and min(1.0, weight) + _strength(value) >= _MIN_SCORE:
+        if weight and min(1.0, weight) + whole.strength() >= _MIN_SCORE:
             todo = [constants[name]]
             while todo:
                 at = todo.pop()
@@ -118,9 +130,8 @@ def secrets_of(text: str | None) -> list[dict]:
     """All spans of a whole text (null: none) by start, then by kind in the order of ``KINDS``."""
     text = text or ""
     base = _base_spans(text)
-    covered = sorted((s, e) for _, s, e in base)
-    added = [("literal", s, e) for s, e in (assigned_secrets(text) if "=" in text or ":" in text else ())
-             if not any(a <= s and e <= b for a, b in covered)]
+    covered = farthest_end((s, e) for _, s, e in base)
+    added = [("literal", s, e) for s, e in (assigned_secrets(text) if "=" in text or ":" in text else ()) if covered(s + 1) < e]
     spans = sorted(base + added, key=lambda s: (s[1], KINDS.index(s[0])))
     return [{"kind": k, "start": s, "end": e, "base": k != "literal"} for k, s, e in spans]
 

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -70,6 +72,46 @@ def test_secrets_put_together_from_many_parts_are_found_whole():
     assert literals('a = "Zk9!vQ2#"\n' + "a = a + a\n" * 200 + "password_hint = a\n") == ["Zk9!vQ2#"]
 
 
+def test_long_values_and_names_are_measured_whole():
+    random = "".join(map(chr, np.random.default_rng(1).permutation(np.arange(48, 123))))
+    assert literals(f'signing_key = "{"a" * 300}{random * 9}"') != []
+    assert literals(f'signing_key = "{"ab" * 600}"') == []
+    assert literals(f'{"long_" * 60}signing_key = "q8#Lm2!zR4"') == ["q8#Lm2!zR4"]
+    assert literals(f'client_secret{"_long" * 60} = "q8#Lm2!zR4"') == ["q8#Lm2!zR4"]
+
+
+def test_assignments_within_a_run():
+    assert literals("url=http://host.example/x?id=7&privateKey=q8xLm2-zR4==&b=c") == ["q8xLm2-zR4=="]
+    assert literals("auth_key: ab12:cd34:EF56=") == ["ab12:cd34:EF56="]
+    assert literals("a == privateKey == q8xLm2-zR4") == []
+
+
+@pytest.mark.parametrize("scan, piece", [
+    (secret_scan.secrets_of, "a=b&"), (secret_scan.secrets_of, "a:b:"), (secret_scan.secrets_of, "x"),
+    (secret_scan.secrets_of, 'api_key = "q8xLm2zR4"\nprivate_key = "q8#Lm2!zR4"\n'), (secret_scan.secrets_of, "k='\\\"="),
+    (personal_data.proposals_of, "a@b.com 415-222-1000 "), (personal_data.proposals_of, "a@b(at)"), (personal_data.proposals_of, "1.1-")])
+def test_time_follows_the_length_of_a_text(scan, piece):
+    def seconds(length):
+        text, best = piece * (length // len(piece)), 9e9
+        for _ in range(3):
+            begin = time.process_time()
+            scan(text)
+            best = min(best, time.process_time() - begin)
+        return best
+
+    # Eight times the text would take 64 times as long if each part were compared with each other one.
+    assert seconds(320_000) < 24 * max(seconds(40_000), 0.002)
+
+
+def test_known_lists_vote_on_every_kind_that_is_decided():
+    good = {"local_phone": "415-222-1000", "national_id": "212-45-6789", "bank_account": "DE89370400440532013000",
+            "spelled_email": "jane (at) example.com"}
+    bad = {"local_phone": "415-555-1000", "national_id": "078-05-1120", "bank_account": "DE893704004405320130", "spelled_email": "jane (at) example.zzz"}
+    known = lambda text: {s["kind"]: s["votes"] // 9 % 3 - 1 for s in personal_data.proposals_of(text)}
+    assert known("; ".join(good.values())) == dict.fromkeys(good, 1)
+    assert known("; ".join(bad.values())) == dict.fromkeys(bad, -1)
+
+
 def test_spelled_out_addresses_in_any_case():
     for address in ("jane.roe [at] example [dot] com", "jane.roe [AT] example [DOT] com", "JANE.ROE(At)EXAMPLE.COM"):
         text = f"Write to {address} today"
