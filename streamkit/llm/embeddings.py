@@ -10,6 +10,8 @@ enough to compare by a matrix product.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from .components import connected_components
 # Vectors that the principal dimensions are fitted on, at most (about).
 FIT_VECTORS = 10_000
 GRID_DIMENSIONS = 8
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 16_384
 _LEAF = 1024
 # Slack of the first comparison, which is made in single precision.
 _SLACK = 1e-4
@@ -131,26 +133,8 @@ def _block_pairs(sorted_rows: DataFrame, epsilon: float) -> DataFrame:
         .select("left", "right").distinct()
 
 
-def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding",
-                    min_cosine: float = 0.9) -> DataFrame:
-    """One row per vector: ``key``, ``n_links``, ``component_id`` and ``kept``.
-
-    ``n_links`` counts the other vectors with at least ``min_cosine``; ``component_id`` is
-    the smallest key reachable over such links, the vector's own included; ``kept`` marks
-    the one vector of each component that carries its id.  Equal vectors are compared
-    once and count as copies.  Rows link with nothing if the key is null, or if the vector
-    is null, zero, holds null or non-finite numbers, or has another length than most.
-    """
-    rows = rows.select(F.col(key).alias("_key"), F.col(vector).alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    valid = rows.where(F.col("_key").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    length = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = rows.select(F.col("_key").alias(key), F.lit(0).cast("bigint").alias("n_links"),
-                        F.col("_key").alias("component_id"), F.col("_key").isNotNull().alias("kept"))
-    if length is None:
-        return alone
-    classes = keep(valid.where(F.size("vector") == length[0]).groupBy("vector").agg(
-        F.min("_key").alias("class_id"), F.count(F.lit(1)).alias("copies")), "classes")
+def _links(classes: DataFrame, min_cosine: float) -> DataFrame:
+    """Links among different vectors of one length: ``src``, the lowest id ``dst`` that it reaches, copies linked."""
     total, epsilon = classes.count(), float(np.sqrt(max(0.0, 2 - 2 * min_cosine)) + 1e-9)
     turn = principal_dimensions(classes, total)
 
@@ -180,8 +164,30 @@ def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64()),
                          "links": pa.array(np.asarray(links, dtype=np.int64))})
 
-    found = keep(blocks.select("block", "pos", "class_id", "copies", "vector").join(small(sides), "block")
-                 .groupBy("left", "right").applyInArrow(join, "src bigint, dst bigint, links bigint"), "links")
+    return keep(blocks.select("block", "pos", "class_id", "copies", "vector").join(small(sides), "block")
+                .groupBy("left", "right").applyInArrow(join, "src bigint, dst bigint, links bigint"), "links")
+
+
+def similar_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding",
+                    min_cosine: float = 0.9) -> DataFrame:
+    """One row per vector: ``key``, ``n_links``, ``component_id`` and ``kept``.
+
+    ``n_links`` counts the other vectors with at least ``min_cosine``; ``component_id`` is
+    the smallest key reachable over such links, the vector's own included; ``kept`` marks
+    the one vector of each component that carries its id.  Equal vectors are compared
+    once and count as copies.  Rows link with nothing if the key is null, or if the vector
+    is null, zero, or holds null or non-finite numbers.  Vectors of different lengths do
+    not link; each length is joined on its own, so a table should have few of them.
+    """
+    rows = rows.select(F.col(key).alias("_key"), F.col(vector).alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    valid = rows.where(F.col("_key").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    classes = keep(valid.groupBy("vector").agg(F.min("_key").alias("class_id"), F.count(F.lit(1)).alias("copies")), "classes")
+    lengths = sorted(r[0] for r in classes.select(F.size("vector")).distinct().collect())
+    if not lengths:
+        return rows.select(F.col("_key").alias(key), F.lit(0).cast("bigint").alias("n_links"),
+                           F.col("_key").alias("component_id"), F.col("_key").isNotNull().alias("kept"))
+    found = reduce(DataFrame.unionByName, [_links(classes.where(F.size("vector") == n), min_cosine) for n in lengths])
     groups = connected_components(found.select("src", "dst"))
     linked = found.groupBy(F.col("src").alias("class_id")).agg(F.sum("links").alias("links")) \
         .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")

@@ -82,10 +82,12 @@ def slot_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     need = F.ceil(F.col("target") / block_words)
     had = parts.join(counts.groupBy("source_no").agg(F.sum("count").alias("had")), "source_no", "left") \
         .withColumn("had", F.coalesce("had", F.lit(0)))
-    closing = had.where(need > F.col("had")).select(
-        "source_no", F.explode(F.sequence(F.col("had"), need - 1)).alias("rank")) \
-        .select((F.lit(slots) + F.col("rank")).alias("slot"), "source_no", "rank")
-    # Closing slots follow the last regular one, source by source in turn.
+    # Closing slots follow the last regular one, source by source.
+    lacking = had.withColumn("lacking", need - F.col("had")).where("lacking > 0")
+    earlier = F.sum("lacking").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1))
+    closing = lacking.withColumn("slot", F.lit(slots) + F.coalesce(earlier, F.lit(0)) - F.col("had")).select(
+        "slot", "source_no", F.explode(F.sequence(F.col("had"), need - 1)).alias("rank")) \
+        .select((F.col("slot") + F.col("rank")).alias("slot"), "source_no", "rank")
     words = F.least(F.lit(float(block_words)), F.col("target") - F.col("rank") * block_words)
     return ranked.unionByName(closing).join(parts.select("source_no", "target"), "source_no") \
         .where(words > 0).select("slot", "source_no", "rank", F.round(words).cast("bigint").alias("words"))

@@ -43,6 +43,13 @@ def test_odd_vectors(spark):
     assert similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_every_length_is_compared(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [5.0]), (7, [1.0]), (8, [-1.0])]
+    got = {tuple(r) for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True), (5, 1, 4, False), (6, 1, 6, True),
+                   (7, 1, 6, False), (8, 0, 8, True)}
+
+
 def test_intervals_give_every_link_once():
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(300, 12))

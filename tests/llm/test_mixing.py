@@ -67,3 +67,10 @@ def test_small_sources_are_full_and_the_rest_is_shared(spark):
 def test_empty_table_and_empty_documents(spark):
     assert mixed(spark, [])[0] == []
     assert [r.taken for r in mixed(spark, [(1, "a", 0)])[0]] == [0]
+
+
+def test_no_slot_is_filled_twice(spark):
+    rows = [(i, f"s{i % 7}", n) for i, n in enumerate([100, 90, 5000, 10, 30_000, 1, 700])]
+    _, slots = mixed(spark, rows)
+    assert [s.slot for s in slots] == sorted({s.slot for s in slots}) and {s.source_no for s in slots} == set(range(7))
+    assert mixed(spark, [(1, "a", 100), (2, "b", 100)])[1][1].slot == 1
