@@ -42,7 +42,7 @@ DICTIONARY_SAMPLE_BYTES = 16_384
 # A task begins a new file once one has this many bytes.
 FILE_BYTES = 256 << 20
 # Words, and pieces of words, remembered in each of two generations.
-_REMEMBERED = 300_000
+_REMEMBERED = 550_000
 # Words of ASCII and Latin letters, and the pieces that common tokenizers cut them into once
 # they are in lower case: letters, single digits, runs of other characters, English endings.
 _LATIN = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]*")
