@@ -15,8 +15,8 @@ from ..session import scratch_path
 from ..sinks.custom import write_to_sink
 from ..sources import cdc
 from ..sources.tables import load
+from ..streaming.changes import append_changes, read_changes
 from ..streaming.jobs import read_synced
-from ..streaming.merge import merge_into, read_merged
 from . import auth, broker, orders, reports, stock, ticks
 
 
@@ -100,8 +100,8 @@ def custom_sink_delivery(spark: SparkSession, base: str, props: dict[str, str] |
         "event_count", F.regexp_extract("file", r"part-(\d+)-", 1).cast("int").alias("task"), "file")
 
 
-def sync_user_table(log: DataFrame, target: str, buckets: int = 64) -> int | None:
-    """Merge the changes of ``log`` that ``target`` lacks into it; returns the last applied position.
+def sync_user_table(log: DataFrame, target: str) -> int | None:
+    """Append the changes of ``log`` that ``target`` lacks; returns the last applied position.
 
     The highest position in the table tells where the last run stopped, so a run after a stop
     applies only what follows, and a run with nothing new writes nothing.  The result is null
@@ -109,16 +109,14 @@ def sync_user_table(log: DataFrame, target: str, buckets: int = 64) -> int | Non
     """
     spark = log.sparkSession
     try:
-        applied = read_merged(spark, target).agg(F.max("last_pos")).first()[0]
+        applied = read_changes(spark, target).agg(F.max("last_pos")).first()[0]
     except FileNotFoundError:
         applied = None
-    fresh = log if applied is None else log.where(F.col("log_pos") > applied)
-    changes = cdc.decode(fresh)
-    ids = cdc.row_id(changes).where("id IS NOT NULL")
-    newest = ids.agg(F.max("log_pos")).first()[0]
+    changes = cdc.decode(log if applied is None else log.where(F.col("log_pos") > applied))
+    newest = cdc.row_id(changes).where("id IS NOT NULL").agg(F.max("log_pos")).first()[0]
     if newest is None:
         return applied
-    merge_into(spark, target, lambda stored: cdc.merge_changes(changes, stored), "id", buckets, newest, changed=ids.select("id"))
+    append_changes(cdc.merge_changes(changes), target, newest)
     return newest
 
 

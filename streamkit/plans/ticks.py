@@ -62,15 +62,19 @@ WHERE price >= 1.05 * min_price AND volume > avg_volume
 """
 
 
-def trading_signal_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """At most one alert per symbol per 10-minute window of surge signals."""
-    s = surge_signals(_ticks(spark, base))
-    w = tumbling(s, F.col("tick_ts"), "10 minutes", ["symbol"], [
+def signal_windows(signals: DataFrame) -> DataFrame:
+    """One row per symbol and 10-minute window with a signal."""
+    w = tumbling(signals, F.col("tick_ts"), "10 minutes", ["symbol"], [
         F.min("tick_ts").alias("first_signal_ts"), F.count(F.lit(1)).alias("signals"),
         F.max("price").alias("max_price")])
     return w.select("symbol", "window_start", "first_signal_ts", "signals", "max_price")
 
 
+def trading_signal_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """At most one alert per symbol per 10-minute window of surge signals."""
+    return signal_windows(surge_signals(_ticks(spark, base)))
+
+
 def write_trading_signal_alerts(spark: SparkSession, base: str, out: str) -> None:
     """Send the alerts to the alert sink (a Parquet folder)."""
     trading_signal_alerts(spark, base).write.mode("errorifexists").parquet(out)

@@ -3,7 +3,7 @@
 Every ``start_*`` function takes streaming DataFrames (from a broker topic, a watched
 folder, ...), an output folder and a checkpoint folder, and returns the started
 ``StreamingQuery``.  Outputs are exactly-once: file sinks commit through the
-checkpoint's metadata log, and merges into keyed tables are idempotent per batch.
+checkpoint's metadata log, and tables kept current take each batch once (``changes``).
 
 End of input.  A bounded replay ends with a record whose event time is
 ``END_OF_INPUT`` (9999-12-31 23:59:59 UTC), one per watermarked input.  It lifts the
@@ -27,7 +27,7 @@ from ..operators.rows import tag_rows, union_all
 from ..session import ship_package
 from ..sources import cdc
 from ..sources.broker import POSITION
-from .merge import merge_into
+from .changes import append_changes, read_changes, read_latest_rows, written_batches
 
 END_OF_INPUT_MS = 253_402_300_799_000
 END_OF_INPUT = dt.datetime(9999, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
@@ -296,40 +296,20 @@ def start_global_totals(orders: DataFrame, out: str, checkpoint: str) -> Streami
     """Row count, amount count and total, and event-time range over everything received.
 
     The aggregate has no key, so its state is one row; complete mode re-emits it each
-    micro-batch.  Each attempt writes ``batch=<id>/attempt=<unique>``; ``read_latest``
+    micro-batch.  ``read_latest``
     returns the newest committed batch, which after the last input is the final row.
     """
-    import uuid
-
-    from ..session import committed
-
     totals = orders.agg(F.count(F.lit(1)).alias("row_count"), F.count("amount").alias("amount_count"),
                         F.sum("amount").alias("total_amount"), F.min("event_ms").alias("min_event_ms"),
                         F.max("event_ms").alias("max_event_ms"))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if committed(spark, f"{out}/batch={batch_id}/attempt=*"):
-            return
-        batch.write.mode("errorifexists").parquet(f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
-
-    return (totals.writeStream.outputMode("complete").foreachBatch(per_batch)
+    return (totals.writeStream.outputMode("complete").foreachBatch(lambda batch, i: append_changes(batch, out, i))
             .option("checkpointLocation", checkpoint).start())
 
 
-def _attempts(spark, out: str) -> dict[int, str]:
-    """The first committed attempt's folder of each micro-batch under ``out``."""
-    from ..session import committed
-
-    first: dict[int, str] = {}
-    for path in committed(spark, f"{out}/batch=*/attempt=*"):
-        first.setdefault(int(path.rpartition("/batch=")[2].partition("/")[0]), path)
-    return first
-
-
 def read_latest(spark, out: str) -> DataFrame:
     """Rows of the newest committed micro-batch under ``out`` (one attempt per batch)."""
-    attempts = _attempts(spark, out)
+    attempts = written_batches(spark, out)
     return spark.read.parquet(attempts[max(attempts)])
 
 
@@ -345,81 +325,63 @@ def start_dynamic_rule_matches(orders: DataFrame, rules_path: str, out: str, che
     (``batch=<id>/attempt=<unique>``); a replayed batch whose earlier attempt committed
     writes nothing, and an attempt that failed before committing holds no visible files.
     """
-    import uuid
-
-    from ..session import committed
     from ..operators.joins import DEFAULT_MAX_BROADCAST_ROWS, match_rules
     from ..plans.rules import MATCH_COLUMNS, valid_at
 
     limit = DEFAULT_MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if committed(spark, f"{out}/batch={batch_id}/attempt=*"):
-            return
-        rules = spark.read.parquet(rules_path)
+        rules = batch.sparkSession.read.parquet(rules_path)
         m = match_rules(batch, rules, "amount", extra=valid_at(F.timestamp_millis(F.col("event_ms"))),
                         max_broadcast_rows=limit)
-        attempt = f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        m.select(*MATCH_COLUMNS).write.mode("errorifexists").parquet(attempt)
+        append_changes(m.select(*MATCH_COLUMNS), out, batch_id)
 
     # Streaming state drops copies of an event that come in later micro-batches too.
     events = orders.select("order_id", "event_ms", "amount").dropDuplicates(["order_id", "event_ms"])
     return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).start()
 
 
-# ---------------------------------------------------------------- merged tables
+# ---------------------------------------------------------------- tables kept current
 
-def start_cdc_apply(log: DataFrame, target: str, checkpoint: str, tables=cdc.DEFAULT_TABLES,
-                    buckets: int = 64) -> StreamingQuery:
-    """Keep the synced table current: each micro-batch's changes are merged into ``target``.
+def start_cdc_apply(log: DataFrame, target: str, checkpoint: str, tables=cdc.DEFAULT_TABLES) -> StreamingQuery:
+    """Keep the synced table current: each micro-batch appends its newest change per id to ``target``.
 
-    Within a batch the newest change per id decides; it is applied only if newer
-    than the stored row.  Each batch commits new versions of the buckets it touches
-    (``streaming.merge``), so a replayed batch writes nothing.  Deletes leave
-    tombstones (see ``sources.cdc.merge_changes``); ``read_synced`` hides them.
+    ``read_synced`` takes the newest of them by log position, so changes may arrive late or
+    twice.  Deletes are kept as rows and hidden on reading.
     """
     # Redelivered copies need no streaming de-duplication: re-applying a change is a no-op.
     decoded = cdc.decode(log, tables, dedup=False)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = cdc.row_id(batch).select("id").where(F.col("id").isNotNull())
-        merge_into(batch.sparkSession, target, lambda stored: cdc.merge_changes(batch, stored), "id", buckets,
-                   batch_id, changed=changes)
-
-    return (decoded.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start())
+    return (decoded.writeStream.foreachBatch(lambda batch, i: append_changes(cdc.merge_changes(batch), target, i))
+            .option("checkpointLocation", checkpoint).start())
 
 
 def read_synced(spark, target: str) -> DataFrame:
-    from .merge import read_merged
-
-    return cdc.synced(read_merged(spark, target))
+    return cdc.synced(read_latest_rows(spark, target, ["id"], F.col("last_pos")))
 
 
-def start_word_count_folder(lines: DataFrame, target: str, checkpoint: str, buckets: int = 64,
+def start_word_count_folder(lines: DataFrame, target: str, checkpoint: str,
                             poll: str = "1 second") -> StreamingQuery:
     """Running word totals over arriving text files, kept as a table of (word, cnt).
 
-    The folder is listed every ``poll``.  The count is streaming state (update mode);
-    each micro-batch's changed totals
-    replace those words' rows in a new committed version of ``target``; a replayed
-    batch finds its commit and writes nothing.
+    The folder is listed every ``poll``.  The count is streaming state (update mode); each
+    micro-batch appends its changed totals, and ``changes.read_latest_rows`` reads the newest
+    of each word.
     """
     from ..functions.tokenize import split_words
 
     counts = (lines.select(F.explode(split_words(F.col("line"))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
 
-    return _keep_latest(counts, "word", target, checkpoint, buckets, poll)
+    return _keep_latest(counts, target, checkpoint, poll)
 
 
-def start_order_status(orders: DataFrame, payments: DataFrame, target: str, checkpoint: str, buckets: int = 64,
+def start_order_status(orders: DataFrame, payments: DataFrame, target: str, checkpoint: str,
                        poll: str = "1 second") -> StreamingQuery:
     """Payment status of every order, kept current while orders and payments arrive.
 
     Both streams pass through one keyed aggregate, which holds one state per order; rows may
     arrive in any order and however late.  Redelivered events and payments count once.
-    ``streaming.merge.read_merged`` reads ``target``.
+    ``changes.read_latest_rows`` reads ``target``.
     """
     events = orders.select("order_id", "event_ms", "amount").dropDuplicates(["order_id", "event_ms"])
     paid = payments.select("payment_id", "order_id", "paid_ms", "pay_amount", "status").dropDuplicates(["payment_id"])
@@ -428,21 +390,51 @@ def start_order_status(orders: DataFrame, payments: DataFrame, target: str, chec
         F.count("event_ms").alias("event_count"), F.max_by("amount", "event_ms").alias("last_amount"),
         F.count("payment_id").alias("payment_count"), F.max_by("status", latest).alias("last_status"),
         F.sum(F.when(F.col("status") == "SUCCESS", F.col("pay_amount"))).alias("paid_amount"))
-    return _keep_latest(status, "order_id", target, checkpoint, buckets, poll)
+    return _keep_latest(status, target, checkpoint, poll)
 
 
-def _keep_latest(rows: DataFrame, key: str, target: str, checkpoint: str, buckets: int, poll: str) -> StreamingQuery:
-    """Keep each key's latest row of an updating aggregate in ``target``.
+def _keep_latest(rows: DataFrame, target: str, checkpoint: str, poll: str) -> StreamingQuery:
+    """Append the changed rows of an updating aggregate to ``target``, batch by batch."""
+    return (rows.writeStream.outputMode("update").foreachBatch(lambda batch, i: append_changes(batch, target, i))
+            .trigger(processingTime=poll).option("checkpointLocation", checkpoint).start())
 
-    Each micro-batch's rows replace the stored ones of their keys in a new committed version.
+
+def start_trading_signals(ticks: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Keep the alerts of ``plans.ticks`` current while ticks arrive in any order.
+
+    A late tick may add, change or remove an alert, so ticks are kept, by day, in
+    ``target/ticks``.  Each micro-batch computes only the windows that its ticks can reach
+    again and appends them to ``target/alerts``, those that lost their signals with a null
+    count.  ``read_trading_signals`` gives the current alerts.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        def upd(stored: DataFrame | None) -> DataFrame:
-            return batch if stored is None else stored.join(batch.select(key), key, "left_anti").unionByName(batch)
-        merge_into(batch.sparkSession, target, upd, key, buckets, batch_id, changed=batch.select(key))
+    from ..plans.ticks import TEN_MINUTES_US, TICK_COLUMNS, signal_windows, surge_signals
 
-    return (rows.writeStream.outputMode("update").foreachBatch(merge).trigger(processingTime=poll)
-            .option("checkpointLocation", checkpoint).start())
+    slot = lambda us: F.floor(us / F.lit(TEN_MINUTES_US))
+    at = F.unix_micros("tick_ts")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.where("symbol IS NOT NULL AND tick_ts IS NOT NULL AND price IS NOT NULL") \
+            .select(*TICK_COLUMNS, F.to_date("tick_ts").alias("day")).distinct()
+        append_changes(fresh, f"{target}/ticks", batch_id, ["day"])
+        kept = read_changes(spark, f"{target}/ticks", batch_id, fresh.schema)
+        new = kept.where(F.col("batch") == batch_id)
+        # A tick counts in the look-back of ticks up to ten minutes later.
+        reached = new.select("symbol", F.explode(F.sequence(slot(at), slot(at + TEN_MINUTES_US))).alias("slot")).distinct()
+        needed = reached.select("symbol", F.explode(F.array("slot", F.col("slot") - 1)).alias("slot")).distinct()
+        # Whole days can be skipped without reading them; a batch holds few.
+        days = [r[0] for r in needed.select(F.to_date(F.timestamp_micros(F.col("slot") * TEN_MINUTES_US))).distinct().collect()]
+        history = kept.where(F.col("day").isin(days)).withColumn("slot", slot(at)) \
+            .join(needed, ["symbol", "slot"], "left_semi").select(*TICK_COLUMNS)
+        windows = reached.select("symbol", F.timestamp_micros(F.col("slot") * TEN_MINUTES_US).alias("window_start"))
+        append_changes(windows.join(signal_windows(surge_signals(history)), ["symbol", "window_start"], "left"),
+                       f"{target}/alerts", batch_id)
+
+    return ticks.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).start()
+
+
+def read_trading_signals(spark, target: str) -> DataFrame:
+    return read_latest_rows(spark, f"{target}/alerts", ["symbol", "window_start"]).where("signals IS NOT NULL")
 
 
 def start_line_files(new_files: DataFrame, out: str, checkpoint: str, strip_prefix: str = "",
@@ -455,22 +447,12 @@ def start_line_files(new_files: DataFrame, out: str, checkpoint: str, strip_pref
     ``batch=<id>/attempt=<unique>``; a replayed batch whose attempt committed writes
     nothing.  ``read_batches`` returns the lines, one attempt per batch.
     """
-    import uuid
-
-    from ..session import committed
     from ..sources.text_files import numbered_lines_of
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if committed(spark, f"{out}/batch={batch_id}/attempt=*"):
-            return
-        lines = numbered_lines_of(batch, strip_prefix)
-        lines.write.mode("errorifexists").parquet(f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex[:12]}")
-
-    return (new_files.writeStream.foreachBatch(per_batch).trigger(processingTime=poll)
+    return (new_files.writeStream.foreachBatch(lambda batch, i: append_changes(numbered_lines_of(batch, strip_prefix), out, i)).trigger(processingTime=poll)
             .option("checkpointLocation", checkpoint).start())
 
 
 def read_batches(spark, out: str) -> DataFrame:
     """All rows written per micro-batch under ``out``, one committed attempt per batch."""
-    return spark.read.parquet(*_attempts(spark, out).values())
+    return spark.read.parquet(*written_batches(spark, out).values())

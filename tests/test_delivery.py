@@ -13,7 +13,7 @@ from streamkit.session import scratch_path
 from streamkit.sinks.custom import write_to_sink
 from streamkit.sources.tables import load
 from streamkit.streaming.jobs import read_batches, read_latest, read_synced
-from streamkit.streaming.merge import read_merged
+from streamkit.streaming.changes import read_changes
 
 from .compare import same_rows
 
@@ -66,7 +66,7 @@ def test_user_table_resumes_after_a_stop(spark, tables):
     first = delivered.sync_user_table(log.where(F.col("log_pos") <= middle), target)
     last = delivered.sync_user_table(log, target)
     assert first <= middle < last == delivered.sync_user_table(log, target)
-    assert read_merged(spark, target).agg(F.max("last_pos")).first()[0] == last
+    assert read_changes(spark, target).agg(F.max("last_pos")).first()[0] == last
     assert same_rows(read_synced(spark, target).toPandas(), cdc.cdc_apply(spark, tables("odd")).toPandas())[0]
 
 

@@ -10,10 +10,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from streamkit.sources import cdc
 from streamkit.streaming import jobs
-from streamkit.streaming.merge import merge_into, read_merged
+from streamkit.streaming.changes import append_changes, read_latest_rows
 
 ORDER_SCHEMA = pa.schema([("order_id", pa.string()), ("user_id", pa.string()), ("amount", pa.float64()),
                           ("event_ms", pa.int64()), ("source", pa.string()),
@@ -125,26 +126,15 @@ def test_running_spend_state_continues_after_restart(spark, run_dir):
     assert got == [("a", 1.0), ("b", 1.0), ("c", 5.0)]
 
 
-def test_keyed_merge_is_idempotent(spark, run_dir):
+def test_a_batch_is_appended_once_and_replaces_only_its_keys(spark, run_dir):
     target = os.path.join(run_dir, "table")
-    batch = spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt bigint")
-
-    def upd(stored):
-        if stored is None:
-            return batch
-        return stored.join(batch.select("word"), "word", "left_anti").unionByName(batch)
-
-    assert merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
-    assert not merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
-    batch2 = spark.createDataFrame([("b", 5), ("c", 1)], "word string, cnt bigint")
-
-    def upd2(stored):
-        return stored.join(batch2.select("word"), "word", "left_anti").unionByName(batch2) if stored is not None \
-            else batch2
-
-    merge_into(spark, target, upd2, "word", 4, 1, changed=batch2.select("word"))
-    assert sorted(tuple(r) for r in read_merged(spark, target).select("word", "cnt").collect()) == \
-        [("a", 1), ("b", 5), ("c", 1)]
+    rows = lambda *r: spark.createDataFrame(r, "word string, cnt bigint")
+    assert append_changes(rows(("a", 1), ("b", 2)), target, 0)
+    assert not append_changes(rows(("a", 7)), target, 0)
+    assert append_changes(rows(("b", 5), ("c", 1)), target, 1)
+    assert sorted(map(tuple, read_latest_rows(spark, target, ["word"]).collect())) == [("a", 1), ("b", 5), ("c", 1)]
+    # The second batch wrote its own two rows and nothing else.
+    assert spark.read.parquet(f"{target}/batch=1").count() == 2
 
 
 def test_change_merge_replay_keeps_deleted_rows_deleted(spark, run_dir):
@@ -161,10 +151,8 @@ def test_change_merge_replay_keeps_deleted_rows_deleted(spark, run_dir):
     target = os.path.join(run_dir, "synced")
     for batch_id, batch in enumerate((recs[:2], recs[2:], recs[:1])):
         changes = cdc.decode(spark.createDataFrame(batch, "log_pos long, payload string"), dedup=False)
-        ids = cdc.row_id(changes).select("id")
-        merge_into(spark, target, lambda stored, c=changes: cdc.merge_changes(c, stored), "id", 4, batch_id,
-                   changed=ids)
-    assert [tuple(r) for r in cdc.synced(read_merged(spark, target)).collect()] == [(2, "B", "b@x", 3)]
+        append_changes(cdc.merge_changes(changes), target, batch_id)
+    assert [tuple(r) for r in jobs.read_synced(spark, target).collect()] == [(2, "B", "b@x", 3)]
 
 
 def test_rule_changes_apply_from_the_next_micro_batch(spark, run_dir):
@@ -261,29 +249,16 @@ def test_new_files_become_numbered_lines_once(spark, run_dir):
     assert got == [("/a.txt", 1, "one"), ("/a.txt", 2, ""), ("/a.txt", 3, "two  "), ("/b.txt", 1, "x\ty")]
 
 
-def test_merge_crash_before_commit_then_replay(spark, run_dir, monkeypatch):
+def test_a_failed_append_is_invisible_and_can_be_repeated(spark, run_dir):
     target = os.path.join(run_dir, "table")
-    batch = spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt bigint")
-
-    def upd(stored):
-        return batch if stored is None else stored.join(batch.select("word"), "word", "left_anti").unionByName(batch)
-
-    original = spark.createDataFrame
-    calls = {"n": 0}
-
-    def crash_once(*args, **kwargs):
-        calls["n"] += 1
-        if calls["n"] == 1:
-            raise RuntimeError("simulated crash after the data write, before the commit")
-        return original(*args, **kwargs)
-
-    monkeypatch.setattr(spark, "createDataFrame", crash_once)
-    with pytest.raises(RuntimeError):
-        merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
-    monkeypatch.undo()
-    assert merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
-    assert not merge_into(spark, target, upd, "word", 4, 0, changed=batch.select("word"))
-    assert sorted(tuple(r) for r in read_merged(spark, target).select("word", "cnt").collect()) == [("a", 1), ("b", 2)]
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt bigint")
+    failing = rows.repartition(2).withColumn("cnt", F.when(F.col("word") == "b", F.raise_error(F.lit("stop")).cast("bigint")).otherwise(F.col("cnt")))
+    with pytest.raises(Exception, match="stop"):
+        append_changes(failing, target, 0)
+    with pytest.raises(FileNotFoundError):
+        read_latest_rows(spark, target, ["word"])
+    assert append_changes(rows, target, 0) and not append_changes(rows, target, 0)
+    assert sorted(map(tuple, read_latest_rows(spark, target, ["word"]).collect())) == [("a", 1), ("b", 2)]
 
 
 PAYMENT_SCHEMA = pa.schema([("payment_id", pa.string()), ("order_id", pa.string()), ("paid_ms", pa.int64()),
@@ -352,9 +327,9 @@ def test_order_status_counts_copies_once_in_any_arrival_order(spark, run_dir):
         spark.createDataFrame(paid, payments).write.mode("append").parquet(f"{run_dir}/payments")
         query = jobs.start_order_status(spark.readStream.schema(orders).parquet(f"{run_dir}/orders"),
                                         spark.readStream.schema(payments).parquet(f"{run_dir}/payments"),
-                                        target, f"{run_dir}/checkpoint", buckets=4)
+                                        target, f"{run_dir}/checkpoint")
         query.processAllAvailable()
         query.stop()
-    got = read_merged(spark, target).select("order_id", "event_count", "last_amount", "payment_count", "last_status", "paid_amount")
+    got = read_latest_rows(spark, target, ["order_id"]).select("order_id", "event_count", "last_amount", "payment_count", "last_status", "paid_amount")
     assert sorted(map(tuple, got.collect())) == [
         ("a", 2, 5.0, 2, "SUCCESS", 7.0), ("b", 1, 1.0, 0, None, None), ("c", 0, None, 1, "FAILED", None)]
