@@ -64,7 +64,8 @@ def order_analysis(spark: SparkSession, base: str) -> DataFrame:
     """Window totals in the main sink; low records go to the log sink in the same pass."""
     path = scratch_path(spark, "order-analysis")
     broker.run_order_analysis(spark, base, path)
-    windows = spark.read.parquet(path).where("kind = 'window'")
+    windows = spark.read.schema("order_id string, window_start timestamp, total_amount double, msg_count bigint, kind string") \
+        .parquet(path).where("kind = 'window'")
     end = F.col("window_start") + F.expr("INTERVAL 60 SECONDS")
     return windows.select("order_id", "window_start", end.alias("window_end"), "total_amount", "msg_count")
 

@@ -13,6 +13,7 @@ query's checkpoint), and ``streaming.jobs.start_line_files`` numbers their lines
 
 from __future__ import annotations
 
+import io
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,11 +119,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 DEFAULT_CHUNK_BYTES = 64 << 20
 
 
-def _open_local(uri: str):
-    from urllib.parse import unquote, urlparse
+def _open_file(path: str):
+    """Open a path as Spark reports it, with any characters in its name, on any store that pyarrow reaches."""
+    from urllib.parse import quote
 
-    p = urlparse(uri)
-    return open(unquote(p.path) if p.scheme in ("file", "") else uri, "rb")
+    from pyarrow import fs
+
+    from ..session import is_local_fs, local_path
+
+    if is_local_fs(path):
+        return open(local_path(path), "rb")
+    store, plain = fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    return io.BufferedReader(store.open_input_file(plain))
 
 
 def _count_newlines(batches):
@@ -132,7 +140,7 @@ def _count_newlines(batches):
         counts = []
         for path, start, end in zip(pdf["path"], pdf["start"], pdf["end"]):
             n, pos = 0, int(start)
-            with _open_local(path) as fh:
+            with _open_file(path) as fh:
                 fh.seek(pos)
                 while pos < end:
                     buf = fh.read(min(1 << 20, int(end) - pos))
@@ -152,7 +160,7 @@ def _read_chunk_lines(batches):
             start, end = int(start), int(end)
             number = int(before) + 1
             paths, nums, lines = [], [], []
-            with _open_local(path) as fh:
+            with _open_file(path) as fh:
                 if start > 0:
                     fh.seek(start - 1)
                     if fh.read(1) != b"\n":
