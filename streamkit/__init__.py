@@ -15,7 +15,7 @@ Sub-packages:
   count windows, joins, de-duplication, patterns, placement, user functions.
 * ``sinks``     - text, fan-out, custom, broker-topic encoding and JDBC writers.
 * ``streaming`` - Structured Streaming forms: watermarked windows, keyed state,
-  restart-safe merges.
+  tables kept current by appended changes.
 * ``plans``     - end-to-end jobs over the event tables, one function per query.
 """
 
