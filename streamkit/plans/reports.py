@@ -147,28 +147,36 @@ FROM ({_EVENTS})
 """
 
 
-def orders_by_lateness(spark: SparkSession, base: str, delay_ms: int = 500, window_ms: int = 10_000) -> DataFrame:
-    """Order rows with ``window_ms``-wide windows and ``late``: the window had closed on arrival.
+def mark_late(rows: DataFrame, delay_ms: int, window_ms: int) -> DataFrame:
+    """Add ``late``: the row's ``window_ms``-wide window had closed when the row arrived.
 
     A row's watermark is the largest event time among rows that arrived before it, less
     ``delay_ms``.  The running maximum is taken within short spans of arrival time; only the
     maximum of each span (one row per ten seconds) is carried on in one place.
     """
-    rows = load(spark, base, "order_events").withColumn("_at", F.unix_micros("ingest_ts")) \
-        .withColumn("_span", F.floor(F.col("_at") / ARRIVAL_BUCKET_US))
+    rows = rows.withColumn("_at", F.unix_micros("ingest_ts")).withColumn("_span", F.floor(F.col("_at") / ARRIVAL_BUCKET_US))
     spans = rows.groupBy("_span").agg(F.max("event_ms").alias("_top"))
     earlier = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     carried = spans.select("_span", F.max("_top").over(earlier).alias("_carried"))
     within = Window.partitionBy("_span").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     watermark = F.greatest("_seen", "_carried") - delay_ms
-    start = F.floor(F.col("event_ms") / window_ms) * window_ms
+    end = F.floor(F.col("event_ms") / window_ms) * window_ms + window_ms
     return (rows.withColumn("_seen", F.max("event_ms").over(within)).join(carried, "_span")
-            .withColumn("late", F.coalesce(start + window_ms <= watermark, F.lit(False)))
-            .withColumn("window_start", F.timestamp_millis(start))
-            .withColumn("window_end", F.timestamp_millis(start + window_ms))
+            .withColumn("late", F.coalesce(end <= watermark, F.lit(False)))
             .drop("_at", "_span", "_seen", "_carried"))
 
 
+def with_window(rows: DataFrame, window_ms: int) -> DataFrame:
+    """Add the start and end of the window that ``event_ms`` lies in."""
+    start = F.floor(F.col("event_ms") / window_ms) * window_ms
+    return rows.withColumns({"window_start": F.timestamp_millis(start), "window_end": F.timestamp_millis(start + window_ms)})
+
+
+def orders_by_lateness(spark: SparkSession, base: str, delay_ms: int = 500, window_ms: int = 10_000) -> DataFrame:
+    """Order rows with their windows, and whether each came too late for its window."""
+    return with_window(mark_late(load(spark, base, "order_events"), delay_ms, window_ms), window_ms)
+
+
 def lateness_totals(rows: DataFrame) -> DataFrame:
     """Totals of rows in time, and the number of late ones, per user and window."""
     return rows.groupBy("user_id", "window_start", "window_end").agg(

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from streamkit.plans import auth, broker, cdc, orders, outputs, payments, profiles, reports, rules, stock, text, ticks
+from streamkit.plans import auth, broker, cdc, orders, outputs, payments, profiles, reports, rules, shop, stock, text, ticks
 
 from .compare import same_rows
 from .conftest import duck
 
-MODULES = [auth, broker, cdc, orders, outputs, payments, profiles, reports, rules, stock, text, ticks]
+MODULES = [auth, broker, cdc, orders, outputs, payments, profiles, reports, rules, shop, stock, text, ticks]
 
 
 def _cases():
@@ -45,7 +45,8 @@ def test_job_matches_sql(spark, tables, dataset, mod, fn, sql):
 SPLITTABLE = [(orders, "running_spend"), (orders, "count_windows"), (orders, "user_sessions"),
               (orders, "spend_state_with_expiry"), (payments, "connect_orders_payments"),
               (stock, "running_min_price"), (stock, "running_max_by_price"), (stock, "running_avg_price"),
-              (text, "word_count_running"), (auth, "failed_login_streak"), (ticks, "price_surge_signals")]
+              (text, "word_count_running"), (auth, "failed_login_streak"), (auth, "login_pattern_alerts"),
+              (shop, "ad_attribution"), (ticks, "price_surge_signals")]
 
 
 @pytest.mark.parametrize("mod,name", SPLITTABLE, ids=[n for _, n in SPLITTABLE])
