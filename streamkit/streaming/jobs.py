@@ -154,80 +154,26 @@ def start_running_spend(orders: DataFrame, out: str, checkpoint: str) -> Streami
     return _file_sink(r, out, checkpoint)
 
 
-STREAK_OUT = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("first_ts", T.TimestampType()),
-                           T.StructField("last_ts", T.TimestampType()), T.StructField("client_ip", T.StringType())])
-# Pending attempts (not yet final) and the last two final ones, as JSON text per user.
-STREAK_STATE = T.StructType([T.StructField("pending", T.StringType()), T.StructField("recent", T.StringType())])
-_ATTEMPT_COLS = ["attempt_ts", "client_ip", "device", "outcome"]
-
-
-def _streak_fn(count: int, within_us: int):
-    def fn(key, batches, state: GroupState):
-        user = key[0]
-        pending = pd.DataFrame(columns=_ATTEMPT_COLS)
-        recent = pd.DataFrame(columns=_ATTEMPT_COLS)
-        if state.exists:
-            pending = pd.read_json(state.get[0], orient="split", convert_dates=False) if state.get[0] else pending
-            recent = pd.read_json(state.get[1], orient="split", convert_dates=False) if state.get[1] else recent
-        new = [b[_ATTEMPT_COLS] for b in batches]
-        for b in new:
-            b = b.copy()
-            b["attempt_ts"] = (pd.to_datetime(b["attempt_ts"], utc=True).astype("int64") // 1000)
-            pending = pd.concat([pending, b], ignore_index=True)
-        pending = pending.drop_duplicates()
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        # Attempts before the watermark can no longer be preceded by a late one: final.
-        final_mask = pending["attempt_ts"].astype("int64") < wm_us
-        ready = pending[final_mask]
-        pending = pending[~final_mask]
-        seq = pd.concat([recent, ready], ignore_index=True)
-        seq["_o"] = seq["outcome"].fillna("")
-        seq["_on"] = seq["outcome"].isna()
-        seq = seq.assign(_ipn=seq["client_ip"].isna(), _dn=seq["device"].isna())
-        seq = seq.sort_values(["attempt_ts", "_ipn", "client_ip", "_dn", "device", "_on", "outcome"],
-                              ascending=[True, False, True, False, True, False, True], kind="stable",
-                              na_position="first")
-        n_recent = len(recent)
-        ts = seq["attempt_ts"].astype("int64").tolist()
-        fail = (seq["outcome"] == "failure").tolist()
-        ips = seq["client_ip"].tolist()
-        rows = []
-        for i in range(n_recent, len(seq)):
-            if i >= count - 1 and all(fail[i - j] for j in range(count)) and ts[i] - ts[i - count + 1] < within_us:
-                rows.append((user, ts[i - count + 1], ts[i], ips[i]))
-        recent = seq[_ATTEMPT_COLS].iloc[max(0, len(seq) - (count - 1)):]
-        horizon = wm_us - within_us
-        keep_recent = len(recent) and int(recent["attempt_ts"].astype("int64").max()) >= horizon
-        if len(pending) or keep_recent:
-            state.update((pending.to_json(orient="split", index=False) if len(pending) else "",
-                          recent.to_json(orient="split", index=False) if keep_recent else ""))
-            nxt = int(pending["attempt_ts"].astype("int64").max()) if len(pending) else \
-                int(recent["attempt_ts"].astype("int64").max()) + within_us
-            state.setTimeoutTimestamp(max(nxt // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        if rows:
-            out = pd.DataFrame(rows, columns=["user_id", "first_ts", "last_ts", "client_ip"])
-            out["first_ts"] = pd.to_datetime(out["first_ts"], unit="us", utc=True)
-            out["last_ts"] = pd.to_datetime(out["last_ts"], unit="us", utc=True)
-            yield out
-    return fn
+def start_login_patterns(attempts: DataFrame, out: str, checkpoint: str, pattern: list[str], delay: str = "15 minutes",
+                         within_us: int = 300_000_000) -> StreamingQuery:
+    """Runs of one user's attempts whose outcomes equal ``pattern``, matched in event-time order.
+
+    An attempt waits in state until the watermark passes it, so attempts that arrive out of
+    order by up to ``delay`` are still matched in order of time.
+    """
+    return _file_sink(_login_runs(attempts, pattern, delay, within_us), out, checkpoint)
 
 
 def start_failed_login_streaks(attempts: DataFrame, out: str, checkpoint: str, delay: str = "15 minutes",
                                count: int = 3, within_us: int = 300_000_000) -> StreamingQuery:
-    """Three failed logins in a row within five minutes, matched in event-time order.
+    """``count`` failed logins in a row within five minutes: the login pattern of failures only."""
+    return _file_sink(_login_runs(attempts, ["failure"] * count, delay, within_us).drop("device"), out, checkpoint)
 
-    Per user, attempts wait in state until the watermark passes them (so attempts
-    that arrive out of order are still matched in time order); the last two final
-    attempts are kept as context only while they can still start a run.
-    """
-    ship_package(attempts.sparkSession)
-    a = (attempts.select("user_id", *_ATTEMPT_COLS).withWatermark("attempt_ts", delay)
-         .where(before_end_of_input(F.col("attempt_ts"))))
-    r = a.groupBy("user_id").applyInPandasWithState(
-        _streak_fn(count, within_us), STREAK_OUT, STREAK_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return _file_sink(r, out, checkpoint)
+
+def _login_runs(attempts: DataFrame, pattern: list[str], delay: str, within_us: int) -> DataFrame:
+    from .keyed import outcome_runs
+
+    return outcome_runs(attempts.withWatermark("attempt_ts", delay).where(before_end_of_input(F.col("attempt_ts"))), pattern, within_us)
 
 
 # ---------------------------------------------------------------- relays and side outputs

@@ -8,6 +8,9 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from streamkit.plans import auth
+from streamkit.streaming import jobs
+
+from .test_stream_jobs import run
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
@@ -34,3 +37,18 @@ def test_runs_of_any_pattern(spark, pattern, split):
 def test_an_empty_pattern_is_refused(spark, tables):
     with pytest.raises(ValueError):
         auth.login_pattern_alerts(spark, tables("sf0.001"), pattern=())
+
+
+def test_patterns_on_a_stream_equal_those_of_the_whole_table(spark, tmp_path):
+    rng = random.Random(8)
+    schema = "user_id string, attempt_ts timestamp, client_ip string, device string, outcome string"
+    # Arrival is up to 100 seconds out of order; devices differ only as text.
+    rows = [(rng.choice("uv"), START + timedelta(seconds=4 * i + rng.randrange(100)), rng.choice(["1", None]), rng.choice(["7", "07", None]),
+             rng.choice(["failure", "failure", "success", None])) for i in range(300)]
+    end = [("end", jobs.END_OF_INPUT, None, None, None)]
+    pattern = ["failure", "failure", "success"]
+    run(spark, tmp_path, schema, [rows[:100], rows[95:200], rows[200:], end, end],
+        lambda s, o, c: jobs.start_login_patterns(s, o, c, pattern, "2 minutes", 60_000_000))
+    want = auth.outcome_runs(spark.createDataFrame(rows, schema), pattern, 60_000_000)
+    got = spark.read.parquet(f"{tmp_path}/out").select(want.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) != []
