@@ -88,9 +88,8 @@ def same_rows(got: pd.DataFrame, want: pd.DataFrame, digits: int = 15) -> tuple[
         return False, f"columns {list(got.columns)} != {list(want.columns)}"
     for c in got.columns:
         # Whole numbers with nulls among them are floats in one of the frames only.
-        kinds = {type(v) for v in got[c].dropna()} if want[c].dtype == "float64" and got[c].dtype == object else set()
-        if kinds == {int}:
-            want = want.assign(**{c: want[c].astype("Int64")})
+        if got[c].dtype == "float64" and str(want[c].dtype) == "Int64":
+            want = want.assign(**{c: want[c].astype("float64")})
     a, b = rows_of(got, list(got.columns), digits), rows_of(want, list(want.columns), digits)
     if a == b or _close_enough(a, b):
         return True, ""
