@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
-from ..session import ship_package
+from ..session import ship_package, state_on_disk
 
 BOARD = ("update_seq bigint, sku string, price int, update_count bigint, min_price int, min_seq bigint, "
          "max_price int, max_seq bigint, avg_price double")
@@ -69,8 +69,9 @@ def start_price_board(updates: DataFrame, out: str, checkpoint: str,
     ship_package(updates.sparkSession)
     board = updates.where("sku IS NOT NULL").select("sku", "update_seq", "price").groupBy("sku").transformWithStateInPandas(
         PriceBoard(), BOARD, "Append", "None")
-    return board.withColumn("sink", F.explode(F.array(*map(F.lit, sinks)))).writeStream.format("parquet") \
-        .partitionBy("sink").option("checkpointLocation", checkpoint).start(out)
+    rows = board.withColumn("sink", F.explode(F.array(*map(F.lit, sinks))))
+    with state_on_disk(updates.sparkSession):
+        return rows.writeStream.format("parquet").partitionBy("sink").option("checkpointLocation", checkpoint).start(out)
 
 
 class CountWindows(StatefulProcessor):
@@ -116,7 +117,8 @@ def start_count_windows(orders: DataFrame, out: str, checkpoint: str, size: int
         CountWindows(size), "user_id string, window_no bigint, first_arrival bigint, last_arrival bigint, total_amount double",
         "Append", "None")
     times = {c: F.timestamp_micros(c) for c in ("first_arrival", "last_arrival")}
-    return windows.withColumns(times).writeStream.format("parquet").option("checkpointLocation", checkpoint).start(out)
+    with state_on_disk(orders.sparkSession):
+        return windows.withColumns(times).writeStream.format("parquet").option("checkpointLocation", checkpoint).start(out)
 
 
 ATTEMPT = ["attempt_us", "client_ip", "device", "outcome"]

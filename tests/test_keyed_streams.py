@@ -67,6 +67,24 @@ def test_count_windows_close_at_every_nth_event(spark, tmp_path, sizes):
     assert sorted(got) == sorted(want) and len(want) > 10
 
 
+@pytest.fixture
+def default_store(spark):
+    """The session as Spark makes it, which keeps streaming state on the heap."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before, heap = spark.conf.get(name), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(name, heap)
+    yield
+    assert spark.conf.get(name) == heap
+    spark.conf.set(name, before)
+
+
+def test_count_windows_need_no_session_settings(spark, tmp_path, default_store):
+    rows = [(f"o{i}", "u", 1.0, i, START) for i in range(5)]
+    run(spark, tmp_path, "order_id string, user_id string, amount double, event_ms long, ingest_ts timestamp",
+        cut(rows, [2, 3]), lambda s, o, c: keyed.start_count_windows(s, o, c, 4))
+    assert [(r.window_no, r.total_amount) for r in spark.read.parquet(f"{tmp_path}/out").collect()] == [(0, 4.0)]
+
+
 TICKS = "symbol string, tick_ts timestamp, price double, volume long, venue string"
 
 
