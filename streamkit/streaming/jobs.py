@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.rows import tag_rows, union_all
-from ..session import ship_package
+from ..session import ship_package, state_on_disk
 from ..sources import cdc
 from ..sources.broker import POSITION
 from .changes import append_changes, read_changes, read_latest_rows, written_batches
@@ -44,7 +44,8 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str, mode: str = "append", p
         w = w.partitionBy(*partition_by)
     if trigger:
         w = w.trigger(**trigger)
-    return w.start(out)
+    with state_on_disk(df.sparkSession):
+        return w.start(out)
 
 
 # ---------------------------------------------------------------- windows
@@ -284,7 +285,8 @@ def start_dynamic_rule_matches(orders: DataFrame, rules_path: str, out: str, che
 
     # Streaming state drops copies of an event that come in later micro-batches too.
     events = orders.select("order_id", "event_ms", "amount").dropDuplicates(["order_id", "event_ms"])
-    return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).start()
+    with state_on_disk(orders.sparkSession):
+        return events.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).start()
 
 
 # ---------------------------------------------------------------- tables kept current
@@ -341,8 +343,9 @@ def start_order_status(orders: DataFrame, payments: DataFrame, target: str, chec
 
 def _keep_latest(rows: DataFrame, target: str, checkpoint: str, poll: str) -> StreamingQuery:
     """Append the changed rows of an updating aggregate to ``target``, batch by batch."""
-    return (rows.writeStream.outputMode("update").foreachBatch(lambda batch, i: append_changes(batch, target, i))
-            .trigger(processingTime=poll).option("checkpointLocation", checkpoint).start())
+    with state_on_disk(rows.sparkSession):
+        return (rows.writeStream.outputMode("update").foreachBatch(lambda batch, i: append_changes(batch, target, i))
+                .trigger(processingTime=poll).option("checkpointLocation", checkpoint).start())
 
 
 def start_trading_signals(ticks: DataFrame, target: str, checkpoint: str) -> StreamingQuery:

@@ -85,6 +85,14 @@ def test_count_windows_need_no_session_settings(spark, tmp_path, default_store):
     assert [(r.window_no, r.total_amount) for r in spark.read.parquet(f"{tmp_path}/out").collect()] == [(0, 4.0)]
 
 
+def test_login_streaks_need_no_session_settings(spark, tmp_path, default_store):
+    # Made-up attempts; the last one only moves the watermark past the others.
+    rows = [("u", START + timedelta(seconds=i), "failure", "a", None) for i in range(3)] + [("v", jobs.END_OF_INPUT, None, "a", None)]
+    run(spark, tmp_path, "user_id string, attempt_ts timestamp, outcome string, client_ip string, device string",
+        [rows[:2], rows[2:], rows[3:]], jobs.start_failed_login_streaks)
+    assert [r.user_id for r in spark.read.parquet(f"{tmp_path}/out").collect()] == ["u"]
+
+
 TICKS = "symbol string, tick_ts timestamp, price double, volume long, venue string"
 
 
