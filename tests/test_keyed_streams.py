@@ -93,6 +93,12 @@ def test_login_streaks_need_no_session_settings(spark, tmp_path, default_store):
     assert [r.user_id for r in spark.read.parquet(f"{tmp_path}/out").collect()] == ["u"]
 
 
+def test_price_board_needs_no_session_settings(spark, tmp_path, default_store):
+    run(spark, tmp_path, "sku string, update_seq long, price int", [[("a", 1, 5)], [("a", 2, 3)]],
+        lambda s, o, c: keyed.start_price_board(s, o, c, ("only",)))
+    assert sorted((r.update_seq, r.min_price, r.max_price) for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [(1, 5, 5), (2, 3, 5)]
+
+
 TICKS = "symbol string, tick_ts timestamp, price double, volume long, venue string"
 
 
