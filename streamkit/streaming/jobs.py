@@ -129,28 +129,35 @@ RUNNING_SPEND_OUT = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("order_id", T.StringType()),
     T.StructField("event_ms", T.LongType()), T.StructField("ingest_ts", T.TimestampType()),
     T.StructField("amount", T.DoubleType()), T.StructField("running_total", T.DoubleType())])
-RUNNING_SPEND_STATE = T.StructType([T.StructField("total", T.DoubleType())])
+RUNNING_SPEND_STATE = T.StructType([
+    T.StructField("users", T.ArrayType(T.StringType())), T.StructField("totals", T.ArrayType(T.DoubleType()))])
+USER_GROUPS = 1024
 
 
 def _running_spend_fn(key, batches, state: GroupState):
-    total = state.get[0] if state.exists else 0.0
+    totals = pd.Series(state.get[1], index=state.get[0], dtype="float64") if state.exists else pd.Series(dtype="float64")
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["ingest_ts", "event_ms", "order_id"], kind="stable")
-    running = total + pdf["amount"].fillna(0.0).cumsum()
-    state.update((float(running.iloc[-1]),))
-    yield pd.DataFrame({"user_id": pdf["user_id"], "order_id": pdf["order_id"], "event_ms": pdf["event_ms"],
-                        "ingest_ts": pdf["ingest_ts"], "amount": pdf["amount"], "running_total": running})
+    spent = pdf["amount"].fillna(0.0).groupby(pdf["user_id"]).cumsum()
+    pdf["running_total"] = pdf["user_id"].map(totals).fillna(0.0).astype("float64") + spent
+    newest = pdf.drop_duplicates("user_id", keep="last").set_index("user_id")["running_total"]
+    totals = pd.concat([totals[~totals.index.isin(newest.index)], newest])
+    state.update((totals.index.tolist(), totals.tolist()))
+    yield pdf[RUNNING_SPEND_OUT.names]
 
 
 def start_running_spend(orders: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Running spend per user in arrival order; the per-user total is checkpointed state.
+    """Running spend per user in arrival order; the per-user totals are checkpointed state.
 
     Each micro-batch's rows of a user are sorted by arrival (ingest_ts, event_ms,
     order_id) and folded on top of the saved total; one output row per input row.
+    Users are folded many at a time, in ``USER_GROUPS`` groups by hash, because a call of
+    Python for every single user would take most of the time.
     """
     ship_package(orders.sparkSession)
-    o = orders.where(F.col("user_id").isNotNull()).select("user_id", "order_id", "event_ms", "ingest_ts", "amount")
-    r = o.groupBy("user_id").applyInPandasWithState(
+    o = orders.where(F.col("user_id").isNotNull()).select(
+        "user_id", "order_id", "event_ms", "ingest_ts", "amount", F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("users"))
+    r = o.groupBy("users").applyInPandasWithState(
         _running_spend_fn, RUNNING_SPEND_OUT, RUNNING_SPEND_STATE, "append", GroupStateTimeout.NoTimeout)
     return _file_sink(r, out, checkpoint)
 

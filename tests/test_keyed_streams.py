@@ -99,6 +99,20 @@ def test_price_board_needs_no_session_settings(spark, tmp_path, default_store):
     assert sorted((r.update_seq, r.min_price, r.max_price) for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [(1, 5, 5), (2, 3, 5)]
 
 
+def test_running_spend_keeps_users_together(spark, tmp_path):
+    schema = "order_id string, user_id string, amount double, event_ms long, ingest_ts timestamp"
+    for part in range(2):
+        rows = [(f"o{part}", f"u{i}", float(i), part, START + timedelta(seconds=part)) for i in range(3000)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/in")
+        query = jobs.start_running_spend(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        query.processAllAvailable()
+        kept = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+        query.stop()
+        assert 0 < kept <= jobs.USER_GROUPS
+    got = {(r.user_id, r.event_ms): r.running_total for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {(f"u{i}", part): float(i * (part + 1)) for i in range(3000) for part in range(2)}
+
+
 TICKS = "symbol string, tick_ts timestamp, price double, volume long, venue string"
 
 
