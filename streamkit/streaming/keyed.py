@@ -1,6 +1,6 @@
 """Keyed jobs whose state is a few typed columns per key.
 
-Rows of one key and micro-batch are handled together, as arrays; the state carries what
+Rows of one key, or of one group of users, and micro-batch are handled together, as arrays; the state carries what
 earlier ones left.  It is checkpointed, so a stop and restart changes nothing.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from ..session import ship_package, state_on_disk
+from .jobs import USER_GROUPS
 
 BOARD = ("update_seq bigint, sku string, price int, update_count bigint, min_price int, min_seq bigint, "
          "max_price int, max_seq bigint, avg_price double")
@@ -75,33 +76,43 @@ def start_price_board(updates: DataFrame, out: str, checkpoint: str,
 
 
 class CountWindows(StatefulProcessor):
-    """Closes a user's window at every ``size``-th event; the state is the open window."""
+    """Closes a user's window at every ``size``-th event.
+
+    Users are handled many at a time, as a call of Python for every single user would take
+    most of the time.  The state has, for each user of a group, the number of events so far
+    and what the open window holds.
+    """
 
     def __init__(self, size: int):
         self.size = size
 
     def init(self, handle) -> None:
-        self.state = handle.getValueState("open", "window_no bigint, filled int, first_arrival bigint, total double")
+        self.state = handle.getValueState("open", "users array<string>, seen array<bigint>, first_arrival array<bigint>, "
+                                                  "total array<double>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        number, filled, first, total = self.state.get() if self.state.exists() else (0, 0, 0, None)
+        users, seen, first, total = self.state.get() if self.state.exists() else ([], [], [], [])
+        kept = pd.DataFrame({"seen": np.array(seen, np.int64), "first": np.array(first, np.int64), "total": np.array(total, np.float64)},
+                            index=pd.Index(users, dtype=object))
         frame = pd.concat(list(rows)).sort_values(["arrival", "event_ms", "order_id"])
-        window = (filled + np.arange(len(frame))) // self.size
-        groups = frame.groupby(window)
-        found = pd.DataFrame({"first": groups["arrival"].first(), "last": groups["arrival"].last(),
-                              "total": groups["amount"].sum(min_count=1), "n": groups.size()})
-        if filled:
-            found.loc[0, "first"], found.loc[0, "n"] = first, found.loc[0, "n"] + filled
-            if total is not None:
-                found.loc[0, "total"] = total + np.nan_to_num(found.loc[0, "total"])
-        full = found[found["n"] == self.size]
-        left = found[found["n"] < self.size]
-        rest = left.iloc[0] if len(left) else {"n": 0, "first": 0, "total": np.nan}
-        self.state.update((number + len(full), int(rest["n"]), int(rest["first"]),
-                           None if np.isnan(rest["total"]) else float(rest["total"])))
-        if len(full):
-            yield pd.DataFrame({"user_id": key[0], "window_no": number + full.index.to_numpy(), "first_arrival": full["first"],
-                                "last_arrival": full["last"], "total_amount": full["total"]})
+        events = frame.groupby("user_id")
+        window = (frame["user_id"].map(kept["seen"]).fillna(0).astype("int64") + events.cumcount()) // self.size
+        opened = kept[kept["seen"] % self.size > 0]
+        parts = pd.concat([
+            pd.DataFrame({"user_id": opened.index, "window_no": opened["seen"] // self.size, "n": opened["seen"] % self.size,
+                          "arrival": opened["first"], "amount": opened["total"]}),
+            pd.DataFrame({"user_id": frame["user_id"], "window_no": window, "n": 1, "arrival": frame["arrival"],
+                          "amount": frame["amount"]})], ignore_index=True)
+        groups = parts.groupby(["user_id", "window_no"])
+        found = pd.DataFrame({"first_arrival": groups["arrival"].first(), "last_arrival": groups["arrival"].last(),
+                              "total_amount": groups["amount"].sum(min_count=1), "n": groups["n"].sum()}).reset_index()
+        is_full = found["n"] == self.size
+        left = found[~is_full].set_index("user_id")
+        counts = kept["seen"].add(events.size(), fill_value=0).astype("int64")
+        self.state.update((counts.index.tolist(), counts.tolist(), left["first_arrival"].reindex(counts.index, fill_value=0).tolist(),
+                           left["total_amount"].reindex(counts.index).tolist()))
+        if is_full.any():
+            yield found[is_full].drop(columns="n")
 
 
 def start_count_windows(orders: DataFrame, out: str, checkpoint: str, size: int = 5) -> StreamingQuery:
@@ -112,8 +123,9 @@ def start_count_windows(orders: DataFrame, out: str, checkpoint: str, size: int
     """
     ship_package(orders.sparkSession)
     events = orders.where("user_id IS NOT NULL").dropDuplicates(["order_id", "event_ms"]) \
-        .select("user_id", "order_id", "event_ms", "amount", F.unix_micros("ingest_ts").alias("arrival"))
-    windows = events.groupBy("user_id").transformWithStateInPandas(
+        .select("user_id", "order_id", "event_ms", "amount", F.unix_micros("ingest_ts").alias("arrival"),
+                F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("users"))
+    windows = events.groupBy("users").transformWithStateInPandas(
         CountWindows(size), "user_id string, window_no bigint, first_arrival bigint, last_arrival bigint, total_amount double",
         "Append", "None")
     times = {c: F.timestamp_micros(c) for c in ("first_arrival", "last_arrival")}
