@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,8 +138,10 @@ USER_GROUPS = 1024
 def _running_spend_fn(key, batches, state: GroupState):
     totals = pd.Series(state.get[1], index=state.get[0], dtype="float64") if state.exists else pd.Series(dtype="float64")
     pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["ingest_ts", "event_ms", "order_id"], kind="stable")
-    spent = pdf["amount"].fillna(0.0).groupby(pdf["user_id"]).cumsum()
+    pdf = pdf.sort_values(["user_id", "ingest_ts", "event_ms", "order_id"], kind="stable", ignore_index=True)
+    # Plain sums, as one user's rows alone would give; pandas' grouped ones round differently.
+    begins = np.flatnonzero((pdf["user_id"] != pdf["user_id"].shift()).to_numpy())[1:]
+    spent = np.concatenate([part.cumsum() for part in np.split(pdf["amount"].fillna(0.0).to_numpy(), begins)])
     pdf["running_total"] = pdf["user_id"].map(totals).fillna(0.0).astype("float64") + spent
     newest = pdf.drop_duplicates("user_id", keep="last").set_index("user_id")["running_total"]
     totals = pd.concat([totals[~totals.index.isin(newest.index)], newest])
