@@ -134,12 +134,14 @@ def start_count_windows(orders: DataFrame, out: str, checkpoint: str, size: int
 
 
 ATTEMPT = ["attempt_us", "client_ip", "device", "outcome"]
+USER_ATTEMPT = ["user_id", *ATTEMPT]
 
 
 class OutcomeRuns(StatefulProcessor):
     """Finds ``pattern`` in each user's attempts once the watermark has passed them.
 
-    The state is the attempts that wait, and the last few before them, which may begin a run.
+    Users are handled many at a time, as in ``CountWindows``.  The state is the attempts that
+    wait, and each user's last few before them, which may begin a run.
     """
 
     def __init__(self, pattern: list[str], within_us: int):
@@ -147,41 +149,49 @@ class OutcomeRuns(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", "attempt_us bigint, client_ip string, device string, outcome string")
-        self.before = handle.getListState("before", "attempt_us bigint, client_ip string, device string, outcome string")
+        attempt = "user_id string, attempt_us bigint, client_ip string, device string, outcome string"
+        self.waiting = handle.getListState("waiting", attempt)
+        self.before = handle.getListState("before", attempt)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        newest = 0
-        for frame in rows:
-            self.waiting.appendList(_attempts(frame[ATTEMPT]))
-            newest = max(newest, int(frame["attempt_us"].max()))
-        self.handle.registerTimer(newest // 1000 + 1)
+        frame = pd.concat(list(rows))
+        self.waiting.appendList(_attempts(frame))
+        self._wake_after(frame["attempt_us"].min())
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         passed = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = pd.DataFrame(list(self.waiting.get()), columns=ATTEMPT).drop_duplicates()
+        waiting = pd.DataFrame(list(self.waiting.get()), columns=USER_ATTEMPT).drop_duplicates()
         is_final = waiting["attempt_us"] < passed
-        final = waiting[is_final].sort_values(ATTEMPT, na_position="first")
-        self._keep(self.waiting, waiting[~is_final])
-        seen = pd.concat([pd.DataFrame(list(self.before.get()), columns=ATTEMPT), final]) if self.before.exists() else final
+        final, left = waiting[is_final].sort_values(ATTEMPT, na_position="first"), waiting[~is_final]
+        self._keep(self.waiting, left)
+        if len(left):
+            self._wake_after(left["attempt_us"].min())
+        seen = pd.concat([pd.DataFrame(list(self.before.get()), columns=USER_ATTEMPT), final]) if self.before.exists() else final
+        users = pd.factorize(seen["user_id"], use_na_sentinel=False)[0]
+        by_user = np.argsort(users, kind="stable")
+        seen, users = seen.iloc[by_user], users[by_user]
         context = len(self.pattern) - 1
-        recent = seen.iloc[max(len(seen) - context, 0):]
+        recent = seen.groupby(users).tail(context)
         recent = recent[recent["attempt_us"] > passed - self.within_us]
         self._keep(self.before, recent)
         if len(recent):
             # Forgets them when they can no longer begin a run.
-            self.handle.registerTimer((int(recent["attempt_us"].max()) + self.within_us) // 1000 + 1)
+            self._wake_after(recent["attempt_us"].max() + self.within_us)
         starts = len(seen) - context
         if len(final) and starts > 0:
             at, outcome = seen["attempt_us"].to_numpy(np.int64), seen["outcome"].to_numpy(object)
-            found = at[context:] - at[:starts] < self.within_us
+            found = (users[context:] == users[:starts]) & (at[context:] - at[:starts] < self.within_us)
             for i, step in enumerate(self.pattern):
                 found &= outcome[i:i + starts] == step
             last = seen.iloc[context:][found]
             if len(last):
-                yield pd.DataFrame({"user_id": key[0], "first_ts": at[:starts][found], "last_ts": last["attempt_us"].to_numpy(np.int64),
-                                    "client_ip": last["client_ip"].to_numpy(), "device": last["device"].to_numpy()})
+                yield pd.DataFrame({"user_id": last["user_id"].to_numpy(), "first_ts": at[:starts][found],
+                                    "last_ts": last["attempt_us"].to_numpy(np.int64), "client_ip": last["client_ip"].to_numpy(),
+                                    "device": last["device"].to_numpy()})
+
+    def _wake_after(self, at_us: int) -> None:
+        self.handle.registerTimer(int(at_us) // 1000 + 1)
 
     @staticmethod
     def _keep(state, frame: pd.DataFrame) -> None:
@@ -192,8 +202,9 @@ class OutcomeRuns(StatefulProcessor):
 
 
 def _attempts(frame: pd.DataFrame) -> list[tuple]:
-    texts = frame[ATTEMPT[1:]].astype(object).where(frame[ATTEMPT[1:]].notna(), None)
-    return list(zip(frame["attempt_us"].astype("int64").tolist(), *[texts[c].tolist() for c in texts]))
+    texts = frame[USER_ATTEMPT].drop(columns="attempt_us").astype(object)
+    texts = texts.where(texts.notna(), None)
+    return list(zip(texts["user_id"].tolist(), frame["attempt_us"].astype("int64").tolist(), *[texts[c].tolist() for c in ATTEMPT[1:]]))
 
 
 def outcome_runs(attempts: DataFrame, pattern: list[str], within_us: int) -> DataFrame:
@@ -201,8 +212,9 @@ def outcome_runs(attempts: DataFrame, pattern: list[str], within_us: int) -> Dat
     if not pattern:
         raise ValueError("a pattern needs at least one outcome")
     ship_package(attempts.sparkSession)
-    rows = attempts.select("user_id", "attempt_ts", F.unix_micros("attempt_ts").alias("attempt_us"), *ATTEMPT[1:])
-    runs = rows.groupBy("user_id").transformWithStateInPandas(
+    rows = attempts.select("user_id", "attempt_ts", F.unix_micros("attempt_ts").alias("attempt_us"), *ATTEMPT[1:],
+                           F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).alias("users"))
+    runs = rows.groupBy("users").transformWithStateInPandas(
         OutcomeRuns(pattern, within_us), "user_id string, first_ts bigint, last_ts bigint, client_ip string, device string",
         "Append", "EventTime")
     return runs.withColumns({c: F.timestamp_micros(c) for c in ("first_ts", "last_ts")})

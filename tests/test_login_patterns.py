@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from streamkit.plans import auth
-from streamkit.streaming import jobs
+from streamkit.streaming import jobs, keyed
 
 from .test_stream_jobs import run
 
@@ -52,3 +52,25 @@ def test_patterns_on_a_stream_equal_those_of_the_whole_table(spark, tmp_path):
     want = auth.outcome_runs(spark.createDataFrame(rows, schema), pattern, 60_000_000)
     got = spark.read.parquet(f"{tmp_path}/out").select(want.columns)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) != []
+
+
+def test_many_users_are_handled_in_one_call(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "USER_GROUPS", 2)
+    rng = random.Random(9)
+    schema = "user_id string, attempt_ts timestamp, client_ip string, device string, outcome string"
+    rows = [(f"u{rng.randrange(60)}", START + timedelta(seconds=i // 3), "1", None, rng.choice(["failure", "success"])) for i in range(900)]
+    end = [("end", jobs.END_OF_INPUT, None, None, None)]
+    timers = []
+
+    def start(attempts, out, checkpoint):
+        query = jobs.start_login_patterns(attempts, out, checkpoint, ["failure", "success"], "10 seconds", 60_000_000)
+        query.processAllAvailable()
+        timers.extend(int(s["customMetrics"]["numRegisteredTimers"]) for p in query.recentProgress for s in p["stateOperators"])
+        return query
+
+    run(spark, tmp_path, schema, [rows[:300], rows[300:], end, end], start)
+    want = auth.outcome_runs(spark.createDataFrame(rows, schema), ["failure", "success"], 60_000_000)
+    got = spark.read.parquet(f"{tmp_path}/out").select(want.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) != []
+    # Timers are set for the two groups, not for each of the 60 users.
+    assert 0 < max(timers) < 30
