@@ -1,6 +1,6 @@
 """Keyed jobs whose state is a few typed columns per key.
 
-Rows of one key, or of one group of users, and micro-batch are handled together, as arrays; the state carries what
+Rows of one group of users or products and micro-batch are handled together, as arrays; the state carries what
 earlier ones left.  It is checkpointed, so a stop and restart changes nothing.
 """
 
@@ -19,42 +19,72 @@ from .jobs import USER_GROUPS
 
 BOARD = ("update_seq bigint, sku string, price int, update_count bigint, min_price int, min_seq bigint, "
          "max_price int, max_seq bigint, avg_price double")
+PRODUCT_GROUPS = 128
 
 
-def _running_best(price: np.ndarray, seq: np.ndarray, best: float, best_seq: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lowest price so far and the update that set it, after each update; the earliest of equal ones stays."""
-    lows = np.fmin.accumulate(np.concatenate([[best], price]))
-    is_new = ~np.isnan(price) & ~(price >= lows[:-1])
-    at = np.maximum.accumulate(np.where(is_new, np.arange(len(price)), -1))
-    return lows[1:], np.where(at >= 0, seq[at], best_seq)
+def _running_best(price: np.ndarray, seq: np.ndarray, starts: np.ndarray, best: np.ndarray,
+                  best_seq: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest price so far and the update that set it, after each update; the earliest of equal ones stays.
+
+    ``starts`` are the places where the next product's updates begin, ``best`` and ``best_seq`` what was saved of it.
+    """
+    price, seq = np.insert(price, starts, best), np.insert(seq, starts, best_seq)
+    is_saved = np.insert(np.zeros(len(price) - len(starts), bool), starts, True)
+    product = np.cumsum(is_saved)
+    lows = pd.Series(price).groupby(product).cummin().groupby(product).ffill().to_numpy()
+    is_new = ~np.isnan(price) & ~(price >= np.concatenate([[np.nan], lows[:-1]]))
+    at = np.maximum.accumulate(np.where(is_new | is_saved, np.arange(len(price)), 0))[~is_saved]
+    return price[at], seq[at]
 
 
 class PriceBoard(StatefulProcessor):
-    """Lowest, highest and average price of a product, after every update."""
+    """Lowest, highest and average price of a product, after every update.
+
+    Products are handled many at a time, as a call of Python for every single one would take
+    most of the time.  The state has a row for each product of a group.
+    """
+
+    SAVED = {"last_seq": 0, "updates": 0, "prices": 0, "total": 0, "low": np.nan, "low_seq": -1, "high": np.nan, "high_seq": -1}
 
     def init(self, handle) -> None:
-        self.state = handle.getValueState("board", "last_seq bigint, updates bigint, prices bigint, total bigint, "
-                                                   "low double, low_seq bigint, high double, high_seq bigint")
+        kinds = {name: "double" if isinstance(new, float) else "bigint" for name, new in self.SAVED.items()}
+        self.state = handle.getValueState("board", ", ".join(["skus array<string>", *[f"{n} array<{k}>" for n, k in kinds.items()]]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        nan = float("nan")
-        last, updates, prices, total, low, low_seq, high, high_seq = self.state.get() if self.state.exists() else \
-            (None, 0, 0, 0, nan, -1, nan, -1)
-        frame = pd.concat(list(rows)).drop_duplicates("update_seq").sort_values("update_seq")
-        frame = frame[frame["update_seq"] != last]
+        skus, *columns = self.state.get() if self.state.exists() else [[] for _ in range(len(self.SAVED) + 1)]
+        kept = pd.DataFrame({name: np.array(values, np.float64 if isinstance(new, float) else np.int64)
+                             for (name, new), values in zip(self.SAVED.items(), columns)}, index=pd.Index(skus, dtype=object))
+
+        def saved(names, column: str) -> np.ndarray:
+            at = kept.index.get_indexer(names)
+            return np.append(kept[column].to_numpy(), self.SAVED[column])[at]  # -1, the last, for new products
+
+        frame = pd.concat(list(rows)).drop_duplicates(["sku", "update_seq"]).sort_values(["sku", "update_seq"])
+        is_known = frame["sku"].isin(kept.index).to_numpy()
+        frame = frame[~is_known | (frame["update_seq"].to_numpy(np.int64) != saved(frame["sku"], "last_seq"))]
         if frame.empty:
             return
+        product, names = pd.factorize(frame["sku"].astype(object))
+        starts = np.flatnonzero(np.diff(product, prepend=-1))
         seq, price = frame["update_seq"].to_numpy(np.int64), frame["price"].to_numpy(np.float64)
-        lows, low_seqs = _running_best(price, seq, low, low_seq)
-        highs, high_seqs = _running_best(-price, seq, -high, high_seq)
-        counts, known = updates + np.arange(1, len(seq) + 1), prices + np.cumsum(~np.isnan(price))
-        totals = total + np.cumsum(np.nan_to_num(price).astype(np.int64))
-        self.state.update((int(seq[-1]), int(counts[-1]), int(known[-1]), int(totals[-1]), float(lows[-1]), int(low_seqs[-1]),
-                           float(-highs[-1]), int(high_seqs[-1])))
+
+        def running(values: np.ndarray, column: str) -> np.ndarray:
+            sums = np.cumsum(values)
+            return sums + (saved(names, column) - sums[starts] + values[starts])[product]
+
+        is_priced = (~np.isnan(price)).astype(np.int64)
+        counts, known = running(np.ones(len(seq), np.int64), "updates"), running(is_priced, "prices")
+        totals = running(np.nan_to_num(price).astype(np.int64), "total")
+        lows, low_seqs = _running_best(price, seq, starts, saved(names, "low"), saved(names, "low_seq"))
+        highs, high_seqs = _running_best(-price, seq, starts, -saved(names, "high"), saved(names, "high_seq"))
+        board = pd.DataFrame(dict(zip(self.SAVED, (seq, counts, known, totals, lows, low_seqs, -highs, high_seqs))))
+        newest = board.iloc[np.append(starts[1:], len(seq)) - 1].set_axis(pd.Index(names, dtype=object))
+        kept = pd.concat([kept[~kept.index.isin(names)], newest])
+        self.state.update((kept.index.tolist(), *[kept[name].tolist() for name in self.SAVED]))
         whole = lambda values: pd.array(values, dtype="Int64")
-        seqs = lambda values: whole(np.where(known > 0, values, np.nan)) if (known == 0).any() else values
+        seqs = lambda values: pd.Series(whole(values)).mask(known == 0)
         yield pd.DataFrame({
-            "update_seq": seq, "sku": key[0], "price": whole(price), "update_count": counts, "min_price": whole(lows),
+            "update_seq": seq, "sku": names[product], "price": whole(price), "update_count": counts, "min_price": whole(lows),
             "min_seq": seqs(low_seqs), "max_price": whole(-highs), "max_seq": seqs(high_seqs),
             "avg_price": np.where(known > 0, totals / np.maximum(known, 1), np.nan)})
 
@@ -68,8 +98,9 @@ def start_price_board(updates: DataFrame, out: str, checkpoint: str,
     updates only.  One write fills all sinks, and commits with the checkpoint.
     """
     ship_package(updates.sparkSession)
-    board = updates.where("sku IS NOT NULL").select("sku", "update_seq", "price").groupBy("sku").transformWithStateInPandas(
-        PriceBoard(), BOARD, "Append", "None")
+    board = updates.where("sku IS NOT NULL").select(
+        "sku", "update_seq", "price", F.pmod(F.xxhash64("sku"), F.lit(PRODUCT_GROUPS)).alias("products")) \
+        .groupBy("products").transformWithStateInPandas(PriceBoard(), BOARD, "Append", "None")
     rows = board.withColumn("sink", F.explode(F.array(*map(F.lit, sinks))))
     with state_on_disk(updates.sparkSession):
         return rows.writeStream.format("parquet").partitionBy("sink").option("checkpointLocation", checkpoint).start(out)

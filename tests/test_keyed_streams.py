@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from streamkit.plans import ticks
@@ -45,6 +47,18 @@ def test_price_board_has_every_update_in_every_sink(spark, tmp_path):
     assert got.count() == 180
 
 
+def test_price_board_handles_many_products_in_one_call():
+    """Two micro-batches of 500 made-up products, whose figures are saved between them; one update comes twice."""
+    saved, group = [], keyed.PriceBoard()
+    group.state = SimpleNamespace(exists=lambda: bool(saved), get=lambda: saved[-1], update=saved.append)
+    batches = [pd.DataFrame({"sku": [f"s{i}" for i in range(500)], "update_seq": range(n, n + 500), "price": price})
+               for n, price in ((0, 4), (500, 2))]
+    batches[1] = pd.concat([batches[0].tail(1), batches[1]])
+    first, second = [pd.concat(group.handleInputRows((0,), iter([rows]), None)) for rows in batches]
+    assert len(first) == len(second) == 500 and set(second["update_count"]) == {2} and set(second["avg_price"]) == {3.0}
+    assert (second["min_seq"] == second["update_seq"]).all() and (second["max_seq"] == second["update_seq"] - 500).all()
+
+
 @pytest.mark.parametrize("sizes", [[100], [3, 4, 1, 50, 42]])
 def test_count_windows_close_at_every_nth_event(spark, tmp_path, sizes):
     rng = random.Random(2)
