@@ -19,6 +19,8 @@ STATE_CONF = {
     # All stores of an executor share one bounded cache.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
+# To count a store's rows, every key is looked up once more when it is written.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # Settings every job relies on: UTC wall clock (event times are UTC epoch values),
 # adaptive execution for runtime re-planning of shuffles and skewed joins.
@@ -31,6 +33,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     **STATE_CONF,
+    # The progress of a stream then tells how many rows it keeps.
+    COUNT_STATE_ROWS: "true",
 }
 
 
@@ -57,11 +61,13 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started inside keep their state in RocksDB, whatever store the session names.
 
-    Typed state works with no other store.  A stream copies the settings when it starts, so
-    the session has its own again afterwards.
+    Typed state works with no other store.  The rows of a store are counted only if the
+    session says so.  A stream copies the settings when it starts, so the session has its own
+    again afterwards.
     """
-    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
-    for name, value in STATE_CONF.items():
+    conf = STATE_CONF | {COUNT_STATE_ROWS: spark.conf.get(COUNT_STATE_ROWS, None) or "false"}
+    before = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
         spark.conf.set(name, value)
     try:
         yield

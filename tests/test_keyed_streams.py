@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from streamkit.plans import ticks
+from streamkit.session import COUNT_STATE_ROWS, state_on_disk
 from streamkit.streaming import jobs, keyed
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -113,6 +114,19 @@ def test_price_board_needs_no_session_settings(spark, tmp_path, default_store):
     assert sorted((r.update_seq, r.min_price, r.max_price) for r in spark.read.parquet(f"{tmp_path}/out").collect()) == [(1, 5, 5), (2, 3, 5)]
 
 
+def test_state_rows_are_counted_only_where_the_session_says_so(spark):
+    asked = spark.conf.get(COUNT_STATE_ROWS)
+    with state_on_disk(spark):
+        assert spark.conf.get(COUNT_STATE_ROWS) == asked == "true"
+    spark.conf.unset(COUNT_STATE_ROWS)
+    try:
+        with state_on_disk(spark):
+            assert spark.conf.get(COUNT_STATE_ROWS) == "false"
+        assert spark.conf.get(COUNT_STATE_ROWS, None) is None
+    finally:
+        spark.conf.set(COUNT_STATE_ROWS, asked)
+
+
 def test_running_spend_keeps_users_together(spark, tmp_path):
     schema = "order_id string, user_id string, amount double, event_ms long, ingest_ts timestamp"
     for part in range(2):
