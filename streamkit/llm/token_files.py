@@ -15,6 +15,7 @@ one document takes its index entry and one small frame.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
@@ -22,6 +23,7 @@ import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +126,12 @@ def _encoder(path: str) -> TokenEncoder:
     return TokenEncoder(path)
 
 
+def forget_encoders() -> None:
+    """Free the words that this process remembers, some hundred MB after many documents."""
+    _encoder.cache_clear()
+    gc.collect()  # encoders refer to themselves
+
+
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A dictionary of common id runs; with too few samples to train on, their own bytes."""
     try:
@@ -229,8 +237,6 @@ def read_token_files(files: DataFrame, dictionary: bytes) -> DataFrame:
     ``start`` counts the ids of all documents before this one over all files; the
     checksum covers the ids as little-endian unsigned 32-bit numbers.
     """
-    from zlib import crc32
-
     spark = files.sparkSession
     shared = spark.sparkContext.broadcast(dictionary)
     # One row per file: small enough to number in one place.
@@ -240,16 +246,20 @@ def read_token_files(files: DataFrame, dictionary: bytes) -> DataFrame:
         before += r[1]
     placed = spark.createDataFrame(starts, "path string, begin bigint")
 
-    def read(batches):
-        for batch in batches:
-            for path, begin in zip(*(column.to_pylist() for column in batch.columns)):
-                file = TokenFile(path, shared.value)
-                counts = file.index[:, 2]
-                sums = [crc32(file.ids(i).astype("<u4").tobytes()) for i in range(len(file))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(file.keys, pa.int64()), pa.array(begin + np.cumsum(counts) - counts), pa.array(counts),
-                     pa.array(sums, pa.int64())], names=["key", "start", "n_tokens", "ids_crc32"])
-
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (placed.repartition(tasks, "path")
-            .mapInArrow(read, "key bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
+            .mapInArrow(lambda batches: read_batches(batches, shared.value), "key bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
+
+
+def read_batches(batches: Iterator[pa.RecordBatch], dictionary: bytes) -> Iterator[pa.RecordBatch]:
+    """The documents of token files, given as batches of paths and the number of ids before each file."""
+    # All files are written by now.  Workers live on, and what they remember would narrow the memory of other jobs.
+    forget_encoders()
+    for batch in batches:
+        for path, begin in zip(*(column.to_pylist() for column in batch.columns)):
+            file = TokenFile(path, dictionary)
+            counts = file.index[:, 2]
+            sums = [crc32(file.ids(i).astype("<u4").tobytes()) for i in range(len(file))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(file.keys, pa.int64()), pa.array(begin + np.cumsum(counts) - counts), pa.array(counts),
+                 pa.array(sums, pa.int64())], names=["key", "start", "n_tokens", "ids_crc32"])

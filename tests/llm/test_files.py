@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import weakref
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamkit.llm import queries, sharding, token_files, warc
@@ -114,6 +116,16 @@ def test_full_files_are_followed_by_new_ones(tmp_path):
     assert [(n, ids) for _, n, ids in files] == [(len(f), f.index[:, 2].sum()) for f in read]
 
 
+def test_readers_forget_the_words_of_writers(tmp_path):
+    encoder = token_files._encoder(queries.tokenizer_path())
+    ids, words = encoder.encode("three short words", 2), weakref.ref(encoder)
+    del encoder
+    (path, _, n), = token_files.write_files(f"file:{tmp_path}", iter([(7, ids)]), b"x" * 64, 2)
+    batch, = token_files.read_batches(iter([pa.RecordBatch.from_pydict({"path": [path], "begin": [5]})]), b"x" * 64)
+    assert batch.select(["key", "start", "n_tokens"]).to_pylist() == [{"key": 7, "start": 5, "n_tokens": n}]
+    assert words() is None
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 24, 1000, 4097])
 def test_permutation_is_one_to_one_and_invertible(size):
     shuffle = sharding.Permutation(size, seed=5)
